@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import loan_months_since
-from duebook.functions.numbers import MONEY, clamp, rounded_ratio, wide
+from duebook.functions.numbers import MONEY, clamp, from_units, hundredths, share, wide
 from duebook.policy import ACTIVE, DEFAULTED, LATE, MISSED, ON_TIME, STREAK_RULE, StreakRule
 
 # Turns basis points a year times months into a share of the principal.
@@ -35,22 +35,36 @@ def is_late() -> Column:
     return F.col("payment_status") == LATE
 
 
-def flat_rate_fraction() -> tuple[Column, Column]:
-    """The exact flat-rate instalment as a whole numerator and denominator.
+def flat_rate_instalment() -> Column:
+    """The flat-rate instalment as money; null without a positive tenure or if it doesn't fit.
 
     Interest is simple: it runs on the whole principal for the whole term, and principal plus
     interest is spread evenly over the tenure.
     """
+    growth, divisor, estimate = _flat_rate_terms()
+    # Decimals are many times slower than 64-bit integers, so they take over only on overflow.
+    cents = F.coalesce(
+        hundredths(F.try_multiply("loan_amount", growth), divisor),
+        hundredths(wide("loan_amount") * growth, divisor),
+    )
+    return F.when(F.abs(estimate) < 10.0**MONEY.precision, from_units(cents, MONEY))
+
+
+def differs_from_flat_rate() -> Column:
+    """Whether ``emi_amount`` is over a cent off the unrounded formula; null without a tenure."""
+    growth, divisor, estimate = _flat_rate_terms()
+    cents_off = F.abs(F.col("emi_amount").cast("double") - estimate) * 100
+    scaled_error = wide(F.col("emi_amount") * 100) * divisor - wide("loan_amount") * growth * 100
+    verdict = F.when(cents_off.between(0.99, 1.01), F.abs(scaled_error) > divisor)
+    return F.when(divisor > 0, verdict.otherwise(cents_off > 1))
+
+
+def _flat_rate_terms() -> tuple[Column, Column, Column]:
+    """The instalment per unit of principal as a whole fraction, and the instalment as a double."""
     tenure = F.col("tenure_months").cast("long")
-    basis_points = (F.col("interest_rate") * 100).cast("long")
-    repayable = wide("loan_amount") * (basis_points * tenure + BASIS_POINT_MONTHS)
-    return repayable, tenure * BASIS_POINT_MONTHS
-
-
-def flat_rate_instalment() -> Column:
-    """The flat-rate instalment as money; null without a positive tenure or if it doesn't fit."""
-    instalment = rounded_ratio(*flat_rate_fraction()).try_cast(MONEY)
-    return F.when(F.col("tenure_months") >= 1, instalment)
+    basis_points = F.rint(F.col("interest_rate").cast("double") * 100).cast("long")
+    growth, divisor = basis_points * tenure + BASIS_POINT_MONTHS, tenure * BASIS_POINT_MONTHS
+    return growth, divisor, F.col("loan_amount") * share(growth, divisor)
 
 
 def elapsed_months(as_of: date) -> Column:
@@ -74,7 +88,9 @@ def streak_step(missed: Column) -> Column:
     return F.when(missed, 1).otherwise(-1)
 
 
-def miss_chance(streak: Column, rule: StreakRule = STREAK_RULE, base: Column | None = None) -> Column:
+def miss_chance(
+    streak: Column, rule: StreakRule = STREAK_RULE, base: Column | None = None
+) -> Column:
     """The rule's chance of missing the next instalment, optionally from a loan's own base."""
     chance = (F.lit(rule.base) if base is None else base) + streak * rule.step
     return F.when(chance > 1, 1.0).otherwise(chance)

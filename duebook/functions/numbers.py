@@ -23,24 +23,42 @@ def wide(value: Column | str) -> Column:
     return as_column(value).cast("decimal(38,0)")
 
 
-def exact(number: float) -> Column:
-    """A literal with the decimal value that ``number`` is written as, free of binary error."""
-    return F.lit(Decimal(str(number)))
+def from_units(units: Column, kind: DecimalType) -> Column:
+    """A count of the type's smallest units, such as cents, as that type; null if it doesn't fit."""
+    unit = F.lit(Decimal(1).scaleb(-kind.scale))
+    return (units.try_cast(DecimalType(kind.precision, 0)) * unit).cast(kind)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient of two whole numbers as a decimal with two places; null if dividing by zero.
+def product_below(left: Column, left_factor: int, right: Column, right_factor: int) -> Column:
+    """Whether one multiple of a whole number is below another, even if the products overflow."""
+    return F.coalesce(
+        F.try_multiply(left, F.lit(left_factor)) < F.try_multiply(right, F.lit(right_factor)),
+        wide(left) * left_factor < wide(right) * right_factor,
+    )
+
+
+def hundredths(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient of two whole numbers in whole hundredths, with halves away from zero.
 
-    Halves go away from zero. Cutting the quotient off after its third place keeps all that
-    rounding needs to know, whereas a rounded division could push 0.00499... up to a half.
+    It is null unless the denominator is positive. Only integer arithmetic is used: a binary or
+    decimal division would round once itself, and could turn 0.00499... into a half.
     """
-    scaled, divisor = wide(numerator) * 1000, wide(denominator)
-    return F.round(F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * 1000), 2)
+    dividend, divisor = as_column(numerator), as_column(denominator)
+    rest = dividend % divisor
+    half = F.when(rest < 0, -divisor).otherwise(divisor)
+    whole_part = F.call_function("div", dividend, divisor)
+    fraction = F.call_function("div", rest * 200 + half, divisor * 2)
+    return F.when(divisor > 0, whole_part * 100 + fraction)
+
+
+def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient of two whole numbers, rounded exactly to two places."""
+    return hundredths(numerator, denominator) / 100
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` for two counts, rounded exactly to two places."""
-    return rounded_ratio(wide(part) * 100, whole).cast("double")
+    return rounded_ratio(as_column(part) * 100, whole)
 
 
 def share(part: Column | str, whole: Column | str) -> Column:
@@ -64,7 +82,7 @@ def money_total(amount: Column | str) -> Column:
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """The value kept within [low, high]. Unlike with ``least`` and ``greatest``, null stays null."""
+    """The value kept within [low, high]. Null stays null rather than becoming a bound."""
     return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(high)), F.lit(low)))
 
 

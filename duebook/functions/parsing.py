@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType
+
+from duebook.functions.numbers import from_units
 
 # A whole text of the form yyyy-MM-dd, from year 1.
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -27,4 +29,19 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return F.when(value.rlike(ISO_DAY), converted)
     if isinstance(source, DoubleType) and isinstance(target, IntegralType):
         return F.when(value < BEYOND_LONG, converted)
+    if isinstance(source, DoubleType) and isinstance(target, DecimalType) and target.precision < 15:
+        return _round_as_written(value, target)
     return converted
+
+
+def _round_as_written(value: Column, target: DecimalType) -> Column:
+    """Round a double as its shortest decimal form would be, without the cost of printing it.
+
+    The midpoint between two results has at most 15 digits, so it is the shortest form of the double
+    nearest to it. Comparing with that double therefore decides as comparing the digits would.
+    """
+    size, per_unit = F.abs(value), 10.0**target.scale
+    below = F.floor(size * per_unit)
+    units = below + (size >= (below + 0.5) / per_unit).cast("long")
+    signed = units * F.signum(value).cast("long")
+    return F.when(size < 10.0 ** (target.precision - target.scale), from_units(signed, target))

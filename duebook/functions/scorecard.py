@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.numbers import exact, first_match, wide
+from duebook.functions.numbers import first_match, product_below
 from duebook.policy import SCORECARD, Scorecard
 
+# Scores are whole millionths: enough for weights of four places times factors of two.
+CERTAIN = 1_000_000
+FACTOR_SCALE = 100
+
 # The bands of one attribute by name, each with its condition and weight. The first match applies.
 Bands = dict[str, tuple[Column, float]]
 
 
 def borrows_over(multiple: int) -> Column:
     """Whether the principal exceeds a multiple of annual income, taken to be at least 1."""
-    return F.col("loan_amount") > F.greatest(wide("monthly_income") * 12, F.lit(1)) * multiple
+    income, amount = F.col("monthly_income"), F.col("loan_amount")
+    over_income = product_below(income, 12 * multiple, amount, 1)
+    return F.when(income > 0, over_income).otherwise(amount > multiple)
 
 
 def scorecard_bands(card: Scorecard = SCORECARD) -> dict[str, Bands]:
@@ -45,23 +51,26 @@ def has_scorecard_category(card: Scorecard = SCORECARD) -> Column:
     return F.col("loan_category").isin([category for category, _ in card.category_factors])
 
 
-def scorecard_probability(card: Scorecard = SCORECARD) -> Column:
-    """The scorecard's chance of default; null for an unknown category or a missing input.
+def scorecard_points(card: Scorecard = SCORECARD) -> Column:
+    """The scorecard's chance of default, where ``CERTAIN`` points are a probability of 1.
 
-    The result is an exact decimal, so equal scores compare equal and band edges are sharp.
+    Whole points are exact, so equal scores compare equal and band edges are sharp. The result is
+    null for an unknown category or a missing input.
     """
     bands = scorecard_bands(card)
 
-    def weight(attribute: str) -> Column:
+    def weight(attribute: str, scale: int) -> Column:
         cases = bands[attribute].values()
-        return first_match(((applies, exact(value)) for applies, value in cases), exact(0))
+        return first_match(((applies, round(value * scale)) for applies, value in cases), 0)
 
-    credit_risk = exact(card.base) + weight("loan_to_income") + weight("credit_score")
-    adjustments = weight("tenure_months") + weight("age") + weight("employment_type")
-    unbounded = credit_risk * weight("loan_category") + adjustments
+    scale = CERTAIN // FACTOR_SCALE
+    borrower_risks = (weight(name, scale) for name in ("loan_to_income", "credit_score"))
+    risk = sum(borrower_risks, round(card.base * scale))
+    adjustments = sum(weight(name, CERTAIN) for name in ("tenure_months", "age", "employment_type"))
+    unbounded = risk * weight("loan_category", FACTOR_SCALE) + adjustments
 
     scorable = has_scorecard_category(card)
     for name in ("loan_amount", "tenure_months", "monthly_income", "credit_score", "age"):
         scorable &= F.isnotnull(name)
-    low, high = card.bounds
-    return F.when(scorable, F.greatest(F.least(unbounded, exact(high)), exact(low)))
+    low, high = (F.lit(round(bound * CERTAIN)) for bound in card.bounds)
+    return F.when(scorable, F.greatest(F.least(unbounded, high), low))

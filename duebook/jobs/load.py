@@ -27,9 +27,10 @@ def screen_records(store: TableStore, staged: DataFrame, table: BookTable, name:
     """
     parents = store.read(table.parent.name) if table.parent else None
     quarantine = quarantine_name(table)
+    destination = F.when(F.isnull("reason"), name).otherwise(quarantine)
     store.write_routed(
-        judge_records(staged, table, parents),
-        F.when(F.isnull("reason"), name).otherwise(quarantine),
+        judge_records(staged, table, parents).withColumn("_destination", destination),
+        "_destination",
         {name: table.columns, quarantine: ["record_no", "reason", "raw"]},
     )
     return store.read(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import money_total
 from duebook.jobs.load import quarantine_name, screen_records
 from duebook.sources.store import TableStore
-from duebook.sources.tables import Book, BookTable
+from duebook.sources.tables import BOOK_TABLES, Book, BookTable
 
 
 def merge_extract(extract: Book, target: str, seed: Book | None = None) -> DataFrame:
@@ -20,46 +20,54 @@ def merge_extract(extract: Book, target: str, seed: Book | None = None) -> DataF
     screened as in a load, except that a parent may also come from the book. Nothing is deleted, all
     tables change at once, and merging the same extract again changes nothing.
 
-    Returns, per table, the rows inserted, updated, unchanged and rejected, and control totals.
+    The book is read once. The rows that the extract displaces are kept as ``replaced_<table>``
+    until the next merge. Returns, per table, the rows inserted, updated, unchanged and rejected,
+    and control totals.
     """
     store = TableStore(extract.loans.sparkSession, target)
     seeds = dict(seed.tables()) if seed else {}
-    summaries = []
     for table, staged in extract.tables():
         use_seed = table in seeds and table.name not in store
         before = seeds[table] if use_seed else store.read(table.name)
-        incoming = screen_records(store, staged, table, f"incoming_{table.name}")
-        # Spark broadcasts a small extract, and the book then passes through without a shuffle.
-        kept = before.join(incoming.select(table.key), table.key, "left_anti")
-        merged = store.write(table.name, kept.unionByName(incoming))
-        rejected = store.read(quarantine_name(table))
-        summaries.append(_summary(table, before, incoming, rejected, merged))
+        incoming = screen_records(store, staged, table, _incoming_name(table))
+        # Spark broadcasts the keys of a small extract, and the book passes through unshuffled.
+        keys = incoming.select(table.key, F.lit(_replaced_name(table)).alias("_destination"))
+        store.write_routed(
+            before.join(keys, table.key, "left").fillna({"_destination": table.name}),
+            "_destination",
+            {table.name: table.columns, _replaced_name(table): table.columns},
+        )
+        store.extend(table.name, _incoming_name(table))
     store.commit()
-    return reduce(DataFrame.unionByName, summaries)
+    return reduce(DataFrame.unionByName, (_summary(store, table) for table in BOOK_TABLES))
 
 
-def _summary(
-    table: BookTable, before: DataFrame, incoming: DataFrame, rejected: DataFrame, merged: DataFrame
-) -> DataFrame:
-    def whole_rows(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(table.key, F.struct(*table.columns).alias(name))
+def _incoming_name(table: BookTable) -> str:
+    return f"incoming_{table.name}"
 
-    matched = whole_rows(before, "old").join(whole_rows(incoming, "new"), table.key)
-    change = F.when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
+
+def _replaced_name(table: BookTable) -> str:
+    return f"replaced_{table.name}"
+
+
+def _summary(store: TableStore, table: BookTable) -> DataFrame:
+    def whole_rows(name: str, alias: str) -> DataFrame:
+        return store.read(name).select(table.key, F.struct(*table.columns).alias(alias))
+
+    compared = whole_rows(_incoming_name(table), "new").join(
+        whole_rows(_replaced_name(table), "old"), table.key, "left"
+    )
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     facts = (
-        merged.select(F.lit("merged").alias("fact"), table.amount)
-        .union(matched.select(change, F.lit(None)))
-        .union(incoming.select(F.lit("incoming"), F.lit(None)))
-        .union(rejected.select(F.lit("rejected"), F.lit(None)))
+        store.read(table.name)
+        .select(F.lit("row_count").alias("fact"), table.amount)
+        .union(compared.select(change, F.lit(None)))
+        .union(store.read(quarantine_name(table)).select(F.lit("rejected"), F.lit(None)))
     )
-    count = {
-        fact: F.count_if(F.col("fact") == fact)
-        for fact in ("incoming", "updated", "unchanged", "rejected", "merged")
-    }
+    counted = ("inserted", "updated", "unchanged", "rejected", "row_count")
     return facts.select(
         F.lit(table.name).alias("table_name"),
-        (count["incoming"] - count["updated"] - count["unchanged"]).alias("inserted"),
-        *(count[fact].alias(fact) for fact in ("updated", "unchanged", "rejected")),
-        count["merged"].alias("row_count"),
+        *(F.count_if(F.col("fact") == fact).alias(fact) for fact in counted),
         money_total(table.amount).alias("amount_total"),
     )

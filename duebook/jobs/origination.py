@@ -53,9 +53,10 @@ def build_loan_book(
     expanded without any sort. Returns the stored loans.
     """
     store = TableStore(bookings.sparkSession, target)
+    destination = F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
     store.write_routed(
-        judge_bookings(bookings, customers),
-        F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED),
+        judge_bookings(bookings, customers).withColumn("_destination", destination),
+        "_destination",
         {ACCEPTED: [*BOOKINGS.columns, "emi_amount"], REJECTED: [*BOOKINGS.columns, "reason"]},
     )
     numbered = allot_numbers(
@@ -69,6 +70,7 @@ def build_loan_book(
     )
     emi_id = (F.col("first_emi_id") + F.col("month_number") - 1).alias("emi_id")
     schedule = emi_schedule(loans, "instalments_due")
-    store.write(SCHEDULE, schedule.select(emi_id, "loan_id", "month_number", "due_date", "emi_amount"))
+    columns = [emi_id, "loan_id", "month_number", "due_date", "emi_amount"]
+    store.write(SCHEDULE, schedule.select(columns))
     store.commit(as_of=as_of.isoformat())
     return loans

@@ -1,7 +1,7 @@
 """The batch jobs, run on the tables of a data folder.
 
-A job writes to ``target``, by default a new folder under the session's shared folder, and the result
-is read from what it wrote.
+A job writes to ``target``, by default a new folder under the session's shared folder, and the
+result is read from what it wrote.
 """
 
 from __future__ import annotations
@@ -67,9 +67,9 @@ def refresh_loan_stats(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def write_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a copy of the book, and verify the copy row by row."""
-    book = DataFolder(spark, data_dir).book
-    return publish.compare_books(book, write_book(book, target or new_folder(spark, "book")))
+    """Store a copy of the book, and take control totals from the copy."""
+    book, target = DataFolder(spark, data_dir).book, target or new_folder(spark, "book")
+    return publish.control_totals(write_book(book, target))
 
 
 def publish_database(

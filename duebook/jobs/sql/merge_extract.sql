@@ -20,7 +20,8 @@ all_payments AS (
 ),
 counts (table_name, row_count, amount, stored, offered, accepted, unchanged) AS (
     SELECT 'customers', count(*), sum(monthly_income)::DECIMAL(38, 2),
-           (SELECT count(*) FROM customers), (SELECT count(DISTINCT record_no) FROM staged_customers),
+           (SELECT count(*) FROM customers),
+           (SELECT count(DISTINCT record_no) FROM staged_customers),
            (SELECT count(*) FROM new_customers),
            (SELECT count(*) FROM (FROM customers INTERSECT FROM new_customers))
     FROM all_customers
@@ -32,7 +33,8 @@ counts (table_name, row_count, amount, stored, offered, accepted, unchanged) AS
     FROM all_loans
     UNION ALL
     SELECT 'emi_payments', count(*), sum(emi_amount),
-           (SELECT count(*) FROM emi_payments), (SELECT count(DISTINCT record_no) FROM staged_payments),
+           (SELECT count(*) FROM emi_payments),
+           (SELECT count(DISTINCT record_no) FROM staged_payments),
            (SELECT count(*) FROM new_payments),
            (SELECT count(*) FROM (FROM emi_payments INTERSECT FROM new_payments))
     FROM all_payments

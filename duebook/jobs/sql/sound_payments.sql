@@ -1,4 +1,4 @@
--- Each distinct staged payment in the book's types, with any reason to refuse it but a missing parent.
+-- Each distinct staged payment in the book's types, with any reason to refuse it but its parent.
 WITH incomplete AS (
     SELECT record_no FROM staged_payments
     WHERE emi_id IS NULL OR loan_id IS NULL OR month_number IS NULL OR due_date IS NULL

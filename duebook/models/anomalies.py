@@ -58,7 +58,8 @@ def payment_anomalies(
     payments the loan has and how much its peers differ from each other, so one miss in a young loan
     raises no flag. Each loan shows its strongest signal, with its own and the peers' value.
     """
-    irregular = F.count_if(~F.col("payment_status").isin(*PAYMENT_STATUSES)).alias("irregular_count")
+    regular = F.col("payment_status").isin(*PAYMENT_STATUSES)
+    irregular = F.count_if(~regular).alias("irregular_count")
     peer_group = F.concat_ws(
         "/",
         F.when(has_scorecard_category(), F.col("loan_category")).otherwise("Other"),
@@ -103,7 +104,7 @@ def _peer_norms(histories: DataFrame) -> DataFrame:
         enough_peers = F.col(f"{signal.name}_loans") >= MIN_PEERS
         loans, weight, total, squares = (
             F.when(enough_peers, own).otherwise(F.sum(own).over(Window.partitionBy()))
-            for own in (F.col(f"{signal.name}_{part}") for part in ("loans", "weight", "sum", "squares"))
+            for own in (F.col(f"{signal.name}_{part}") for of, part in sums if of == signal)
         )
         mean = share(total, weight)
         variance = share(squares - total * mean, loans - 1)

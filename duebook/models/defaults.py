@@ -24,7 +24,8 @@ def train_default_model(
     loans: DataFrame, customers: DataFrame, model_root: str, held_out_from: date = HELD_OUT_FROM
 ) -> None:
     """Fit the chance of default to what is known at disbursement, and save the model."""
-    _train(with_borrower(loans, customers), flatten(application_features()), model_root, held_out_from)
+    features = flatten(application_features())
+    _train(with_borrower(loans, customers), features, model_root, held_out_from)
 
 
 def score_default_model(
@@ -46,8 +47,8 @@ def default_reason_codes(
     """
     model, groups = LogisticModel.load(loans.sparkSession, model_root), application_features()
     effects = (
-        F.struct(F.exp(model.contribution(features)).alias("factor"), F.lit(name).alias("attribute"))
-        for name, features in groups.items()
+        F.struct(F.exp(model.contribution(group)).alias("factor"), F.lit(name).alias("attribute"))
+        for name, group in groups.items()
     )
     explained = with_borrower(loans, customers, "left").select(
         "loan_id",
@@ -58,7 +59,8 @@ def default_reason_codes(
     for place in range(1, reasons + 1):
         effect = F.try_element_at("effects", F.lit(place))
         raising = F.when(effect["factor"] > 1, effect)
-        columns |= {f"reason_{place}": raising["attribute"], f"odds_factor_{place}": raising["factor"]}
+        columns[f"reason_{place}"] = raising["attribute"]
+        columns[f"odds_factor_{place}"] = raising["factor"]
     return explained.withColumns(columns).drop("effects")
 
 
@@ -69,7 +71,7 @@ def train_early_behaviour_model(
     model_root: str,
     held_out_from: date = HELD_OUT_FROM,
 ) -> None:
-    """Fit the chance of default to the application and the first three months, and save the model."""
+    """Fit the chance of default to the application and first three months, and save the model."""
     rows = _with_early_payments(customers, loans, payments)
     _train(rows, _early_features(), model_root, held_out_from)
 
@@ -81,7 +83,7 @@ def score_early_behaviour_model(
     model_root: str,
     held_out_from: date = HELD_OUT_FROM,
 ) -> DataFrame:
-    """The saved model's chance of default for each loan with a known customer, and its early misses."""
+    """The early misses and the saved model's chance of default, per loan with a known customer."""
     rows = _with_early_payments(customers, loans, payments)
     return _score(rows, _early_features(), model_root, held_out_from, "early_missed")
 
@@ -90,7 +92,9 @@ def _with_early_payments(customers: DataFrame, loans: DataFrame, payments: DataF
     early = (
         payments.where((F.col("month_number") <= EARLY_MONTHS) & (is_missed() | is_late()))
         .groupBy("loan_id")
-        .agg(F.count_if(is_missed()).alias("early_missed"), F.count_if(is_late()).alias("early_late"))
+        .agg(
+            F.count_if(is_missed()).alias("early_missed"), F.count_if(is_late()).alias("early_late")
+        )
     )
     joined = with_borrower(loans, customers).join(early, "loan_id", "left")
     return joined.fillna(0, ["early_missed", "early_late"])

@@ -20,7 +20,7 @@ RIDGE = 10.0
 
 
 def stepped(value: Column, low: float, high: float, step: float, unit: float) -> Column:
-    """The value within [low, high], rounded down to a step, in units from the middle of the range."""
+    """The value within [low, high], rounded down to a step, in units from the range's middle."""
     return (F.floor(clamp(value, low, high) / step) * step - (low + high) / 2) / unit
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,31 +34,35 @@ class LogisticModel:
     terms: Mapping[str, tuple[float, float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Features, outcome: Column, ridge: float) -> LogisticModel:
-        """Minimise the summed log loss plus ``ridge`` times half the sum of squared weights.
+    def fit(
+        cls, rows: DataFrame, features: Features, outcome: Column, ridge: float
+    ) -> LogisticModel:
+        """Fit by maximum likelihood, with a prior of variance about 1 / ``ridge`` on each weight.
 
-        Features are expected to take few values each. One pass then reduces the rows to a count per
+        Features are expected to take few values each. One pass then reduces the rows to counts per
         combination of values, and the optimiser iterates over those counts instead of the table.
         """
         names = list(features)
-        values = (value.cast("double").alias(name) for name, value in features.items())
-        counts = rows.groupBy(*values, outcome.cast("double").alias("label")).count()
+        counts = rows.groupBy(*(features[name].cast("double").alias(name) for name in names)).agg(
+            F.avg(outcome.cast("double")).alias("label"), F.count("*").alias("trials")
+        )
         # One neutral row of each outcome keeps the fit finite if an outcome never occurs.
-        neutral = [(*[0.0] * len(names), label, 1) for label in (0.0, 1.0)]
-        cells = materialize(counts.union(small_frame(rows.sparkSession, neutral, counts.schema)))
-        cells = cells.dropna()
-        total, *sums = cells.agg(F.sum("count"), *(F.sum(cells[it] * cells["count"]) for it in names)).first()
-
-        estimator = LogisticRegression(
-            family="binomial", weightCol="count", regParam=ridge / total, standardization=False
+        neutral = small_frame(rows.sparkSession, [(*[0.0] * len(names), 0.5, 2)], counts.schema)
+        cells = materialize(counts.union(neutral)).dropna()
+        total = F.sum("trials")
+        averages = (F.sum(F.col(name) * F.col("trials")) / total for name in ("label", *names))
+        trials, rate, *means = cells.agg(total, *averages).first()
+
+        # Spark scales the penalty by the summed variance of the outcomes.
+        penalty = ridge / (trials * rate * (1 - rate))
+        estimator = GeneralizedLinearRegression(
+            family="binomial", weightCol="trials", regParam=penalty, tol=1e-3
         )
         vectors = array_to_vector(F.array(*names)).alias("features")
-        fitted = estimator.fit(cells.select(vectors, "label", "count"))
-        terms = {
-            name: (float(weight), value / total)
-            for name, weight, value in zip(names, fitted.coefficients.toArray(), sums, strict=True)
-        }
-        return cls(fitted.intercept + sum(weight * mean for weight, mean in terms.values()), terms)
+        fitted = estimator.fit(cells.select(vectors, "label", "trials"))
+        weights = fitted.coefficients.toArray()
+        terms = dict(zip(names, zip(weights.tolist(), means, strict=True), strict=True))
+        return cls(fitted.intercept + float(weights @ means), terms)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> LogisticModel:

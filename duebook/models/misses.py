@@ -23,7 +23,8 @@ PRIOR_INSTALMENTS = 10
 def instalment_backgrounds(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Each payment of a known loan with its outcome, the loan's terms and what came before it."""
     missed = F.col("missed")
-    histories = payment_histories(payments, is_missed().alias("missed"), "due_date", reach=CLUSTER_SPAN)
+    outcome = is_missed().alias("missed")
+    histories = payment_histories(payments, outcome, "due_date", reach=CLUSTER_SPAN)
     recent = F.count_if(missed).over(histories.window.rowsBetween(-CLUSTER_SPAN, -1))
     return (
         histories.look_back(recent_missed=recent)
@@ -79,7 +80,8 @@ def miss_rule_fit(loans: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _background_features() -> Features:
     prior_misses = STREAK_RULE.base * PRIOR_INSTALMENTS
-    own_rate = (F.col("earlier_missed") + prior_misses) / (F.col("earlier_emis") + PRIOR_INSTALMENTS)
+    instalments = F.col("earlier_emis") + PRIOR_INSTALMENTS
+    own_rate = (F.col("earlier_missed") + prior_misses) / instalments
     return {
         **flatten(term_features()),
         **at_least(F.col("streak_before"), "streak", 1, 2, 4, 8),

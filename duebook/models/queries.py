@@ -1,6 +1,6 @@
 """The learned analyses, run on the tables of a data folder.
 
-A model is saved to ``model_root``, by default a new folder under the session's shared folder, and
+A model is saved to ``target``, by default a new folder under the session's shared folder, and
 scoring reads it from there.
 """
 
@@ -9,41 +9,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models import anomalies, defaults, misses, score_bands, scorecard, segments
-from duebook.plans.workspace import new_folder
+from duebook.plans.workspace import new_folder, spool
 from duebook.sources.folder import DataFolder
 
 
-def default_model(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+def default_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each loan's chance of default, learned from what is known at disbursement."""
-    data, root = DataFolder(spark, data_dir), model_root or new_folder(spark, "default-model")
-    defaults.train_default_model(data.loans, data.customers, root)
-    return defaults.score_default_model(data.loans, data.customers, root)
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "default-model")
+    defaults.train_default_model(data.loans, data.customers, target)
+    return defaults.score_default_model(data.loans, data.customers, target)
 
 
 def default_reason_codes(
-    spark: SparkSession, data_dir: str, model_root: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The attributes that most raise each loan's learned chance of default."""
-    data, root = DataFolder(spark, data_dir), model_root or new_folder(spark, "default-model")
-    defaults.train_default_model(data.loans, data.customers, root)
-    return defaults.default_reason_codes(data.loans, data.customers, root)
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "default-model")
+    defaults.train_default_model(data.loans, data.customers, target)
+    return defaults.default_reason_codes(data.loans, data.customers, target)
 
 
 def early_behaviour_model(
-    spark: SparkSession, data_dir: str, model_root: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each loan's chance of default, learned with its first three instalments known."""
-    book, root = DataFolder(spark, data_dir).book, model_root or new_folder(spark, "early-model")
-    defaults.train_early_behaviour_model(*book, root)
-    return defaults.score_early_behaviour_model(*book, root)
+    book, target = DataFolder(spark, data_dir).book, target or new_folder(spark, "early-model")
+    defaults.train_early_behaviour_model(*book, target)
+    return defaults.score_early_behaviour_model(*book, target)
 
 
-def next_miss_model(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+def next_miss_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each recent instalment's chance of being missed, learned from earlier ones."""
-    data, root = DataFolder(spark, data_dir), model_root or new_folder(spark, "miss-model")
-    backgrounds = misses.instalment_backgrounds(data.loans, data.payments)
-    misses.train_next_miss_model(backgrounds, root)
-    return misses.score_next_miss_model(backgrounds, root)
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "miss-model")
+    backgrounds = spool(misses.instalment_backgrounds(data.loans, data.payments), "backgrounds")
+    misses.train_next_miss_model(backgrounds, target)
+    return misses.score_next_miss_model(backgrounds, target)
 
 
 def miss_rule_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import first_match, share
-from duebook.functions.scorecard import scorecard_bands
+from duebook.functions.scorecard import CERTAIN, scorecard_bands
 from duebook.operators.measures import default_counts
 from duebook.operators.rules.scoring import scorable_loans
 from duebook.plans.sizing import collect_at_most, small_frame
@@ -20,7 +20,9 @@ from duebook.policy import SCORECARD, Scorecard
 MAX_NEWTON_STEPS = 200
 
 
-def scorecard_refit(loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD) -> DataFrame:
+def scorecard_refit(
+    loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD
+) -> DataFrame:
     """The odds ratio of each scorecard band, from a logistic fit with a unit ridge penalty.
 
     The scorecard's first category is the baseline. There are no rows unless some loans defaulted
@@ -52,7 +54,7 @@ def scorecard_recalibration(
     loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD
 ) -> DataFrame:
     """Each scorecard value's default rate, smoothed so that it never falls as the value rises."""
-    permille = F.round(F.col("probability") * 1000).cast("int").alias("score_permille")
+    permille = F.round(F.col("points") / (CERTAIN / 1000)).cast("int").alias("score_permille")
     counts = materialize(default_counts(scorable_loans(loans, customers, card), permille))
     observed = counts.withColumns(
         {"score": F.col("score_permille").cast("double"), "rate": share("defaults", "total_loans")}

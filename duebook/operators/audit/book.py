@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.lending import (
+    differs_from_flat_rate,
     elapsed_months,
-    flat_rate_fraction,
     is_defaulted,
     is_late,
     is_missed,
 )
-from duebook.functions.numbers import exact, first_match, or_zero, wide
+from duebook.functions.numbers import first_match, or_zero
 from duebook.operators.audit.violations import count_violations, for_table
 from duebook.operators.relations import with_loan
 from duebook.plans.joins import lookup
@@ -50,15 +50,13 @@ def domain_violations(
 
     category, amount, tenure = F.col("loan_category"), F.col("loan_amount"), F.col("tenure_months")
     products = [(category == product.category, product) for product in limits.products]
-    repayable, divisor = flat_rate_fraction()
-    scaled_error = wide(F.col("emi_amount") * 100) * divisor - repayable * 100
     loan_rules = {
         "loan_category": ~category.isin([product.category for product in limits.products]),
         "loan_amount": ~first_match((sold, amount.between(*it.amounts)) for sold, it in products),
         "tenure_months": ~first_match((sold, tenure.isin(*it.tenures)) for sold, it in products),
-        "interest_rate": ~F.col("interest_rate").between(*map(exact, limits.interest_rates)),
+        "interest_rate": ~F.col("interest_rate").between(*limits.interest_rates),
         "disbursed_date": ~F.col("disbursed_date").between(*limits.disbursed_dates),
-        "emi_amount": (tenure > 0) & (F.abs(scaled_error) > divisor),
+        "emi_amount": differs_from_flat_rate(),
         "loan_status": ~F.col("loan_status").isin(*LOAN_STATUSES),
     }
     return for_table(CUSTOMERS.name, count_violations(located, customer_rules)).unionByName(
@@ -96,32 +94,51 @@ def schedule_reconciliation(
 ) -> DataFrame:
     """The loans whose ledger lacks, repeats or exceeds the instalments due by ``as_of``.
 
-    A defaulted loan is expected to have instalments only up to the last one recorded.
+    A defaulted loan is expected to have instalments only up to the last one recorded. The months
+    that a loan has posted are gathered as bits, 64 to a word, which tasks combine before shuffling.
     """
     schedules = loans.select(
         "loan_id", elapsed_months(as_of).alias("elapsed"), is_defaulted().alias("defaulted")
     )
     scheduled = F.col("month_number").between(1, F.col("elapsed"))
-    # The set holds elapsed months only, so it is bounded by the loan's age and not by its rows.
-    posted = (
+    words = (
         with_loan(payments, schedules.drop("defaulted"))
-        .groupBy("loan_id")
+        .withColumn("month", F.when(scheduled, F.col("month_number")))
+        .groupBy("loan_id", _word(or_zero("month")).alias("word"))
         .agg(
-            F.collect_set(F.when(scheduled, F.col("month_number"))).alias("months"),
-            F.count_if(scheduled).alias("scheduled_rows"),
-            F.count_if(~scheduled).alias("unexpected_rows"),
+            F.bit_or(_bit(F.col("month"))).alias("bits"),
+            F.max("month").alias("last_month"),
+            F.count("month").alias("scheduled_rows"),
+            F.count("*").alias("rows"),
         )
     )
-    months = F.coalesce("months", F.array().cast("array<int>"))
-    expected = F.coalesce(F.when(F.col("defaulted"), F.array_max(months)), "elapsed")
-    missing = (expected - F.size(months)).cast("long")
-    first_missing = F.array_min(F.array_except(F.sequence(F.lit(1), expected), months))
+    posted = words.groupBy("loan_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+        F.max("last_month").alias("last_month"),
+        F.sum(F.bit_count("bits")).alias("months"),
+        F.sum(F.col("scheduled_rows") - F.bit_count("bits")).alias("repeated_rows"),
+        F.sum(F.col("rows") - F.col("scheduled_rows")).alias("unexpected_rows"),
+    )
+
+    def is_absent(month: Column) -> Column:
+        return or_zero(F.try_element_at("words", _word(month))).bitwiseAND(_bit(month)) == 0
+
+    expected = F.coalesce(F.when(F.col("defaulted"), F.col("last_month")), "elapsed")
+    absent = F.filter(F.sequence(F.lit(1), expected), is_absent)
     reconciled = schedules.join(posted, "loan_id", "left").select(
         "loan_id",
         expected.alias("expected_months"),
-        missing.alias("missing_months"),
-        first_missing.alias("first_missing_month"),
-        (or_zero("scheduled_rows") - F.size(months)).alias("repeated_rows"),
+        (expected - or_zero("months")).alias("missing_months"),
+        F.array_min(absent).alias("first_missing_month"),
+        or_zero("repeated_rows").alias("repeated_rows"),
         or_zero("unexpected_rows").alias("unexpected_rows"),
     )
     return reconciled.where(F.greatest("missing_months", "repeated_rows", "unexpected_rows") > 0)
+
+
+def _word(month: Column) -> Column:
+    return F.shiftright(month, 6)
+
+
+def _bit(month: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), month % 64)

@@ -20,17 +20,9 @@ SUPERSEDED = "superseded"
 ORPHAN = "orphan"
 
 
-def distinct_records(staged: DataFrame) -> DataFrame:
-    """Each record once. Rows with the same ``record_no`` are redeliveries of one record."""
-    return staged.dropDuplicates(["record_no"])
-
-
 def typed_scan(staged: DataFrame, table: BookTable) -> DataFrame:
-    """Each distinct record in the book's types. ``bad_values`` counts the values lost on the way."""
-    table.staged.require_columns(staged)
-    typed = (value.alias(name) for name, value in _typed_values(staged, table).items())
-    lost = sum((is_lost.cast("int") for is_lost in _lost_values(staged, table)), F.lit(0))
-    return staged.select("record_no", *typed, lost.alias("bad_values")).distinct()
+    """Each distinct record in the book's types. ``bad_values`` counts the values that were lost."""
+    return _typed(staged, table).drop("raw").distinct()
 
 
 def judge_records(staged: DataFrame, table: BookTable, parents: DataFrame | None) -> DataFrame:
@@ -43,30 +35,25 @@ def judge_records(staged: DataFrame, table: BookTable, parents: DataFrame | None
     The newest record of a key comes from an aggregate and is matched by its unique record number,
     so neither a much-corrected key nor a flood of null keys gathers in one task.
     """
-    table.staged.require_columns(staged)
-    incomplete = reduce(or_, (F.isnull(name) for name in table.required))
-    unreadable = reduce(or_, _lost_values(staged, table), F.lit(False))
+    incomplete = reduce(or_, (F.isnull(f"raw.{name}") for name in table.required))
+    reason = F.when(incomplete, MISSING_VALUE).when(F.col("bad_values") > 0, BAD_VALUE)
     newest = (
-        staged.where(~incomplete & ~unreadable)
+        _typed(staged, table)
+        .where(reason.isNull())
         .groupBy(table.key)
         .agg(F.max("record_no").alias("record_no"))
         .select("record_no", F.lit(True).alias("_newest"))
     )
-    records = distinct_records(staged).join(newest, "record_no", "left")
-    reason = (
-        F.when(incomplete, MISSING_VALUE)
-        .when(unreadable, BAD_VALUE)
-        .when(F.isnull("_newest"), SUPERSEDED)
-    )
+    records = _typed(staged.dropDuplicates(["record_no"]), table).join(newest, "record_no", "left")
+    reason = reason.when(F.isnull("_newest"), SUPERSEDED)
     if table.parent is not None:
         link = table.parent.key
         known = parents.select(link, F.lit(True).alias("_has_parent"))
         records = lookup(records, known, [link], "left", row_id="record_no", probe=staged)
         reason = reason.when(F.isnull("_has_parent"), ORPHAN)
 
-    typed = (value.alias(name) for name, value in _typed_values(staged, table).items())
-    raw = F.when(F.isnotnull("reason"), F.struct(*table.columns)).alias("raw")
-    return records.withColumn("reason", reason).select(*typed, "record_no", "reason", raw)
+    raw = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
+    return records.withColumn("reason", reason).select(*table.columns, "record_no", "reason", raw)
 
 
 def constraint_violations(extract: Book) -> DataFrame:
@@ -75,31 +62,33 @@ def constraint_violations(extract: Book) -> DataFrame:
     ``not_null:<column>`` counts nulls, ``primary_key`` the records beyond one per key, and
     ``foreign_key`` those whose parent is in no staged record. The rules are independent.
     """
-    staged = dict(extract.tables())
-    audits = (
-        for_table(table.staged_name, _broken_constraints(rows, table, staged.get(table.parent), True))
-        for table, rows in staged.items()
-    )
-    return reduce(DataFrame.unionByName, audits)
+    return _audit(extract, staged=True)
 
 
 def book_constraint_violations(book: Book) -> DataFrame:
     """The audit of ``constraint_violations`` for a typed book, since Parquet enforces no keys."""
-    stored = dict(book.tables())
+    return _audit(book, staged=False)
+
+
+def _audit(book: Book, staged: bool) -> DataFrame:
+    tables = dict(book.tables())
     audits = (
-        for_table(table.name, _broken_constraints(rows, table, stored.get(table.parent), False))
-        for table, rows in stored.items()
+        for_table(
+            table.staged_name if staged else table.name,
+            _broken_constraints(rows, table, tables.get(table.parent), staged),
+        )
+        for table, rows in tables.items()
     )
     return reduce(DataFrame.unionByName, audits)
 
 
 def _broken_constraints(
-    rows: DataFrame, table: BookTable, parents: DataFrame | None, redelivered: bool
+    rows: DataFrame, table: BookTable, parents: DataFrame | None, staged: bool
 ) -> DataFrame:
     def records(condition: Column, *columns: str) -> DataFrame:
-        """The rows that meet the condition, narrowed before any shuffle to drop redeliveries."""
+        """The rows that meet the condition, narrowed before the shuffle that drops redeliveries."""
         matching = rows.where(condition)
-        return matching.select("record_no", *columns).distinct() if redelivered else matching
+        return matching.select("record_no", *columns).distinct() if staged else matching
 
     def per_value(column: str) -> DataFrame:
         return records(F.isnotnull(column), column).groupBy(column).count()
@@ -117,17 +106,18 @@ def _broken_constraints(
     return audit.union(total(orphans, "foreign_key", F.col("count")))
 
 
-def _typed_values(staged: DataFrame, table: BookTable) -> dict[str, Column]:
-    return {
-        name: convert(F.col(name), staged.schema[name].dataType, kind)
-        for name, kind in table.types.items()
-    }
-
-
-def _lost_values(staged: DataFrame, table: BookTable) -> list[Column]:
-    """For each column that needs converting, whether a value is there but can't be converted."""
-    return [
-        F.isnotnull(name) & value.isNull()
-        for name, value in _typed_values(staged, table).items()
-        if staged.schema[name].dataType != table.types[name]
-    ]
+def _typed(staged: DataFrame, table: BookTable) -> DataFrame:
+    """The rows in the book's types, with ``bad_values`` and the delivered values in ``raw``."""
+    table.staged.require_columns(staged)
+    delivered = {name: staged.schema[name].dataType for name in table.columns}
+    typed = staged.select(
+        "record_no",
+        *(convert(F.col(it), delivered[it], table.types[it]).alias(it) for it in table.columns),
+        F.struct(*table.columns).alias("raw"),
+    )
+    lost = (
+        (F.isnotnull(f"raw.{name}") & F.isnull(name)).cast("int")
+        for name, kind in delivered.items()
+        if kind != table.types[name]
+    )
+    return typed.withColumn("bad_values", sum(lost, F.lit(0)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.audit import book, extract
+from duebook.operators.audit import book, duplicates, extract
 from duebook.sources.folder import DataFolder
 from duebook.sources.tables import PAYMENTS
 
@@ -43,3 +43,15 @@ def schedule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with missing, repeated or unexpected instalments."""
     data = DataFolder(spark, data_dir)
     return book.schedule_reconciliation(data.loans, data.payments)
+
+
+def duplicate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans that look like a second booking of another."""
+    data = DataFolder(spark, data_dir)
+    return duplicates.duplicate_loans(data.loans)
+
+
+def conflicting_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of a loan that are posted both as missed and otherwise."""
+    data = DataFolder(spark, data_dir)
+    return duplicates.conflicting_postings(data.payments)

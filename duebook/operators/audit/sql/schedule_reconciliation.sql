@@ -14,7 +14,7 @@ expected AS (
 ),
 compared AS (
     SELECT *, len([m FOR m IN months IF m BETWEEN 1 AND expected_months]) AS in_range,
-           [m FOR m IN generate_series(1, expected_months) IF NOT list_contains(months, m)] AS absent
+           [m FOR m IN generate_series(1, expected_months) IF m NOT IN months] AS absent
     FROM expected
 )
 SELECT loan_id, expected_months, len(absent) AS missing_months,

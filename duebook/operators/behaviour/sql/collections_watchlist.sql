@@ -1,5 +1,6 @@
 WITH misses AS (
-    SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY month_number DESC, emi_id DESC) AS back
+    SELECT *,
+           row_number() OVER (PARTITION BY loan_id ORDER BY month_number DESC, emi_id DESC) AS back
     FROM emi_payments
     QUALIFY payment_status = 'Missed'
 ),

@@ -59,7 +59,7 @@ def collections_watchlist(
 def customer_missed_window(
     loans: DataFrame, payments: DataFrame, days: int = 180, min_missed: int = CLUSTER_MISSES
 ) -> DataFrame:
-    """Borrowers with at least ``min_missed`` misses due within ``days`` days, on any of their loans.
+    """Borrowers with ``min_missed`` or more misses due within ``days`` days, across their loans.
 
     Misses are counted per day first, so a borrower's window holds one row per calendar day at most.
     """
@@ -75,7 +75,9 @@ def customer_missed_window(
         .withColumn("missed", F.sum("count").over(trailing))
         .where(F.col("missed") >= min_missed)
         .groupBy("customer_id")
-        .agg(F.max("missed").alias("worst_missed_count"), F.min("due_date").alias("first_flag_date"))
+        .agg(
+            F.max("missed").alias("worst_missed_count"), F.min("due_date").alias("first_flag_date")
+        )
     )
 
 

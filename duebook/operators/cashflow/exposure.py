@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.lending import elapsed_months, is_active
 from duebook.functions.numbers import money_total, percent, share, wide
+from duebook.functions.scorecard import CERTAIN
 from duebook.operators.rules.scoring import scorable_loans
 from duebook.plans.top_rows import top_rows
 from duebook.policy import BOOK_DATE, DAYS_PER_MONTH, SCORECARD, Scorecard
@@ -23,7 +24,7 @@ def expected_default_exposure(
     """
     remaining = F.greatest(F.col("tenure_months").cast("long") - elapsed_months(as_of), F.lit(0))
     exposure = F.col("emi_amount") * remaining
-    expected = F.col("probability").cast("double") * exposure.cast("double")
+    expected = F.col("points") / CERTAIN * exposure.cast("double")
     return (
         scorable_loans(loans.where(is_active()), customers, card)
         .groupBy("loan_category")
@@ -80,7 +81,8 @@ def peak_emi_burden(loans: DataFrame, customers: DataFrame) -> DataFrame:
         (-F.col("day")).alias("earliness"),
         F.sum("loans").over(to_date).alias("loans"),
     )
-    peaks = changes.withColumn("burden", burden).groupBy("customer_id").agg(F.max("burden").alias("peak"))
+    days = changes.withColumn("burden", burden)
+    peaks = days.groupBy("customer_id").agg(F.max("burden").alias("peak"))
     income = F.col("monthly_income")
     return peaks.join(customers, "customer_id").select(
         "customer_id",

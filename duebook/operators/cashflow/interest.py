@@ -13,8 +13,8 @@ def with_monthly_rate(loans: DataFrame) -> DataFrame:
     """Add ``monthly_rate``: the reducing-balance rate at which the instalments repay the principal.
 
     It is 0 if they add up to no more than the principal, and null unless principal, instalment and
-    tenure are all positive. The instalment per unit of principal is convex in the rate, with a slope
-    between 1/2 and 1, so Newton's method descends to the root from the estimate it starts with.
+    tenure are all positive. The instalment per unit of principal is convex in the rate, with a
+    slope between 1/2 and 1, so Newton's method descends to the root from its first estimate.
     """
     principal, emi, tenure = F.col("loan_amount"), F.col("emi_amount"), F.col("tenure_months")
     priced = (principal > 0) & (emi > 0) & (tenure > 0)

@@ -48,3 +48,9 @@ def effective_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat-rate loan's true reducing-balance rate."""
     data = DataFolder(spark, data_dir)
     return interest.effective_interest_rate(data.loans)
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of outstanding principal on loans over 30, 60 and 90 days in arrears."""
+    data = DataFolder(spark, data_dir)
+    return receivables.portfolio_at_risk(data.loans, data.payments)

@@ -8,27 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import instalment_due_date, loan_months_since, month_label, month_start
-from duebook.functions.lending import is_active
-from duebook.functions.numbers import first_match, money_total, or_zero, percent
+from duebook.functions.lending import elapsed_months, is_active
+from duebook.functions.numbers import first_match, money_total, or_zero, percent, share
 from duebook.operators.relations import with_loan
 from duebook.policy import BOOK_DATE, DAYS_PER_MONTH
 
+ARREARS_DAYS = (30, 60, 90)
 
-def arrears_aging(
-    customers: DataFrame,
-    loans: DataFrame,
-    payments: DataFrame,
-    service_cities: DataFrame,
-    as_of: date = BOOK_DATE,
-    edges: tuple[int, ...] = (30, 60, 90),
-) -> DataFrame:
-    """Active loans and their overdue instalments, by sales zone and age of the oldest in days.
+
+def loan_arrears(payments: DataFrame, as_of: date = BOOK_DATE) -> DataFrame:
+    """Per loan with overdue instalments: their number and amount, and the oldest's age in ``days``.
 
     An instalment is overdue if it fell due before ``as_of`` and wasn't paid by then, whatever its
-    status says. Loans of an unknown customer or city are in the zone ``Unknown``.
+    status says.
     """
     unpaid = F.isnull("paid_date") | (F.col("paid_date") > as_of)
-    arrears = (
+    return (
         payments.where((F.col("due_date") < as_of) & unpaid)
         .groupBy("loan_id")
         .agg(
@@ -37,6 +32,49 @@ def arrears_aging(
             money_total("emi_amount").alias("overdue_amount"),
         )
     )
+
+
+def portfolio_at_risk(
+    loans: DataFrame,
+    payments: DataFrame,
+    as_of: date = BOOK_DATE,
+    edges: tuple[int, ...] = ARREARS_DAYS,
+) -> DataFrame:
+    """Per category: the principal not yet due, and its share on loans over so many days in arrears.
+
+    A flat-rate loan repays its principal in equal parts. Active loans count if their principal and
+    tenure are positive.
+    """
+    amount, tenure = F.col("loan_amount"), F.col("tenure_months")
+    principal = amount * share(tenure - elapsed_months(as_of), tenure)
+    at_risk = {
+        f"par_{days}_pct": F.sum(F.when(F.col("days") > days, principal).otherwise(0))
+        for days in edges
+    }
+    return (
+        loans.where(is_active() & (amount > 0) & (tenure > 0))
+        .join(loan_arrears(payments, as_of), "loan_id", "left")
+        .groupBy("loan_category")
+        .agg(
+            F.count("*").alias("active_loans"),
+            F.sum(principal).alias("outstanding_principal"),
+            *(percent(part, F.sum(principal)).alias(name) for name, part in at_risk.items()),
+        )
+    )
+
+
+def arrears_aging(
+    customers: DataFrame,
+    loans: DataFrame,
+    payments: DataFrame,
+    service_cities: DataFrame,
+    as_of: date = BOOK_DATE,
+    edges: tuple[int, ...] = ARREARS_DAYS,
+) -> DataFrame:
+    """Active loans and their overdue instalments, by sales zone and age of the oldest in days.
+
+    Loans of an unknown customer or city are in the zone ``Unknown``.
+    """
     days, spans = F.col("days"), zip((0, *edges), edges, strict=False)
     age_bucket = first_match(
         [(days.isNull(), "Current"), *((days <= high, f"{low + 1}-{high}") for low, high in spans)],
@@ -44,7 +82,7 @@ def arrears_aging(
     )
     aged = (
         loans.where(is_active())
-        .join(arrears, "loan_id", "left")
+        .join(loan_arrears(payments, as_of), "loan_id", "left")
         .withColumns({"age_bucket": age_bucket, "total_loans": F.lit(1)})
     )
 
@@ -98,11 +136,12 @@ def cashflow_projection(loans: DataFrame, as_of: date = BOOK_DATE) -> DataFrame:
     Their number depends on the calendar and the products, not on the size of the book.
     """
     next_month, tenure = F.col("next_month"), F.col("tenure_months")
+    months_past = loan_months_since("disbursed_date", as_of)
     instalments = (
         loans.where(is_active())
         .groupBy("loan_category", "disbursed_date", "tenure_months")
         .agg(F.count("*").alias("loans"), money_total("emi_amount").alias("amount"))
-        .withColumn("next_month", F.greatest(loan_months_since("disbursed_date", as_of) + 1, F.lit(1)))
+        .withColumn("next_month", F.greatest(months_past, F.lit(0)) + 1)
         .where(next_month <= tenure)
         .withColumn("month_number", F.explode(F.sequence(next_month, tenure)))
         .withColumn("due_date", instalment_due_date("disbursed_date", F.col("month_number")))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +11,6 @@ from duebook.functions.numbers import share
 from duebook.operators.measures import borrower_default_counts
 from duebook.policy import MIN_CITY_LOANS
 
-# Poisson counts with a smaller mean are drawn from their exact distribution, tabulated this far.
-SMALL_MEAN = 10
-TABULATED_COUNTS = 32
-
 
 def default_rate_uncertainty(
     loans: DataFrame,
@@ -35,49 +30,51 @@ def default_rate_uncertainty(
     profile = ["city", "total_loans", "defaults"]
     profiles = borrower_default_counts(loans, customers).groupBy(*profile).count()
 
-    def weighted(name: str, weight: str) -> Column:
-        return F.sum(F.col(name) * F.col(weight))
+    def loans_in(weight: str) -> Column:
+        return F.sum(F.col("total_loans") * F.col(weight))
 
-    cities = profiles.groupBy("city").agg(
-        weighted("total_loans", "count").alias("total_loans"),
-        share(weighted("defaults", "count"), weighted("total_loans", "count")).alias("default_rate"),
-    )
-    large_cities = cities.where(F.col("total_loans") >= min_loans)
+    def rate_in(weight: str) -> Column:
+        return share(F.sum(F.col("defaults") * F.col(weight)), loans_in(weight))
 
-    draws = (
-        profiles.join(large_cities, "city", "left_semi")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("noise", F.xxhash64(F.lit(seed), *profile, "resample"))
-        .withColumn("drawn", poisson_draw(F.col("count"), F.col("noise")))
+    cities = (
+        profiles.groupBy("city")
+        .agg(loans_in("count").alias("total_loans"), rate_in("count").alias("default_rate"))
+        .where(F.col("total_loans") >= min_loans)
     )
-    rates = draws.groupBy("city", "resample").agg(
-        share(weighted("defaults", "drawn"), weighted("total_loans", "drawn")).alias("rate")
-    )
-    spread = rates.groupBy("city").agg(
-        # Rounding hides the last digits, which depend on the order of summation.
-        F.round(F.stddev("rate"), 12).alias("std_error"),
-        F.percentile("rate", 0.025).alias("rate_low"),
-        F.percentile("rate", 0.975).alias("rate_high"),
+    bounds = F.percentile("rate", [0.025, 0.975])
+    spread = (
+        profiles.join(cities, "city", "left_semi")
+        .withColumn("stream", F.xxhash64(F.lit(seed), *profile))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("normal", standard_normal(F.xxhash64("stream", "resample")))
+        .withColumn("drawn", poisson_count(F.col("count"), F.col("normal")))
+        .groupBy("city", "resample")
+        .agg(rate_in("drawn").alias("rate"))
+        .groupBy("city")
+        .agg(
+            # Rounding hides the last digits, which depend on the order of summation.
+            F.round(F.stddev("rate"), 10).alias("std_error"),
+            bounds[0].alias("rate_low"),
+            bounds[1].alias("rate_high"),
+        )
     )
-    return large_cities.join(spread, "city")
+    return cities.join(spread, "city")
 
 
-def poisson_draw(mean: Column, noise: Column) -> Column:
-    """A Poisson count with a whole ``mean`` of at least 1, determined by 64 random bits.
+def standard_normal(bits: Column) -> Column:
+    """A standard normal value from 64 random bits, by the Box-Muller transform."""
+    uniform = (F.shiftrightunsigned(bits, 32) + 0.5) / 2**32
+    angle = bits.bitwiseAND(2**32 - 1) * (2 * math.pi / 2**32)
+    return F.sqrt(-2 * F.log(uniform)) * F.cos(angle)
 
-    Large means use the normal expansion of the Poisson quantile from Giles, "Algorithm 955:
-    Approximation of the inverse Poisson cumulative distribution function" (2016).
-    """
-    uniform = (F.shiftrightunsigned(noise, 32) + 0.5) / 2**32
-    angle = noise.bitwiseAND(2**32 - 1) * (2 * math.pi / 2**32)
-    normal, root = F.sqrt(-2 * F.log(uniform)) * F.cos(angle), F.sqrt(mean)
-    quantile = mean + root * normal + (normal**2 + 2) * (1 / 6 - normal / (72 * root))
 
-    means, counts = np.arange(1, SMALL_MEAN)[:, None], np.arange(TABULATED_COUNTS)
-    chances = np.exp(counts * np.log(means) - means - [math.lgamma(count + 1) for count in counts])
-    table = F.lit(chances.cumsum(axis=1).ravel())
-    row_start = (mean.cast("int") - 1) * TABULATED_COUNTS
-    passed = sum(
-        (uniform > F.get(table, row_start + count)).cast("long") for count in range(TABULATED_COUNTS)
-    )
-    return F.when(mean < SMALL_MEAN, passed).otherwise(F.greatest(F.floor(quantile), F.lit(0)))
+def poisson_count(mean: Column, normal: Column) -> Column:
+    """The Poisson count at the same quantile as a standard normal value.
+
+    This is the expansion in Giles, "Algorithm 955: Approximation of the inverse Poisson cumulative
+    distribution function" (2016). Its probabilities are off by about 0.01 at a mean of 1, and by
+    ever less above.
+    """
+    root = F.sqrt(mean)
+    quantile = mean + root * normal + (normal * normal + 2) * (1 / 6 - normal / (72 * root))
+    return F.greatest(F.floor(quantile), F.lit(0))

@@ -76,7 +76,9 @@ def approx_lateness_percentiles(
     )
 
 
-def approx_borrowers_with_misses(loans: DataFrame, payments: DataFrame, months: int = 6) -> DataFrame:
+def approx_borrowers_with_misses(
+    loans: DataFrame, payments: DataFrame, months: int = 6
+) -> DataFrame:
     """Distinct borrowers with a miss: in each month, in the last ``months`` months, and to date.
 
     The misses are read once, into one HyperLogLog sketch per month. Longer spans merge sketches.

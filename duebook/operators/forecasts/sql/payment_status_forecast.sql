@@ -1,6 +1,7 @@
 WITH RECURSIVE regular AS (
     SELECT loan_category, loan_status, payment_status AS status,
-           lead(payment_status) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id) AS following
+           lead(payment_status) OVER (PARTITION BY loan_id ORDER BY month_number, emi_id)
+               AS following
     FROM emi_payments JOIN loans USING (loan_id)
     WHERE payment_status IN ('On-Time', 'Late', 'Missed')
 ),

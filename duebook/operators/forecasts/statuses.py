@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,29 +48,26 @@ def _status_chains(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """Per category: the active loans by last status in ``start``, and the matrix ``chances``."""
     status, state = F.col("payment_status"), F.col("state")
     encoded = first_match((status == PAYMENT_STATUSES[index], index) for index in STATES)
-    histories = payment_histories(payments.where(status.isin(*PAYMENT_STATUSES)), encoded.alias("state"))
+    regular = payments.where(status.isin(*PAYMENT_STATUSES))
+    histories = payment_histories(regular, encoded.alias("state"))
+    stands_now = (F.col("is_last") & F.col("active")).alias("now")
     steps = (
         histories.look_back(previous=F.lag(state).over(histories.window))
         .mark_ends()
         .join(loans.select("loan_id", "loan_category", is_active().alias("active")))
-        .groupBy("loan_category", "previous", state, (F.col("is_last") & F.col("active")).alias("now"))
+        .groupBy("loan_category", "previous", state, stands_now)
         .count()
     )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    moves = {
-        (old, new): rows_where((F.col("previous") == old) & (state == new))
-        for old, new in product(STATES, STATES)
-    }
-
-    def chances_from(old: int) -> Column:
-        leaving = rows_where(F.col("previous") == old)
-        observed = (share(moves[old, new], leaving) for new in STATES)
-        return F.array(*(F.coalesce(it, F.lit(float(old == new))) for new, it in enumerate(observed)))
+    def chance(old: int, new: int) -> Column:
+        leaves = F.col("previous") == old
+        observed = share(rows_where(leaves & (state == new)), rows_where(leaves))
+        return F.coalesce(observed, F.lit(float(old == new)))
 
     return steps.groupBy("loan_category").agg(
         F.array(*(rows_where(F.col("now") & (state == index)) for index in STATES)).alias("start"),
-        F.array(*map(chances_from, STATES)).alias("chances"),
+        F.array([F.array([chance(old, new) for new in STATES]) for old in STATES]).alias("chances"),
     )

@@ -32,7 +32,7 @@ def eventual_default_by_streak(
         .mark_ends()
         .join(loans.select("loan_id", ending.alias("ending")))
         .groupBy(
-            F.when(~F.col("is_first"), F.least("streak_before", F.lit(top_state))).alias("previous"),
+            F.when(~F.col("is_first"), F.least("streak_before", F.lit(top_state))).alias("before"),
             F.least(streak_after(), F.lit(top_state)).alias("state"),
             F.when(F.col("is_last"), F.col("ending")).otherwise(running).alias("ending"),
         )
@@ -48,17 +48,19 @@ def eventual_default_by_streak(
             moves[state, end] += count
     chances = _absorption_chances(moves, default)
     rows = [(state, int(moves[state].sum()), float(chances[state])) for state in sorted(seen)]
-    return small_frame(loans.sparkSession, rows, "streak_state int, moves long, default_chance double")
+    schema = "streak_state int, moves long, default_chance double"
+    return small_frame(loans.sparkSession, rows, schema)
 
 
 def expected_misses_ahead(
     loans: DataFrame, payments: DataFrame, rule: StreakRule = STREAK_RULE
 ) -> DataFrame:
-    """The expected misses over each active loan's remaining term, as misses compound by the rule."""
+    """The expected misses over each active loan's remaining term, compounding by the rule."""
     histories = payment_histories(payments, is_missed().alias("missed"))
     streaks = histories.closing_balances("current_streak", streak_step(F.col("missed")))
     posted = F.greatest("last_month", F.lit(0))
     remaining = F.greatest(F.col("tenure_months"), posted) - posted
+    ahead = expected_misses(F.col("current_streak"), F.col("remaining_emis"), rule)
     return (
         loans.where(is_active())
         .join(streaks, "loan_id", "left")
@@ -68,9 +70,7 @@ def expected_misses_ahead(
             or_zero("current_streak").alias("current_streak"),
             remaining.alias("remaining_emis"),
         )
-        .withColumn(
-            "expected_misses", expected_misses(F.col("current_streak"), F.col("remaining_emis"), rule)
-        )
+        .withColumn("expected_misses", ahead)
     )
 
 
@@ -79,8 +79,8 @@ def expected_misses(streak: Column, instalments: Column, rule: StreakRule = STRE
 
     Once a miss is certain the streak only grows, so instalments are paid from a few low streaks
     only. With Q the chances of moving between those and q the chances of paying, the expected
-    payments are (I + Q + ... + Q^(n-1)) q. In the eigenvectors of Q that is a short sum of geometric
-    series, whose cost doesn't depend on n.
+    payments are (I + Q + ... + Q^(n-1)) q. In the eigenvectors of Q that is a short sum of
+    geometric series, whose cost doesn't depend on n.
     """
     if rule.step <= 0 or rule.base <= 0:
         raise ValueError("The streak rule needs a positive base and step")

@@ -86,7 +86,8 @@ def borrower_history_at_disbursement(loans: DataFrame, payments: DataFrame) -> D
             F.count_if("missed").alias("missed"),
         )
     )
-    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("customer_id").orderBy("day")
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
     last_miss = F.max(F.when(F.col("missed") > 0, F.col("day"))).over(before)
     history = {
         "earlier_loans": or_zero(F.sum("loans").over(before)),

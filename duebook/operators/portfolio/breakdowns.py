@@ -25,7 +25,6 @@ def default_rate_cube(loans: DataFrame, customers: DataFrame) -> DataFrame:
     cells = default_counts(loans, "customer_id", "loan_category", year).join(
         customers.select("customer_id", "employment_type", "city"), "customer_id"
     )
-    loan_dimensions, borrower_dimensions = ["loan_category", "disbursed_year"], ["employment_type", "city"]
     dimensions = ["loan_category", "employment_type", "city", "disbursed_year"]
 
     def with_subtotals(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -37,9 +36,10 @@ def default_rate_cube(loans: DataFrame, customers: DataFrame) -> DataFrame:
         measures = ("total_loans", "defaults", "borrowers")
         return rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in measures))
 
-    per_borrower = add_up_defaults(with_subtotals(cells, loan_dimensions), "customer_id", *dimensions)
+    per_loan_kind = with_subtotals(cells, ["loan_category", "disbursed_year"])
+    per_borrower = add_up_defaults(per_loan_kind, "customer_id", *dimensions)
     per_place = totals(per_borrower.withColumn("borrowers", F.lit(1)))
-    return with_default_rate(totals(with_subtotals(per_place, borrower_dimensions)))
+    return with_default_rate(totals(with_subtotals(per_place, ["employment_type", "city"])))
 
 
 def default_driver_strength(loans: DataFrame, customers: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def default_driver_strength(loans: DataFrame, customers: DataFrame) -> DataFrame
     profiles = default_counts(
         with_borrower(loans, customers), *(value.alias(name) for name, value in factors.items())
     )
-    by_factor = profiles.unpivot(["total_loans", "defaults"], list(factors), "factor", "factor_value")
+    by_factor = profiles.unpivot(["total_loans", "defaults"], [*factors], "factor", "factor_value")
     counts = add_up_defaults(by_factor, "factor", "factor_value")
 
     bad = F.col("defaults") + SMOOTHING
@@ -71,7 +71,7 @@ def default_driver_strength(loans: DataFrame, customers: DataFrame) -> DataFrame
     one_per_factor = counts.groupBy("factor").agg(
         F.sum(bad).alias("all_bad"),
         F.sum(good).alias("all_good"),
-        F.when(F.count("*") > 1, F.greatest(gap, F.lit(0.0))).otherwise(0.0).alias("information_value"),
+        F.when((F.count("*") > 1) & (gap > 0), gap).otherwise(0.0).alias("information_value"),
     )
     evidence = F.log((bad / F.col("all_bad")) / (good / F.col("all_good")))
     return counts.join(F.broadcast(one_per_factor), "factor").select(

@@ -3,7 +3,7 @@ WITH described AS (
            if(age < 28, 'yes', 'no') AS young,
            if(tenure_months >= 60, 'yes', 'no') AS long_tenure,
            if(credit_score < 600, 'yes', 'no') AS low_score,
-           if(loan_amount > 5 * greatest(12 * monthly_income::HUGEINT, 1), 'yes', 'no') AS high_ratio
+           if(loan_amount > greatest(60 * monthly_income::HUGEINT, 5), 'yes', 'no') AS high_ratio
     FROM loans JOIN customers USING (customer_id)
 ),
 counts AS (

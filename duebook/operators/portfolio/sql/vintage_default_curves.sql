@@ -12,6 +12,7 @@ SELECT strftime(disbursed_date, '%Y-%m') AS disbursed_month, months_on_book,
        count(*) AS cohort_loans,
        count(*) FILTER (loan_status = 'Defaulted' AND last_month <= months_on_book)
            AS cumulative_defaults,
-       ((20000 * cumulative_defaults + cohort_loans) // (2 * cohort_loans)) / 100 AS default_rate_pct
+       ((20000 * cumulative_defaults + cohort_loans) // (2 * cohort_loans)) / 100
+           AS default_rate_pct
 FROM observed
 GROUP BY 1, 2

@@ -23,7 +23,7 @@ def with_loan(payments: DataFrame, loans: DataFrame, how: str = "inner") -> Data
 
 
 def payment_histories(payments: DataFrame, *carried: Column | str, reach: int = 1) -> OrderedGroups:
-    """Each loan's payments in order. Besides the keys, only the ``carried`` columns are shuffled."""
+    """Each loan's payments in order. Only the keys and the ``carried`` columns are shuffled."""
     narrow = payments.select("loan_id", *PAYMENT_ORDER, *carried)
     return OrderedGroups.of(narrow, ["loan_id"], PAYMENT_ORDER, reach)
 

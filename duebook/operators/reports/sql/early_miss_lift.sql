@@ -13,5 +13,6 @@ counts AS (
 SELECT
     ((20000 * early_bad + early_total) // (2 * early_total)) / 100 AS early_miss_rate_pct,
     ((20000 * bad + total) // (2 * total)) / 100 AS portfolio_rate_pct,
-    ((200 * early_bad * total + early_total * bad) // nullif(2 * early_total * bad, 0)) / 100 AS lift
+    ((200 * early_bad * total + early_total * bad) // nullif(2 * early_total * bad, 0)) / 100
+        AS lift
 FROM counts

@@ -30,9 +30,10 @@ def bound_customers(customers: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         convert(F.col(name), customers.schema[name].dataType, LongType())
         for name in ("monthly_income", "credit_score")
     )
+    lowest = limits.min_income
     return customers.withColumns(
         {
-            "monthly_income": F.when(income < limits.min_income, limits.min_income).otherwise(income),
+            "monthly_income": F.when(income < lowest, lowest).otherwise(income),
             "credit_score": clamp(score, *limits.credit_scores).cast("int"),
         }
     )

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.lending import is_defaulted, miss_chance
-from duebook.functions.scorecard import has_scorecard_category, scorecard_probability
+from duebook.functions.scorecard import CERTAIN, has_scorecard_category, scorecard_points
 from duebook.operators.relations import streak_after, streak_histories, with_borrower
 from duebook.policy import SCORECARD, STREAK_RULE, Scorecard, StreakRule
 
 
-def scorable_loans(loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD) -> DataFrame:
-    """The loans that the scorecard covers, with their borrower and the exact ``probability``."""
+def scorable_loans(
+    loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD
+) -> DataFrame:
+    """The loans that the scorecard covers, with their borrower and their scorecard ``points``."""
     covered = with_borrower(loans.where(has_scorecard_category(card)), customers.drop("city"))
-    return covered.withColumn("probability", scorecard_probability(card))
+    return covered.withColumn("points", scorecard_points(card))
 
 
 def default_probability(
     loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD
 ) -> DataFrame:
     """Add ``default_probability`` to every loan; null for an unknown customer or category."""
-    probability = scorecard_probability(card).cast("double").alias("default_probability")
+    probability = (scorecard_points(card) / CERTAIN).alias("default_probability")
     return with_borrower(loans, customers.drop("city"), "left").select(*loans.columns, probability)
 
 
@@ -31,8 +33,8 @@ def missed_streak(payments: DataFrame) -> DataFrame:
     The streak rises by one on a miss. Any other payment lowers it by one, down to 0, rather than
     resetting it.
     """
-    streaks = streak_histories(payments).rows
-    return streaks.select("emi_id", "loan_id", "streak_before", streak_after().alias("streak_after"))
+    streaks = streak_histories(payments).rows.withColumn("streak_after", streak_after())
+    return streaks.select("emi_id", "loan_id", "streak_before", "streak_after")
 
 
 def miss_probability(

@@ -1,6 +1,6 @@
 SELECT DISTINCT record_no, customer_id,
        if(income < 15000, 15000, income) AS monthly_income,
-       (CASE WHEN score < 300 THEN 300 WHEN score > 900 THEN 900 ELSE score END)::INT AS credit_score
+       if(score < 300, 300, if(score > 900, 900, score))::INT AS credit_score
 FROM (
     SELECT record_no, customer_id, try_cast(trunc(monthly_income) AS BIGINT) AS income,
            try_cast(trunc(credit_score) AS BIGINT) AS score

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_label, month_start
-from duebook.functions.numbers import band_index, or_zero, share
+from duebook.functions.numbers import band_index, or_zero, percent, share
+from duebook.functions.scorecard import CERTAIN
 from duebook.operators.measures import add_up_defaults, default_counts
 from duebook.operators.portfolio.breakdowns import SMOOTHING
 from duebook.operators.relations import with_borrower
@@ -21,10 +22,11 @@ def scorecard_calibration(
     loans: DataFrame, customers: DataFrame, bands: int = 20, card: Scorecard = SCORECARD
 ) -> DataFrame:
     """Predicted against actual defaults, and the Brier score, in equally wide probability bands."""
-    counts = default_counts(scorable_loans(loans, customers, card), "probability")
-    chance, bad = F.col("probability").cast("double"), F.col("defaults")
+    counts = default_counts(scorable_loans(loans, customers, card), "points")
+    chance, bad = F.col("points") / CERTAIN, F.col("defaults")
     squared_error = bad * (1 - chance) ** 2 + (F.col("total_loans") - bad) * chance**2
-    return counts.groupBy(F.floor(F.col("probability") * bands).cast("int").alias("band")).agg(
+    band = F.floor(F.col("points").cast("long") * bands / CERTAIN).cast("int")
+    return counts.groupBy(band.alias("band")).agg(
         F.sum("total_loans").alias("total_loans"),
         F.sum(bad).alias("defaults"),
         F.sum(chance * F.col("total_loans")).alias("expected_defaults"),
@@ -40,14 +42,15 @@ def score_discrimination(
     Both come from the counts per distinct score, so no loans are sorted or paired.
     """
     risks = {
-        "scorecard": F.col("probability").cast("double"),
+        "scorecard": F.col("points").cast("double"),
         "credit_score": -F.col("credit_score").cast("double"),
     }
-    joint = default_counts(scorable_loans(loans, customers, card), "probability", "credit_score")
+    joint = default_counts(scorable_loans(loans, customers, card), "points", "credit_score")
     by_score = joint.withColumns(risks).unpivot(
         ["total_loans", "defaults"], list(risks), "score_name", "risk"
     )
-    no_loans = small_frame(loans.sparkSession, [(0, 0, name, 0.0) for name in risks], by_score.schema)
+    empty_rows = [(0, 0, name, 0.0) for name in risks]
+    no_loans = small_frame(loans.sparkSession, empty_rows, by_score.schema)
     counts = add_up_defaults(by_score.union(no_loans), "score_name", "risk").withColumn(
         "non_defaults", F.col("total_loans") - F.col("defaults")
     )
@@ -71,10 +74,28 @@ def score_discrimination(
     )
 
 
+def approval_cutoffs(
+    loans: DataFrame, customers: DataFrame, card: Scorecard = SCORECARD
+) -> DataFrame:
+    """For each scorecard value: the book that lending only up to that value would have given."""
+    counts = default_counts(scorable_loans(loans, customers, card), "points")
+    up_to_cutoff, whole_book = Window.orderBy("points"), Window.partitionBy()
+    approved, defaults = (F.sum(name).over(up_to_cutoff) for name in ("total_loans", "defaults"))
+    all_defaults = F.sum("defaults").over(whole_book)
+    return counts.select(
+        (F.col("points") / CERTAIN).alias("cutoff"),
+        approved.alias("approved_loans"),
+        defaults.alias("approved_defaults"),
+        percent(approved, F.sum("total_loans").over(whole_book)).alias("approval_pct"),
+        percent(defaults, approved).alias("default_rate_pct"),
+        percent(all_defaults - defaults, all_defaults).alias("defaults_avoided_pct"),
+    )
+
+
 def credit_band_drift(
     loans: DataFrame, customers: DataFrame, edges: Sequence[int] = SCORE_BAND_EDGES
 ) -> DataFrame:
-    """The population stability index of each month's credit score mix against all earlier months."""
+    """The population stability index of each month's score bands against all earlier months'."""
     bands = [f"band_{index}" for index in range(len(edges) + 1)]
     months = (
         with_borrower(loans, customers.select("customer_id", "credit_score"))

@@ -24,3 +24,9 @@ def credit_band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's mix of credit scores is from that of all earlier months."""
     data = DataFolder(spark, data_dir)
     return monitoring.credit_band_drift(data.loans, data.customers)
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans kept and the defaults avoided by each possible scorecard cut-off."""
+    data = DataFolder(spark, data_dir)
+    return monitoring.approval_cutoffs(data.loans, data.customers)

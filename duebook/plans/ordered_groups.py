@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import or_zero
 from duebook.plans.sizing import piece_rows
-from duebook.plans.top_rows import top_rows
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
@@ -25,9 +24,11 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where oversized groups are cut: per group, the sorted first rows of its later slices.
+    """Where oversized groups are cut.
 
-    There are about ``MAX_PIECES`` cuts at most, so ``table`` can always be broadcast.
+    ``table`` holds, per such group, a sorted array with one entry for each slice after the first:
+    its first row as ``start``, and as ``lead_in`` a row that is far enough before it to look back
+    from. There are about ``MAX_PIECES`` entries at most, so the table can always be broadcast.
     """
 
     table: DataFrame
@@ -35,21 +36,23 @@ class _Cuts:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], samples: int
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
     ) -> _Cuts | None:
         """Cut each group after every so many of its sampled rows; None if no group is that long."""
         spark, total = rows.sparkSession, rows.count()
-        slice_rows = piece_rows(spark, total)
+        slice_rows, samples = piece_rows(spark, total), max(SAMPLES_PER_SLICE, 4 * reach)
         if total <= slice_rows:
             return None
-        seen = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+        in_order, position = Window.partitionBy(*keys).orderBy(*order), F.struct(*order)
+        lead_in = F.lag(position, reach).over(in_order)
+        cut = F.struct(position.alias("start"), lead_in.alias("lead_in"))
         found = (
             rows.select(*keys, *order)
             .sample(min(1.0, samples / slice_rows), seed=0)
-            .withColumn("_seen", seen)
+            .withColumns({"_seen": F.row_number().over(in_order) - 1, "_cut": cut})
             .where((F.col("_seen") > 0) & (F.col("_seen") % samples == 0))
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
             .toArrow()
         )
         longest = max((len(cuts) for cuts in found["_cuts"]), default=0)
@@ -66,9 +69,11 @@ class _Cuts:
         passed, position = F.col(SLICE), F.struct(*order)
         rows = rows.withColumn(SLICE, F.lit(0))
         for bit in reversed(range(self.longest.bit_length())):
-            reached = F.get("_cuts", passed + (2**bit - 1)) <= position
+            reached = F.get("_cuts", passed + (2**bit - 1))["start"] <= position
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-        return rows.withColumn("_last_slice", F.get("_cuts", passed).isNull()).drop("_cuts")
+        next_cut = F.get("_cuts", passed)
+        marks = {"_last_slice": next_cut.isNull(), "_leads_in": next_cut["lead_in"] <= position}
+        return rows.withColumns(marks).drop("_cuts")
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,7 @@ class OrderedGroups:
         table is one group. ``reach`` is how many earlier rows ``look_back`` can see.
         """
         keys, order = tuple(keys), tuple(order)
-        cuts = _Cuts.find(rows, keys, order, samples=max(SAMPLES_PER_SLICE, reach))
+        cuts = _Cuts.find(rows, keys, order, reach)
         if cuts is None:
             whole = rows.withColumns({SLICE: F.lit(0), "_last_slice": F.lit(True)})
             return cls(whole, keys, order, reach)
@@ -127,18 +132,14 @@ class OrderedGroups:
     def look_back(self, **columns: Column) -> OrderedGroups:
         """Add expressions over ``window`` that read up to ``reach`` earlier rows. Call this first.
 
-        Every slice but a group's last holds at least ``reach`` rows, so borrowing from the previous
-        slice is always enough.
+        The rows that lead into a slice are lent to it for the length of the computation.
         """
-        if self._cut_rows is None:
+        if self._cuts is None:
             return replace(self, rows=self.rows.withColumns(columns))
-        backwards = [F.desc(name) for name in self.order]
-        tails = top_rows(self._cut_rows, self.slice_keys, backwards, self._reach, "_borrowed")
-        padded = self.rows.withColumn("_borrowed", F.lit(0)).unionByName(
-            tails.withColumn(SLICE, F.col(SLICE) + 1)
-        )
-        own_rows = padded.withColumns(columns).where(F.col("_borrowed") == 0).drop("_borrowed")
-        return replace(self, rows=own_rows)
+        shifts = F.when(F.col("_leads_in"), F.lit([0, 1])).otherwise(F.lit([0]))
+        padded = self.rows.withColumn("_lent", F.explode(shifts))
+        computed = padded.withColumn(SLICE, F.col(SLICE) + F.col("_lent")).withColumns(columns)
+        return replace(self, rows=computed.where(F.col("_lent") == 0).drop("_lent"))
 
     def totals_before(self, **values: Column) -> OrderedGroups:
         """Add the sum of each value over the group's earlier rows, 0 on its first."""

@@ -38,7 +38,9 @@ def collect_at_most(rows: DataFrame, bound: int) -> list[Row]:
     return fetched
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows that lives in the plan itself and needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -42,3 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to start, far cheaper at a ledger's size."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -76,7 +76,8 @@ class Scorecard:
     """Weights of the fixed default scorecard, as (edge or value, weight) pairs.
 
     The chance of default is ``(base + ratio + score) * category + tenure + age + employment``,
-    kept within ``bounds``. Of each group of pairs only the first that matches applies.
+    kept within ``bounds``. Of each group of pairs only the first that matches applies. Weights
+    count to four decimal places and category factors to two.
     """
 
     base: float = 0.06

@@ -48,13 +48,14 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def sql_statement(name: str) -> str | None:
     """DuckDB SQL that states a query's result, or None if the result can't be stated exactly.
 
-    The SQL is written for clarity, not for scale, and expects the tables as views under their names.
-    In a ``.sql`` file, ``$other`` stands for the statement of that name.
+    The SQL is written for clarity, not for scale, and expects the tables as views under their
+    names. In a ``.sql`` file, ``$other`` stands for the text of the file of that name.
     """
     if name not in _sql_files():
         return None
     template = Template(_sql_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({other: f"\n{sql_statement(other)}" for other in template.get_identifiers()})
+    others = {other: f"\n{sql_statement(other)}" for other in template.get_identifiers()}
+    return template.substitute(others)
 
 
 @cache

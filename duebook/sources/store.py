@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.plans.sizing import small_frame
@@ -70,14 +70,14 @@ class TableStore:
         return self.read(name, [part])
 
     def write_routed(
-        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
+        self, rows: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]
     ) -> None:
-        """Replace several tables in one pass, sending each row to the one ``destination`` names.
+        """Replace several tables in one pass. The column ``destination`` names each row's table.
 
         ``tables`` gives the columns of ``rows`` that each table shows.
         """
         routed = f"{next(iter(tables))}-{uuid.uuid4().hex}"
-        writer = rows.withColumn("table", destination).write.partitionBy("table")
+        writer = rows.withColumnRenamed(destination, "table").write.partitionBy("table")
         writer.parquet(self.location(routed))
         for name, columns in tables.items():
             part = f"{routed}/table={name}"
@@ -86,6 +86,10 @@ class TableStore:
                 "parts": [part] if self._folder.exists(f"data/{part}") else [],
             }
 
+    def extend(self, name: str, other: str) -> None:
+        """Add the rows of another table with the same columns to a table. No files are copied."""
+        self._changes[name] = {**self._tables[name], "parts": self.parts(name) + self.parts(other)}
+
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers at once, together with the notes."""
         self.notes.update(notes)

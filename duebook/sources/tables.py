@@ -51,7 +51,7 @@ class Table:
             raise ValueError(f"{self.name} lacks the columns {', '.join(missing)}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with just the declared columns, converting text dates and floating-point money."""
+        """The declared columns of the rows, converting text dates and floating-point money."""
         self.require_columns(rows)
         if [(column.name, column.dataType) for column in rows.schema] == list(self.types.items()):
             return rows

@@ -17,9 +17,11 @@ REQUIRED = ("loan_id", "month_number", "due_date", "emi_amount")
 _EVENT_COLUMNS = """event_id long, event_time timestamp, loan_id long, month_number int,
     due_date date, emi_amount decimal(12,2), paid_date date, remark string, event_day date"""
 
-ACCEPTED = GrowingTable("accepted_events", f"{_EVENT_COLUMNS}, payment_status string, days_late int")
+ACCEPTED = GrowingTable(
+    "accepted_events", f"{_EVENT_COLUMNS}, payment_status string, days_late int"
+)
 REJECTED = GrowingTable("rejected_events", f"{_EVENT_COLUMNS}, missing_column string")
-COUNTED = GrowingTable("counted_events", "event_id long, event_day date, loan_id long, unpaid boolean")
+COUNTED = GrowingTable("counted_events", "event_id long, event_day date, loan_id long, unpaid int")
 CITY_WINDOWS = GrowingTable(
     "city_windows",
     "window_start date, city string, event_count long, unpaid_count long",
@@ -42,8 +44,10 @@ def unseen_events(store: TableStore, batch: DataFrame, table: GrowingTable) -> D
     return events.join(same_days.select("event_id"), "event_id", "left_anti")
 
 
-def start_payment_ingest(events: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Store each event once with its payment status, or quarantine it if a required value is missing."""
+def start_payment_ingest(
+    events: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
+    """Store each event once with its status, or quarantine it if a required value is missing."""
     missing = first_match((F.isnull(name), name) for name in REQUIRED)
     feed = events.withColumns({"event_day": utc_day("event_time"), "missing_column": missing})
     complete = F.isnull("missing_column")
@@ -85,15 +89,16 @@ def start_city_miss_rate(
         "event_id",
         utc_day("event_time").alias("event_day"),
         "loan_id",
-        F.isnull("paid_date").alias("unpaid"),
+        F.isnull("paid_date").cast("int").alias("unpaid"),
     ).dropna(subset="loan_id")
 
     def totals(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CITY_WINDOWS.combine))
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        new = COUNTED.add(store, unseen_events(store, batch, COUNTED).sortWithinPartitions("event_day"))
-        ones = new.withColumns({"event_count": F.lit(1), "unpaid_count": F.col("unpaid").cast("int")})
+        unseen = unseen_events(store, batch, COUNTED)
+        new = COUNTED.add(store, unseen.sortWithinPartitions("event_day"))
+        ones = new.withColumns({"event_count": F.lit(1), "unpaid_count": F.col("unpaid")})
         owned = totals(ones, "loan_id", "event_day").join(loans, "loan_id")
         located = totals(owned, "customer_id", "event_day").join(customers, "customer_id")
         starts = F.explode(F.sequence(F.date_sub("event_day", days - 1), "event_day"))

@@ -53,7 +53,9 @@ def read_instalment_ledger(spark: SparkSession, root: str) -> DataFrame:
     return classify_payments(standing.drop("event_time"))
 
 
-def start_missed_alerts(events: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_missed_alerts(
+    events: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep an alert for each loan with two unpaid instalments among any six consecutive ones."""
     recent = Window.partitionBy("loan_id").orderBy("month_number").rowsBetween(1 - CLUSTER_SPAN, 0)
     alert_month = F.when(F.col("recent") >= CLUSTER_MISSES, F.col("month_number"))
@@ -80,13 +82,14 @@ def read_missed_alerts(spark: SparkSession, root: str) -> DataFrame:
 def start_missed_streak(
     events: DataFrame, target: str, interval: str | None = None, rule: StreakRule = STREAK_RULE
 ) -> StreamingQuery:
-    """Keep each loan's streak of unpaid instalments, and the rule's chance that it misses the next."""
+    """Keep each loan's streak of unpaid instalments, and the rule's chance of a further miss."""
+    step = streak_step(F.col("unpaid"))
     from_here_on = Window.partitionBy("loan_id").orderBy(F.desc("month_number"))
 
     def streaks(instalments: DataFrame) -> DataFrame:
         # A sum that is held at zero ends at the best total of any closing stretch of its steps.
         return (
-            instalments.withColumn("stretch", F.sum(streak_step(F.col("unpaid"))).over(from_here_on))
+            instalments.withColumn("stretch", F.sum(step).over(from_here_on))
             .groupBy("loan_id")
             .agg(
                 F.max("month_number").alias("last_month"),
@@ -109,7 +112,9 @@ def _upsert_instalments(store: TableStore, batch: DataFrame) -> DataFrame:
     return LEDGER.add(store, instalments.agg(F.max(event).alias("standing")))
 
 
-def _per_loan_handler(table: GrowingTable, figures: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+def _per_loan_handler(
+    table: GrowingTable, figures: Callable[[DataFrame], DataFrame]
+) -> BatchHandler:
     """Update the ledger, then recompute ``table`` for just the loans that the batch touched."""
 
     def handle(store: TableStore, batch: DataFrame) -> None:

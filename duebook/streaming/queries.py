@@ -1,7 +1,8 @@
 """The streaming jobs, run until they have caught up with the files of a data folder.
 
 A job keeps its tables and checkpoint at ``target``, by default a new folder under the session's
-shared folder. Given the same ``target`` again, it processes only the files that are new.
+shared folder. Given the same ``target`` again, it processes only the files that are new. Given an
+``interval``, it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,81 +16,90 @@ from duebook.streaming import ingest, instalments, portfolio, timing
 
 
 def stream_payment_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Validate, deduplicate, classify and store the payment feed, and total it per day."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "ingest")
-    ingest.start_payment_ingest(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    ingest.start_payment_ingest(events, target, interval).awaitTermination()
     return ingest.read_daily_totals(spark, target)
 
 
 def stream_city_miss_rate(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The share of unpaid notices per city, in a seven-day window that moves daily."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "city-windows")
-    events = data.stream(PAYMENT_EVENTS)
-    ingest.start_city_miss_rate(events, data.loans, data.customers, target).awaitTermination()
+    events, loans, customers = data.stream(PAYMENT_EVENTS), data.loans, data.customers
+    ingest.start_city_miss_rate(events, loans, customers, target, interval).awaitTermination()
     return ingest.read_city_miss_rate(spark, target)
 
 
 def stream_instalment_ledger(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The current state of each instalment, after all notices, payments and reversals."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "ledger")
-    instalments.start_instalment_ledger(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    instalments.start_instalment_ledger(events, target, interval).awaitTermination()
     return instalments.read_instalment_ledger(spark, target)
 
 
 def stream_missed_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The loans with two or more unpaid instalments among any six consecutive ones."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "alerts")
-    instalments.start_missed_alerts(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    instalments.start_missed_alerts(events, target, interval).awaitTermination()
     return instalments.read_missed_alerts(spark, target)
 
 
 def stream_missed_streak(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each loan's current streak of misses and its chance of missing the next instalment."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "streaks")
-    instalments.start_missed_streak(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    instalments.start_missed_streak(events, target, interval).awaitTermination()
     return instalments.read_missed_streaks(spark, target)
 
 
 def stream_miss_recovery(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each unpaid notice with the payment that followed within 30 days, if any."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "recoveries")
-    timing.start_miss_recovery(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    timing.start_miss_recovery(events, target, interval).awaitTermination()
     return timing.read_miss_recoveries(spark, target)
 
 
-def stream_silent_loans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_silent_loans(
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The times when the feed heard nothing from a loan for more than 50 days."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "silences")
-    timing.start_silent_loans(data.stream(PAYMENT_EVENTS), target).awaitTermination()
+    events = data.stream(PAYMENT_EVENTS)
+    timing.start_silent_loans(events, target, interval).awaitTermination()
     return timing.read_silent_loans(spark, target)
 
 
 def stream_early_warning(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """One alert per active loan whose ledger shows a miss in its first three months."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "early-alerts")
-    portfolio.start_early_warning(data.stream(PAYMENTS), data.loans, target).awaitTermination()
+    payments = data.stream(PAYMENTS)
+    portfolio.start_early_warning(payments, data.loans, target, interval).awaitTermination()
     return portfolio.read_early_warnings(spark, target)
 
 
 def stream_category_defaults(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The default rate per category, with the staged loans applied as a stream of changes."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "categories")
     changes = data.stream(LOANS.staged)
-    portfolio.start_category_defaults(changes, data.loans, target).awaitTermination()
+    portfolio.start_category_defaults(changes, data.loans, target, interval).awaitTermination()
     return portfolio.read_category_defaults(spark, target)

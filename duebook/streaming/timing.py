@@ -52,15 +52,18 @@ def start_miss_recovery(
         return rows.groupBy(*INSTALMENT).agg(F.min("event_time").alias(name))
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        PAYMENT_TIMES.add(store, batch.where(~is_notice).sortWithinPartitions("event_day"))
+        paid = batch.where(~is_notice).select(*INSTALMENT, "event_time", "event_day").distinct()
+        PAYMENT_TIMES.add(store, paid.sortWithinPartitions("event_day"))
         (first_day,) = batch.agg(F.min("event_day")).first()
         recent = PAYMENT_TIMES.read(store).where(F.col("event_day") >= F.lit(first_day))
         so_far = RECOVERIES.read(store, batch.select(*INSTALMENT))
 
         def with_stored(rows: DataFrame, stored_time: str) -> DataFrame:
-            return rows.select(*INSTALMENT, "event_time").union(so_far.select(*INSTALMENT, stored_time))
+            stored = so_far.select(*INSTALMENT, stored_time)
+            return rows.select(*INSTALMENT, "event_time").union(stored)
 
-        notices = materialize(earliest(with_stored(batch.where(is_notice), "notice_time"), "notice_time"))
+        all_notices = with_stored(batch.where(is_notice), "notice_time")
+        notices = materialize(earliest(all_notices, "notice_time"))
         payments = with_stored(recent, "recovered_time")
         matched = lookup(payments, notices, INSTALMENT, row_id="event_time", probe=recent)
         recovered = earliest(matched.where(in_time), "recovered_time")
@@ -74,7 +77,9 @@ def read_miss_recoveries(spark: SparkSession, root: str) -> DataFrame:
     return RECOVERIES.read(TableStore(spark, root))
 
 
-def start_silent_loans(events: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_silent_loans(
+    events: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the first and last time that each loan was heard from in each period of ``SILENT_DAYS``.
 
     No longer silence fits inside such a period, so these two times stand for all events in it.
@@ -90,7 +95,7 @@ def start_silent_loans(events: DataFrame, target: str, interval: str | None = No
 
 
 def read_silent_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Every silence longer than ``SILENT_DAYS``. One that lasts to the feed's end has no end time."""
+    """Every silence longer than ``SILENT_DAYS``. One that still lasts has no ``resumed_at``."""
     activity = ACTIVITY.read(TableStore(spark, root))
     feed_end = activity.agg(F.max("last_heard")).scalar()
     resumed = F.lead("first_heard").over(Window.partitionBy("loan_id").orderBy("period"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -54,7 +55,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], in_order: bool
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, in_order: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame, folder: str | Path, sql: str, in_order: bool = False
+) -> None:
     """The result has the columns, types and rows that DuckDB gives for the SQL."""
     actual, expected = result.toArrow(), duck(folder, sql)
     assert actual.schema.names == expected.schema.names
@@ -66,3 +69,14 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark will run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """The plan pairs no rows without a key, and sends none through Python."""
+    operators = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
+    assert not re.findall(operators, physical_plan(result))
