@@ -19,21 +19,27 @@ def quarantine_name(table: BookTable) -> str:
     return f"rejected_{table.name}"
 
 
-def screen_records(store: TableStore, staged: DataFrame, table: BookTable, name: str) -> DataFrame:
-    """Store a staged table's acceptable records under ``name`` and quarantine the others.
+def screen_records(
+    store: TableStore, staged: DataFrame, table: BookTable, name: str, parents: DataFrame | None
+) -> DataFrame:
+    """Store a staged table's acceptable records under ``name``, and quarantine the others.
 
-    Parents are looked up in the store, so they must have been written first. Returns the accepted
-    rows as stored.
+    Returns the accepted rows as stored.
     """
-    parents = store.read(table.parent.name) if table.parent else None
-    quarantine = quarantine_name(table)
-    destination = F.when(F.isnull("reason"), name).otherwise(quarantine)
-    store.write_routed(
-        judge_records(staged, table, parents).withColumn("_destination", destination),
-        "_destination",
-        {name: table.columns, quarantine: ["record_no", "reason", "raw"]},
-    )
-    return store.read(name)
+    return _store_verdicts(store, judge_records(staged, table, parents), table, name, table.columns)
+
+
+def check_extract(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store at ``target`` the records that a load of ``source`` would refuse, and return them.
+
+    Of the accepted records only the keys are written, for their children to be checked against.
+    """
+    store, keys = TableStore(spark, target), None
+    for table, staged in DataFolder(spark, source).extract.tables():
+        judged = judge_records(staged, table, keys)
+        keys = _store_verdicts(store, judged, table, f"acceptable_{table.name}", [table.key])
+    store.commit()
+    return read_rejects(spark, target)
 
 
 def load_book(spark: SparkSession, source: str, target: str, resume: bool = False) -> DataFrame:
@@ -42,21 +48,22 @@ def load_book(spark: SparkSession, source: str, target: str, resume: bool = Fals
     The book and its quarantine appear together when all is written; until then readers see the
     previous load. With ``resume``, a completed load of the very same files isn't done again.
     """
-    extract, store = DataFolder(spark, source), TableStore(spark, target)
-    files = extract.fingerprint(table.staged for table in BOOK_TABLES)
+    data, store = DataFolder(spark, source), TableStore(spark, target)
+    files = data.fingerprint(table.staged for table in BOOK_TABLES)
 
     def provenance() -> list:
         return [files, *(store.parts(table.name) for table in BOOK_TABLES)]
 
     if not resume or store.notes.get("loaded") != provenance():
-        for table, staged in extract.extract.tables():
-            screen_records(store, staged, table, table.name)
+        parents = None
+        for table, staged in data.extract.tables():
+            parents = screen_records(store, staged, table, table.name, parents)
         store.commit(loaded=provenance())
     return portfolio_summary(DataFolder(spark, target).book)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """The records that the last load or merge at ``root`` refused, with ``raw`` values as JSON."""
+    """The records that the last job at ``root`` refused, with ``raw`` values as JSON."""
     store = TableStore(spark, root)
     refused = (
         store.read(quarantine_name(table)).select(
@@ -68,3 +75,13 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
         for table in BOOK_TABLES
     )
     return reduce(DataFrame.unionByName, refused)
+
+
+def _store_verdicts(
+    store: TableStore, judged: DataFrame, table: BookTable, name: str, columns: list[str]
+) -> DataFrame:
+    quarantine, evidence = quarantine_name(table), ["record_no", "reason", "raw"]
+    destination = F.when(F.isnull("reason"), name).otherwise(quarantine).alias("_destination")
+    routed = judged.select(*columns, *evidence, destination)
+    store.write_routed(routed, "_destination", {name: columns, quarantine: evidence})
+    return store.read(name)

@@ -29,7 +29,8 @@ def merge_extract(extract: Book, target: str, seed: Book | None = None) -> DataF
     for table, staged in extract.tables():
         use_seed = table in seeds and table.name not in store
         before = seeds[table] if use_seed else store.read(table.name)
-        incoming = screen_records(store, staged, table, _incoming_name(table))
+        parents = store.read(table.parent.name) if table.parent else None
+        incoming = screen_records(store, staged, table, _incoming_name(table), parents)
         # Spark broadcasts the keys of a small extract, and the book passes through unshuffled.
         keys = incoming.select(table.key, F.lit(_replaced_name(table)).alias("_destination"))
         store.write_routed(

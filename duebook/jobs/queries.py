@@ -28,10 +28,8 @@ def load_book(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 
 def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the raw extract, and list the refused records with the reason."""
-    target = target or new_folder(spark, "book")
-    load.load_book(spark, data_dir, target)
-    return load.read_rejects(spark, target).drop("raw")
+    """List the extract's records that a load refuses, with the reason, without loading it."""
+    return load.check_extract(spark, data_dir, target or new_folder(spark, "rejects")).drop("raw")
 
 
 def merge_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

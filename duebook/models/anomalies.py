@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,14 @@ from duebook.operators.relations import with_borrower
 from duebook.plans.workspace import materialize
 from duebook.policy import PAYMENT_STATUSES, SCORE_BAND_EDGES
 
+# The per-loan means that are compared, each as its total and its number of observations.
+SHARES = {
+    "missed_share": ("missed_count", "total_emis"),
+    "late_share": ("late_count", "total_emis"),
+    "irregular_status_share": ("irregular_count", "total_emis"),
+}
+MEASUREMENTS = {"avg_days_late": ("late_days_sum", "late_days_count")}
+
 # No loan weighs more than this many observations, so a pooled account can't set its peers' norm.
 MAX_WEIGHT = 120
 
@@ -21,34 +27,6 @@ MAX_WEIGHT = 120
 MIN_PEERS = 30
 
 
-@dataclass(frozen=True)
-class Signal:
-    """A per-loan mean, ``total / observations``, which is a share of payments or a measurement."""
-
-    name: str
-    total: str
-    observations: str
-    is_share: bool
-
-    @property
-    def value(self) -> Column:
-        """The loan's mean; null without observations."""
-        return share(self.total, self.observations)
-
-    @property
-    def weight(self) -> Column:
-        """How many observations the loan's mean is taken to rest on."""
-        return F.least(self.observations, F.lit(MAX_WEIGHT))
-
-
-SIGNALS = (
-    Signal("missed_share", "missed_count", "total_emis", is_share=True),
-    Signal("late_share", "late_count", "total_emis", is_share=True),
-    Signal("irregular_status_share", "irregular_count", "total_emis", is_share=True),
-    Signal("avg_days_late", "late_days_sum", "late_days_count", is_share=False),
-)
-
-
 def payment_anomalies(
     customers: DataFrame, loans: DataFrame, payments: DataFrame, threshold: float = 3.0
 ) -> DataFrame:
@@ -58,8 +36,22 @@ def payment_anomalies(
     payments the loan has and how much its peers differ from each other, so one miss in a young loan
     raises no flag. Each loan shows its strongest signal, with its own and the peers' value.
     """
-    regular = F.col("payment_status").isin(*PAYMENT_STATUSES)
-    irregular = F.count_if(~regular).alias("irregular_count")
+    observed = _observations(customers, loans, payments)
+    finding = F.struct("anomaly_score", "signal", "loan_value", "peer_value")
+    shown = ["loan_id", "customer_id", "loan_category", "total_emis"]
+    # There is one norm per product, band and signal: fewer than two hundred.
+    return (
+        observed.join(F.broadcast(_peer_norms(observed)), ["peer_group", "signal"])
+        .withColumn("anomaly_score", _standard_errors_from_peers())
+        .where(F.col("anomaly_score") >= threshold)
+        .groupBy(shown)
+        .agg(F.max(finding).alias("strongest"))
+        .select(*shown, "strongest.*")
+    )
+
+
+def _observations(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per loan and ``signal`` that it has, with its ``loan_value`` and ``weight``."""
     peer_group = F.concat_ws(
         "/",
         F.when(has_scorecard_category(), F.col("loan_category")).otherwise("Other"),
@@ -68,62 +60,48 @@ def payment_anomalies(
     grouped = with_borrower(loans, customers.select("customer_id", "credit_score"), "left").select(
         "loan_id", "customer_id", "loan_category", peer_group.alias("peer_group")
     )
-    histories = materialize(grouped.join(loan_tallies(payments, irregular), "loan_id"))
-
-    findings = (
+    irregular = F.count_if(~F.col("payment_status").isin(*PAYMENT_STATUSES))
+    tallies = loan_tallies(payments, irregular.alias("irregular_count"))
+    signals = [
         F.struct(
-            or_zero(_deviation(signal)).alias("anomaly_score"),
-            F.lit(signal.name).alias("signal"),
-            signal.value.alias("loan_value"),
-            F.col(signal.name)["mean"].alias("peer_value"),
+            F.lit(signal).alias("signal"),
+            share(total, observations).alias("loan_value"),
+            F.least(observations, F.lit(MAX_WEIGHT)).alias("weight"),
         )
-        for signal in SIGNALS
-    )
-    # There is one peer group per product and band, a few dozen in all.
-    return (
-        histories.join(F.broadcast(_peer_norms(histories)), "peer_group")
-        .withColumn("strongest", F.greatest(*findings))
-        .select("loan_id", "customer_id", "loan_category", "total_emis", "strongest.*")
-        .where(F.col("anomaly_score") >= threshold)
-    )
+        for signal, (total, observations) in (SHARES | MEASUREMENTS).items()
+    ]
+    histories = materialize(grouped.join(tallies, "loan_id"))
+    return histories.select("*", F.inline(F.array(signals))).where(F.col("weight") > 0)
 
 
-def _peer_norms(histories: DataFrame) -> DataFrame:
+def _peer_norms(observed: DataFrame) -> DataFrame:
     """Per peer group and signal: the mean, and the variance between loans per observation."""
-    sums = {}
-    for signal in SIGNALS:
-        sums[signal, "loans"] = F.count(signal.value)
-        sums[signal, "weight"] = F.sum(signal.weight)
-        sums[signal, "sum"] = F.sum(signal.weight * signal.value)
-        sums[signal, "squares"] = F.sum(signal.weight * signal.value**2)
-    groups = histories.groupBy("peer_group").agg(
-        *(value.alias(f"{signal.name}_{part}") for (signal, part), value in sums.items())
+    value, weight = F.col("loan_value"), F.col("weight")
+    groups = observed.groupBy("peer_group", "signal").agg(
+        F.count("*").alias("loans"),
+        F.sum(weight).alias("weights"),
+        F.sum(weight * value).alias("total"),
+        F.sum(weight * value * value).alias("squares"),
     )
 
-    def norm(signal: Signal) -> Column:
-        enough_peers = F.col(f"{signal.name}_loans") >= MIN_PEERS
-        loans, weight, total, squares = (
-            F.when(enough_peers, own).otherwise(F.sum(own).over(Window.partitionBy()))
-            for own in (F.col(f"{signal.name}_{part}") for of, part in sums if of == signal)
-        )
-        mean = share(total, weight)
-        variance = share(squares - total * mean, loans - 1)
-        return F.struct(mean.alias("mean"), variance.alias("variance")).alias(signal.name)
+    def of_peers(name: str) -> Column:
+        whole_book = F.sum(name).over(Window.partitionBy("signal"))
+        return F.when(F.col("loans") >= MIN_PEERS, F.col(name)).otherwise(whole_book)
 
-    return groups.select("peer_group", *map(norm, SIGNALS))
+    mean = of_peers("total") / of_peers("weights")
+    variance = share(of_peers("squares") - of_peers("total") * mean, of_peers("loans") - 1)
+    norm = (mean.alias("peer_value"), variance.alias("variance"))
+    return groups.select("peer_group", "signal", *norm)
 
 
-def _deviation(signal: Signal) -> Column:
-    """The distance of a loan from its peers' mean, in standard errors.
-
-    Rare events are far from normal, so shares use the quasi-binomial deviance.
-    """
-    value, mean, variance = signal.value, F.col(signal.name)["mean"], F.col(signal.name)["variance"]
-    if not signal.is_share:
-        return F.abs(value - mean) * F.sqrt(signal.weight / F.greatest(variance, F.lit(1.0)))
-    divergence = sum(
+def _standard_errors_from_peers() -> Column:
+    """A z-score. Rare events are far from normal, so shares use the quasi-binomial deviance."""
+    value, mean, variance = F.col("loan_value"), F.col("peer_value"), F.col("variance")
+    deviance = 2 * sum(
         or_zero(seen * F.log(F.try_divide(seen, usual)))
         for seen, usual in ((value, mean), (1 - value, 1 - mean))
     )
-    dispersion = F.greatest(F.try_divide(variance, mean * (1 - mean)), F.lit(1.0))
-    return F.sqrt(2 * signal.weight * F.greatest(divergence, F.lit(0.0)) / dispersion)
+    of_share = F.abs(deviance) / F.greatest(F.try_divide(variance, mean * (1 - mean)), F.lit(1.0))
+    of_measurement = (value - mean) ** 2 / F.greatest(variance, F.lit(1.0))
+    per_observation = F.when(F.col("signal").isin(*SHARES), of_share).otherwise(of_measurement)
+    return F.sqrt(per_observation * F.col("weight"))

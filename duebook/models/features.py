@@ -24,6 +24,11 @@ def stepped(value: Column, low: float, high: float, step: float, unit: float) ->
     return (F.floor(clamp(value, low, high) / step) * step - (low + high) / 2) / unit
 
 
+def flag(condition: Column, unit: float = 1) -> Column:
+    """1 if the condition holds and else 0, in the given unit."""
+    return condition.cast("double") / unit
+
+
 def flatten(groups: Mapping[str, Features]) -> Features:
     """All features of the groups."""
     return {name: value for group in groups.values() for name, value in group.items()}
@@ -34,9 +39,9 @@ def term_features() -> dict[str, Features]:
     categories = (product.category for product in LIMITS.products)
     rate = F.col("interest_rate").cast("double")
     return {
-        "loan_category": {name: _flag(F.col("loan_category") == name) for name in categories},
+        "loan_category": {name: flag(F.col("loan_category") == name) for name in categories},
         "interest_rate": {"rate": stepped(rate, *LIMITS.interest_rates, step=1, unit=10)},
-        "tenure_months": {"long_tenure": _flag(F.col("tenure_months") >= 60)},
+        "tenure_months": {"long_tenure": flag(F.col("tenure_months") >= 60)},
     }
 
 
@@ -52,17 +57,13 @@ def application_features() -> dict[str, Features]:
         "loan_to_income": {"ratio": stepped(doublings, -2, 4, step=0.5, unit=1.5)},
         "age": {
             "years": stepped(F.col("age"), *LIMITS.ages, step=7, unit=40),
-            "young": _flag(F.col("age") < 28),
+            "young": flag(F.col("age") < 28),
         },
-        "employment_type": {name: _flag(employment == name) for name in LIMITS.employment_types},
+        "employment_type": {name: flag(employment == name) for name in LIMITS.employment_types},
         **term_features(),
     }
 
 
 def at_least(count: Column, name: str, *levels: int) -> Features:
     """One indicator per level that a count reaches, so that its effect may bend and flatten."""
-    return {f"{name}_{level}": _flag(count >= level) for level in levels}
-
-
-def _flag(condition: Column) -> Column:
-    return condition.cast("double")
+    return {f"{name}_{level}": flag(count >= level) for level in levels}

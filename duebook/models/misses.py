@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.lending import is_defaulted, is_missed, streak_step
 from duebook.functions.numbers import or_zero
-from duebook.models.features import RIDGE, at_least, flatten, stepped, term_features
+from duebook.models.features import RIDGE, at_least, flag, flatten, stepped, term_features
 from duebook.models.logistic import Features, LogisticModel
 from duebook.operators.relations import payment_histories, streak_histories
 from duebook.policy import CLUSTER_SPAN, STREAK_RULE
@@ -25,9 +25,13 @@ def instalment_backgrounds(loans: DataFrame, payments: DataFrame) -> DataFrame:
     missed = F.col("missed")
     outcome = is_missed().alias("missed")
     histories = payment_histories(payments, outcome, "due_date", reach=CLUSTER_SPAN)
-    recent = F.count_if(missed).over(histories.window.rowsBetween(-CLUSTER_SPAN, -1))
+    in_order = histories.window
     return (
-        histories.look_back(recent_missed=recent)
+        histories.look_back(
+            recent_missed=F.count_if(missed).over(in_order.rowsBetween(-CLUSTER_SPAN, -1)),
+            follows_miss=F.lag(missed, default=False).over(in_order),
+            repeats_month=F.lag("month_number").over(in_order).eqNullSafe(F.col("month_number")),
+        )
         .totals_before(earlier_emis=F.lit(1), earlier_missed=missed.cast("int"))
         .balance_before("streak_before", streak_step(missed))
         .join(loans.select("loan_id", "loan_category", "interest_rate", "tenure_months"))
@@ -82,8 +86,13 @@ def _background_features() -> Features:
     prior_misses = STREAK_RULE.base * PRIOR_INSTALMENTS
     instalments = F.col("earlier_emis") + PRIOR_INSTALMENTS
     own_rate = (F.col("earlier_missed") + prior_misses) / instalments
+    follows_miss, repeats_month = F.col("follows_miss"), F.col("repeats_month")
     return {
         **flatten(term_features()),
+        "follows_miss": flag(follows_miss),
+        # A further posting for the same month mostly shares the fate of the one before it.
+        "repeats_month": flag(repeats_month, unit=0.25),
+        "repeats_miss": flag(repeats_month & follows_miss, unit=0.1),
         **at_least(F.col("streak_before"), "streak", 1, 2, 4, 8),
         "streak": stepped(F.log2(F.col("streak_before") + 1), 0, 2.5, step=0.5, unit=0.3),
         "recent": stepped(F.col("recent_missed"), 0, CLUSTER_SPAN, step=1, unit=1),

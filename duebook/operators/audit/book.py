@@ -50,10 +50,12 @@ def domain_violations(
 
     category, amount, tenure = F.col("loan_category"), F.col("loan_amount"), F.col("tenure_months")
     products = [(category == product.category, product) for product in limits.products]
+    amount_sold = ((matches, amount.between(*product.amounts)) for matches, product in products)
+    tenure_sold = ((matches, tenure.isin(*product.tenures)) for matches, product in products)
     loan_rules = {
         "loan_category": ~category.isin([product.category for product in limits.products]),
-        "loan_amount": ~first_match((sold, amount.between(*it.amounts)) for sold, it in products),
-        "tenure_months": ~first_match((sold, tenure.isin(*it.tenures)) for sold, it in products),
+        "loan_amount": ~first_match(amount_sold),
+        "tenure_months": ~first_match(tenure_sold),
         "interest_rate": ~F.col("interest_rate").between(*limits.interest_rates),
         "disbursed_date": ~F.col("disbursed_date").between(*limits.disbursed_dates),
         "emi_amount": differs_from_flat_rate(),

@@ -110,11 +110,11 @@ def _typed(staged: DataFrame, table: BookTable) -> DataFrame:
     """The rows in the book's types, with ``bad_values`` and the delivered values in ``raw``."""
     table.staged.require_columns(staged)
     delivered = {name: staged.schema[name].dataType for name in table.columns}
-    typed = staged.select(
-        "record_no",
-        *(convert(F.col(it), delivered[it], table.types[it]).alias(it) for it in table.columns),
-        F.struct(*table.columns).alias("raw"),
+    converted = (
+        convert(F.col(name), kind, table.types[name]).alias(name)
+        for name, kind in delivered.items()
     )
+    typed = staged.select("record_no", *converted, F.struct(*table.columns).alias("raw"))
     lost = (
         (F.isnotnull(f"raw.{name}") & F.isnull(name)).cast("int")
         for name, kind in delivered.items()

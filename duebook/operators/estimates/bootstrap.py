@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import share
 from duebook.operators.measures import borrower_default_counts
+from duebook.plans.sizing import spread_out
 from duebook.policy import MIN_CITY_LOANS
 
 
@@ -43,7 +44,7 @@ def default_rate_uncertainty(
     )
     bounds = F.percentile("rate", [0.025, 0.975])
     spread = (
-        profiles.join(cities, "city", "left_semi")
+        spread_out(profiles.join(cities, "city", "left_semi"))
         .withColumn("stream", F.xxhash64(F.lit(seed), *profile))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("normal", standard_normal(F.xxhash64("stream", "resample")))

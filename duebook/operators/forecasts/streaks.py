@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.lending import is_active, is_missed, streak_step
 from duebook.functions.numbers import clamp, or_zero
-from duebook.operators.measures import last_months
 from duebook.operators.relations import payment_histories, streak_after, streak_histories
 from duebook.plans.sizing import collect_at_most, small_frame
 from duebook.policy import CLOSED, DEFAULTED, STREAK_RULE, StreakRule
@@ -58,13 +59,12 @@ def expected_misses_ahead(
     """The expected misses over each active loan's remaining term, compounding by the rule."""
     histories = payment_histories(payments, is_missed().alias("missed"))
     streaks = histories.closing_balances("current_streak", streak_step(F.col("missed")))
-    posted = F.greatest("last_month", F.lit(0))
+    posted = F.greatest("month_number", F.lit(0))
     remaining = F.greatest(F.col("tenure_months"), posted) - posted
     ahead = expected_misses(F.col("current_streak"), F.col("remaining_emis"), rule)
     return (
         loans.where(is_active())
         .join(streaks, "loan_id", "left")
-        .join(last_months(payments), "loan_id", "left")
         .select(
             "loan_id",
             or_zero("current_streak").alias("current_streak"),
@@ -87,21 +87,38 @@ def expected_misses(streak: Column, instalments: Column, rule: StreakRule = STRE
     miss = np.arange(rule.base, 1 - 1e-12, rule.step)
     if not miss.size:
         return instalments.cast("double")
-    rates, vectors = np.linalg.eig(_moves_between_streaks(miss))
-    weights = (vectors * np.linalg.solve(vectors, 1 - miss) / (1 - rates)).real
-
+    rates, weights = _payment_modes(miss)
     state = F.least(streak, F.lit(miss.size)).cast("int")
     payments = sum(
-        F.get(F.lit(weights[:, mode]), state) * (1 - F.pow(F.lit(float(rate)), instalments))
-        for mode, rate in enumerate(rates.real)
+        F.get(F.lit(weights[:, mode]), state) * _geometric_sum(rate, instalments)
+        for mode, rate in enumerate(rates.tolist())
     )
     return clamp(instalments - or_zero(payments), 0.0, instalments)
 
 
-def _moves_between_streaks(miss: np.ndarray) -> np.ndarray:
-    moves = np.diag(miss[:-1], 1) + np.diag(1 - miss[1:], -1)
-    moves[0, 0] = 1 - miss[0]
-    return moves
+def _payment_modes(miss: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues of Q, and how much each contributes to the chance of paying from each streak.
+
+    A streak moves one step at a time, so rescaling the states makes Q symmetric.
+    """
+    up, down = miss[:-1], 1 - miss[1:]
+    scale = np.sqrt(np.cumprod([1, *(up / down)]))
+    symmetric = np.diag(np.sqrt(up * down), -1)
+    symmetric[0, 0] = 1 - miss[0]
+    rates, vectors = np.linalg.eigh(symmetric, UPLO="L")
+    weights = vectors * (scale * (1 - miss) @ vectors) / scale[:, None]
+    if not np.allclose(weights.sum(axis=1), 1 - miss, rtol=0, atol=1e-9):
+        raise ValueError("The streak rule's step is too small for an exact result in doubles")
+    return rates, weights
+
+
+def _geometric_sum(rate: float, terms: Column) -> Column:
+    """1 + rate + rate^2 + ..., without the cancellation of the usual formula near a rate of 1."""
+    if rate >= 1:
+        return terms
+    if rate > 0:
+        return F.expm1(terms * math.log(rate)) / (rate - 1)
+    return (1 - F.pow(F.lit(rate), terms)) / (1 - rate)
 
 
 def _absorption_chances(moves: np.ndarray, target: int) -> np.ndarray:

@@ -1,19 +1,21 @@
--- The loans that the scorecard covers, with their borrower and their score in thousandths.
-SELECT *, least(850, greatest(10, (6 + ratio_points + score_points) * factor + other_points))
-       AS permille
+-- The loans that the scorecard covers, with their borrower, the scorecard's weights that apply to
+-- them and their exact score in thousandths.
+SELECT *,
+       (1000 * least(0.85, greatest(0.01, (0.06 + for_ratio + for_score) * factor + for_rest)))::INT
+           AS permille
 FROM (
     SELECT *,
         loan_status = 'Defaulted' AS defaulted,
         greatest(12 * monthly_income::HUGEINT, 1) AS annual,
-        CASE WHEN loan_amount > 8 * annual THEN 18 WHEN loan_amount > 5 * annual THEN 10
-             WHEN loan_amount > 3 * annual THEN 5 ELSE 0 END AS ratio_points,
-        CASE WHEN credit_score < 600 THEN 15 WHEN credit_score < 700 THEN 6
-             WHEN credit_score > 800 THEN -5 ELSE 0 END AS score_points,
-        CASE loan_category WHEN 'Home' THEN 5 WHEN 'Auto' THEN 9 WHEN 'Personal' THEN 13
-             WHEN 'Education' THEN 6 WHEN 'Business' THEN 11 END AS factor,
-        30 * (tenure_months >= 60)::INT + 40 * (age < 28)::INT
-            + 30 * (employment_type = 'Business Owner')::INT
-            - 20 * (employment_type = 'Salaried')::INT AS other_points
+        CASE WHEN loan_amount > 8 * annual THEN 0.18 WHEN loan_amount > 5 * annual THEN 0.10
+             WHEN loan_amount > 3 * annual THEN 0.05 ELSE 0 END AS for_ratio,
+        CASE WHEN credit_score < 600 THEN 0.15 WHEN credit_score < 700 THEN 0.06
+             WHEN credit_score > 800 THEN -0.05 ELSE 0 END AS for_score,
+        CASE loan_category WHEN 'Home' THEN 0.5 WHEN 'Auto' THEN 0.9 WHEN 'Personal' THEN 1.3
+             WHEN 'Education' THEN 0.6 WHEN 'Business' THEN 1.1 END AS factor,
+        if(tenure_months >= 60, 0.03, 0) + if(age < 28, 0.04, 0)
+            + if(employment_type = 'Business Owner', 0.03, 0)
+            + if(employment_type = 'Salaried', -0.02, 0) AS for_rest
     FROM loans JOIN customers USING (customer_id)
 )
 WHERE factor IS NOT NULL

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import instalment_due_date
 from duebook.functions.lending import elapsed_months, flat_rate_instalment
 from duebook.functions.numbers import clamp
+from duebook.plans.sizing import spread_out
 from duebook.policy import ACTIVE, BOOK_DATE, CLOSED, DEFAULTED, FIRST_DEFAULT_MONTH
 
 
@@ -58,7 +59,7 @@ def emi_schedule(loans: DataFrame, count_col: str = "tenure_months") -> DataFram
     Loans without a disbursement date or a positive count give no rows.
     """
     return (
-        loans.where(F.isnotnull("disbursed_date") & (F.col(count_col) >= 1))
+        spread_out(loans.where(F.isnotnull("disbursed_date") & (F.col(count_col) >= 1)))
         .withColumn("month_number", F.explode(F.sequence(F.lit(1), count_col)))
         .withColumn("due_date", instalment_due_date("disbursed_date", F.col("month_number")))
     )

@@ -175,10 +175,11 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumn(name, balance).drop("_sum", "_low", "_opening"))
 
     def closing_balances(self, name: str, step: Column) -> DataFrame:
-        """One row per group, with the balance of ``balance_before`` after the group's last row."""
+        """Per group: the leading order column of its last row, and the balance after that row."""
         lowest = F.least(F.min(F.col("_start") + F.col("_low")), F.lit(0))
-        slices = self._slice_walks(self.rows, step)
-        return slices.groupBy(*self.keys).agg((F.sum("_net") - lowest).alias(name))
+        reached = F.max(self.order[0]).alias(self.order[0])
+        slices = self._slice_walks(self.rows, step, reached)
+        return slices.groupBy(*self.keys).agg(reached, (F.sum("_net") - lowest).alias(name))
 
     def join(self, parents: DataFrame) -> DataFrame:
         """Inner-join the rows to one parent per group, which is copied to each of its slices."""
@@ -199,12 +200,12 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def _slice_walks(self, rows: DataFrame, step: Column) -> DataFrame:
+    def _slice_walks(self, rows: DataFrame, step: Column, *further: Column) -> DataFrame:
         """Per slice: the running sum at its start, and the net and lowest change within it."""
         return (
             rows.withColumn("_sum", F.sum(step).over(self._up_to_row))
             .groupBy(*self.keys, SLICE)
-            .agg(F.sum(step).alias("_net"), F.min("_sum").alias("_low"))
+            .agg(F.sum(step).alias("_net"), F.min("_sum").alias("_low"), *further)
             .withColumn("_start", or_zero(F.sum("_net").over(self._earlier)))
         )
 

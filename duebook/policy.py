@@ -97,6 +97,15 @@ class Scorecard:
     bounds: tuple[float, float] = (0.01, 0.85)
 
 
+@dataclass(frozen=True)
+class RiskWeights:
+    """What a borrower's composite risk score is made of. Weights count to two decimal places."""
+
+    best_credit_score: int = 900
+    per_point_below_best: float = 0.5
+    per_percent_missed: float = 3
+
+
 @dataclass(frozen=True)
 class StreakRule:
     """The chance of missing an instalment: ``base + step * streak``, at most 1.
@@ -112,4 +121,5 @@ class StreakRule:
 
 LIMITS = Limits()
 SCORECARD = Scorecard()
+RISK_WEIGHTS = RiskWeights()
 STREAK_RULE = StreakRule()

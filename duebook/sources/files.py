@@ -17,10 +17,10 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._hadoop_path(self.root).getFileSystem(configuration)
+        self._file_system = self._hadoop_path(root).getFileSystem(configuration)
+        self.root: str = self._file_system.makeQualified(self._hadoop_path(root)).toString()
 
     def path(self, name: str) -> str:
         """The full path of an entry."""

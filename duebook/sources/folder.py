@@ -23,6 +23,9 @@ from duebook.sources.tables import (
     Table,
 )
 
+# A backlog is streamed in steps of this size, so that a stop loses one step and not all of it.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 class DataFolder:
     """The tables in a folder: ``<name>.parquet`` files or subfolders, or the output of a job."""
@@ -88,11 +91,9 @@ class DataFolder:
                 raise ValueError(f"{staged.name}.{column.name} has the unexpected type {found}")
         return rows
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that arrive for it."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes)
         # Spark streams from a single file only if it is named by a pattern, hence the braces.
         return reader.parquet(f"{escape_glob(self.root)}/{{{table.name}.parquet}}")
 

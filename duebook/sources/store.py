@@ -43,6 +43,11 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def root(self) -> str:
+        """The store's folder."""
+        return self._folder.root
+
     def parts(self, name: str) -> list[str]:
         """The subfolders that make up a table, oldest first."""
         return list(self._tables[name]["parts"]) if name in self else []
@@ -54,7 +59,7 @@ class TableStore:
     def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its parts. Later changes don't affect the result."""
         if name not in self:
-            raise LookupError(f"No table {name} has been stored in {self._folder.root}")
+            raise LookupError(f"No table {name} has been stored in {self.root}")
         schema = StructType.fromJson(self._tables[name]["schema"])
         parts = self.parts(name) if parts is None else parts
         if not parts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from duebook.plans.sizing import small_frame
+from duebook.sources.files import Folder
 from duebook.sources.store import TableStore
 
 # Whenever this many parts of like size have gathered, they are merged into one. A table of n
 # batches then has O(log n) parts, and each row is rewritten O(log n) times.
 MERGE_WIDTH = 8
 
+CHECKPOINT = "_checkpoint"
+
 BatchHandler = Callable[[TableStore, DataFrame], None]
 
 
@@ -27,6 +31,9 @@ def start_job(
 
     A batch that Spark offers again after a stop is recognised by its number and skipped.
     """
+    spark = feed.sparkSession
+    if "batch" in TableStore(spark, target).notes and not Folder(spark, target).exists(CHECKPOINT):
+        raise RuntimeError(f"{target} has lost its checkpoint, so its batches can't be told apart")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, target)
@@ -39,7 +46,7 @@ def start_job(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = feed.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{target}/_checkpoint").start()
+    return writer.option("checkpointLocation", f"{target}/{CHECKPOINT}").start()
 
 
 def latest(column: str) -> Column:
@@ -87,7 +94,7 @@ class GrowingTable:
             rows = self._combined(rows)
         return rows.select(*self._schema.names)
 
-    @property
+    @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 

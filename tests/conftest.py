@@ -20,10 +20,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Every test query is short, so compiling it quickly beats compiling it well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Tests run many short, similar queries, whose cost is compiling and small files.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

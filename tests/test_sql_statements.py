@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with DuckDB, on three very different books."""
+"""Every query whose result SQL can state is compared with DuckDB, on three kinds of book."""
 
 from __future__ import annotations
 
