@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duebook import Book
-from duebook.plans.sizing import PIECE_ROWS_SETTING
 from duebook.session import build_session, session_settings
 from tests import awkward_tables, small_portfolio
 from tests.builders import write_tables
-from tests.support import ALL_TABLES
+from tests.support import ALL_TABLES, AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            # Tests run many short, similar queries, whose cost is compiling and small files.
             "spark.sql.codegen.cache.maxEntries": "10000",
-            "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -36,9 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: hot keys are split, nothing is broadcast."""
-    settings = {PIECE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

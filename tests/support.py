@@ -10,8 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from duebook.plans.sizing import PIECE_ROWS_SETTING
 from duebook.sources.tables import BOOK_TABLES, BOOKINGS, PAYMENT_EVENTS, SERVICE_CITIES
 
+# Small tables take the paths of large ones: hot keys are split, and nothing is broadcast by size.
+AS_IF_LARGE = {PIECE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ALL_TABLES = (
     *BOOK_TABLES,
     *(table.staged for table in BOOK_TABLES),

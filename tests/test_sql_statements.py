@@ -2,37 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from duebook.jobs.reporting import REPORTS
 from duebook.registry import all_queries, sql_statement
 from duebook.session import session_settings
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_scalable_plan
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql_statement(name)]
 
+BOOKS = {
+    "sample_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"},
+    "empty_dir": {},
+}
+
 
-def check(spark, name: str, folder: str) -> None:
+def compare(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
     assert_scalable_plan(result)
     assert_matches_sql(result, folder, sql_statement(name), in_order=name in REPORTS)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="class", params=BOOKS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one book. Several run at once, as each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    with session_settings(spark, BOOKS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        check(spark, name, awkward_dir)
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_give_no_rows_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert_scalable_plan(result)
+    assert result.collect() == []
