@@ -45,8 +45,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if query is None:
         raise SystemExit(f"There is no query {options.query}; see the list command")
     given = {name: value for name in ("target", "interval") if (value := getattr(options, name))}
-    for name in given.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.query} takes no --{name}")
+    unusable = [name for name in given if name not in inspect.signature(query).parameters]
+    if unusable:
+        raise SystemExit(f"{options.query} takes no --{unusable[0]}")
     return query(spark, options.data, **given)
 
 
@@ -111,9 +112,10 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of a job's output that are no longer in use."""
-    for folder in TableStore(spark, options.store).obsolete_folders():
-        print(folder)
+    """List the folders and manifests of a job's output that are no longer in use."""
+    store = TableStore(spark, options.store)
+    for path in (*store.obsolete_folders(), *store.obsolete_manifests()):
+        print(path)
 
 
 def _database(options: argparse.Namespace) -> Database:

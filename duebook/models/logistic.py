@@ -20,6 +20,9 @@ MODEL_TABLE = "model_terms"
 BASELINE_TERM = "baseline"
 MAX_TERMS = 1_000
 
+# Later decimal places depend on the order in which tasks finish. Without them, refits agree.
+PLACES = 8
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -61,8 +64,11 @@ class LogisticModel:
         vectors = array_to_vector(F.array(*names)).alias("features")
         fitted = estimator.fit(cells.select(vectors, "label", "trials"))
         weights = fitted.coefficients.toArray()
-        terms = dict(zip(names, zip(weights.tolist(), means, strict=True), strict=True))
-        return cls(fitted.intercept + float(weights @ means), terms)
+        terms = {
+            name: (round(weight, PLACES), round(mean, PLACES))
+            for name, weight, mean in zip(names, weights.tolist(), means, strict=True)
+        }
+        return cls(round(fitted.intercept + float(weights @ means), PLACES), terms)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> LogisticModel:

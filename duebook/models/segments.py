@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +52,17 @@ def customer_segments(
 
 
 def _centres(points: DataFrame, segments: int, total_spread: float, seed: int) -> list[np.ndarray]:
+    def shortcomings(fit: KMeansModel) -> tuple[int, float]:
+        """The segments left unused, and the share of the variance left unexplained."""
+        used = np.count_nonzero(fit.summary.clusterSizes)
+        return segments - used, fit.summary.trainingCost / total_spread
+
     fits = []
     for start in range(MAX_STARTS):
         fits.append(KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3).fit(points))
-        if fits[-1].summary.trainingCost <= ACCEPTABLE_SPREAD * total_spread:
+        if shortcomings(fits[-1]) <= (0, ACCEPTABLE_SPREAD):
             break
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(best.clusterCenters(), key=tuple)
+    return sorted(min(fits, key=shortcomings).clusterCenters(), key=tuple)
 
 
 def _nearest(point: list[Column], centres: list[np.ndarray]) -> Column:

@@ -41,7 +41,7 @@ def with_monthly_rate(loans: DataFrame) -> DataFrame:
 
 def effective_interest_rate(loans: DataFrame) -> DataFrame:
     """Each loan's reducing-balance rate in percent a year, from its recorded instalment."""
-    # Nine places clear the floating-point noise that would decide an exact half the wrong way.
-    yearly = (F.col("monthly_rate") * 1200).cast("decimal(38,9)")
+    # Twelve places clear the floating-point noise that would decide an exact half the wrong way.
+    yearly = (F.col("monthly_rate") * 1200).cast("decimal(38,12)")
     rounded = F.round(yearly, 4).cast("double").alias("effective_rate_pct")
     return with_monthly_rate(loans).select("loan_id", rounded)

@@ -110,6 +110,11 @@ class TableStore:
         self._changes.update(self._manifest["progress"].get(work, {}))
         return set(self._changes)
 
+    def obsolete_manifests(self) -> list[str]:
+        """All manifests but the newest, which alone is ever read."""
+        names = self._folder.matches("_commits/*.json")[:-1]
+        return [self._folder.path(f"_commits/{name}") for name in names]
+
     def obsolete_folders(self) -> list[str]:
         """Data folders that nothing uses, for a retention job to act on while no job runs."""
         saved = (table for work in self._manifest["progress"].values() for table in work.values())

@@ -76,10 +76,12 @@ def start_category_defaults(
         before = corrected.select(facts).union(uncorrected.select(facts))
         after = CORRECTIONS.read(store, touched).select("newest.*")
         change = counted(after, 1).union(counted(before, -1))
-        if CATEGORY_COUNTS.name not in store:
-            change = change.union(counted(loans, 1))
         CATEGORY_COUNTS.add(store, add_up_defaults(change, "loan_category"))
 
+    opening = TableStore(loans.sparkSession, target)
+    if CATEGORY_COUNTS.name not in opening:
+        CATEGORY_COUNTS.add(opening, counted(loans, 1))
+        opening.commit()
     return start_job(changes.dropna(subset=["loan_id", *facts]), target, handle, interval)
 
 

@@ -48,7 +48,8 @@ def test_a_loaded_book_can_be_queried_merged_and_published(duebook, awkward_dir,
     assert "Never Missed" in duebook("run", "early_warning", "--data", book)
     assert duebook("obsolete", "--store", book) == ""
     assert "unchanged" in duebook("merge", "--extract", awkward_dir, "--target", book)
-    assert len(duebook("obsolete", "--store", book).splitlines()) == 3
+    obsolete = duebook("obsolete", "--store", book).splitlines()
+    assert [path.split("/")[-2] for path in obsolete] == ["data", "data", "data", "_commits"]
     published = duebook("publish", "--book", book, "--database", "cli", "--target", tmp_path / "db")
     assert "published_rows" in published
 
