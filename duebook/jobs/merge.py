@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import money_total
 from duebook.jobs.load import quarantine_name, screen_records
-from duebook.sources.store import TableStore
+from duebook.sources.store import FILE_NAME, TableStore, in_files
 from duebook.sources.tables import BOOK_TABLES, Book, BookTable
 
+# A table that has gathered more parts or dead files than this is written afresh.
+MAX_PARTS = 200
+MAX_LEFT_OUT_FILES = 20_000
+
 
 def merge_extract(extract: Book, target: str, seed: Book | None = None) -> DataFrame:
     """Upsert an extract's acceptable rows by primary key into the book stored at ``target``.
@@ -20,29 +24,67 @@ def merge_extract(extract: Book, target: str, seed: Book | None = None) -> DataF
     screened as in a load, except that a parent may also come from the book. Nothing is deleted, all
     tables change at once, and merging the same extract again changes nothing.
 
-    The book is read once. The rows that the extract displaces are kept as ``replaced_<table>``
-    until the next merge. Returns, per table, the rows inserted, updated, unchanged and rejected,
-    and control totals.
+    The rows that the extract displaces are kept as ``replaced_<table>`` until the next merge.
+    Returns, per table, the rows inserted, updated, unchanged and rejected, and control totals.
     """
     store = TableStore(extract.loans.sparkSession, target)
     seeds = dict(seed.tables()) if seed else {}
     for table, staged in extract.tables():
-        use_seed = table in seeds and table.name not in store
-        before = seeds[table] if use_seed else store.read(table.name)
         parents = store.read(table.parent.name) if table.parent else None
         incoming = screen_records(store, staged, table, _incoming_name(table), parents)
-        # Spark broadcasts the keys of a small extract, and the book passes through unshuffled.
-        keys = incoming.select(table.key, F.lit(_replaced_name(table)).alias("_destination"))
-        store.write_routed(
-            before.join(keys, table.key, "left").fillna({"_destination": table.name}),
-            "_destination",
-            {table.name: table.columns, _replaced_name(table): table.columns},
-        )
+        keys = incoming.select(table.key)
+        if table in seeds and table.name not in store:
+            _rewrite_without(store, table, seeds[table], keys, table.name)
+        else:
+            _remove_stored_rows(store, table, keys)
         store.extend(table.name, _incoming_name(table))
     store.commit()
     return reduce(DataFrame.unionByName, (_summary(store, table) for table in BOOK_TABLES))
 
 
+def _remove_stored_rows(store: TableStore, table: BookTable, keys: DataFrame) -> None:
+    """Take the rows with these keys out of a stored table, rewriting as little of it as pays."""
+    stored, files = store.read(table.name), _files_to_rewrite(store, table, keys)
+    if files is None:
+        _rewrite_without(store, table, stored, keys, table.name)
+        return
+    survivors = f"surviving_{table.name}"
+    _rewrite_without(store, table, stored.where(in_files(files)), keys, survivors)
+    store.leave_out(table.name, files)
+    store.extend(table.name, survivors)
+
+
+def _files_to_rewrite(store: TableStore, table: BookTable, keys: DataFrame) -> list[str] | None:
+    """The files that hold these keys, found from the key column alone.
+
+    None means the whole table: once half of its files would be dead, or its manifest too long.
+    """
+    if not 0 < len(store.parts(table.name)) < MAX_PARTS:
+        return None
+    stored = store.read(table.name)
+    most_dead = min(len(stored.inputFiles()) // 2, MAX_LEFT_OUT_FILES)
+    allowance = most_dead - len(store.left_out(table.name))
+    holders = stored.select(table.key, FILE_NAME).join(keys, table.key, "left_semi")
+    files = [name for (name,) in holders.drop(table.key).distinct().take(allowance + 1)]
+    return files if len(files) <= allowance else None
+
+
+def _rewrite_without(
+    store: TableStore, table: BookTable, rows: DataFrame, keys: DataFrame, name: str
+) -> None:
+    """Store the rows with these keys as replaced, and the others under ``name``.
+
+    Spark broadcasts the keys of a small extract, and the rows then pass through unshuffled.
+    """
+    replaced = _replaced_name(table)
+    marked = rows.join(keys.withColumn("_destination", F.lit(replaced)), table.key, "left")
+    store.write_routed(
+        marked.fillna({"_destination": name}),
+        "_destination",
+        {name: table.columns, replaced: table.columns},
+    )
+
+
 def _incoming_name(table: BookTable) -> str:
     return f"incoming_{table.name}"
 

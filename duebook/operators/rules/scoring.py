@@ -38,15 +38,19 @@ def missed_streak(payments: DataFrame) -> DataFrame:
 
 
 def miss_probability(
-    payments: DataFrame, scored_loans: DataFrame, rule: StreakRule = STREAK_RULE
+    payments: DataFrame,
+    scored_loans: DataFrame,
+    flag_col: str | None = None,
+    rule: StreakRule = STREAK_RULE,
 ) -> DataFrame:
     """The rule's chance that each instalment of a known loan is missed, given the loan's outcome.
 
-    ``scored_loans`` is the result of ``default_probability``. As the outcome is taken as known,
-    this describes the ledger and doesn't forecast it.
+    ``scored_loans`` is the result of ``default_probability``. A loan is taken to default if its
+    status says so, or ``flag_col`` if given. So this describes the ledger and doesn't forecast it.
     """
+    defaults = F.col(flag_col) if flag_col else is_defaulted()
     defaulter_base = F.col("default_probability") * rule.defaulter_share
-    base = F.when(is_defaulted(), defaulter_base).otherwise(rule.base)
+    base = F.when(defaults, defaulter_base).otherwise(rule.base)
     with_base = streak_histories(payments).join(scored_loans.select("loan_id", base.alias("base")))
     chance = miss_chance(F.col("streak_before"), rule, F.col("base"))
     return with_base.select("emi_id", "loan_id", chance.alias("miss_probability"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.plans.sizing import MAX_PIECES, fits_broadcast, piece_rows, small_frame
+from duebook.plans.sizing import MAX_PIECES, fits_broadcast, piece_rows, small_frame, spread_out
 
 # A key outside the largest ten thousand holds under 0.01% of the work and is joined unsalted.
 MAX_HOT_KEYS = 10_000
@@ -53,11 +53,13 @@ def salted_join(
     *,
     row_id: str,
     loads: DataFrame,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Join on ``keys``, splitting each key into as many ``pieces`` as ``loads`` asks for.
 
     A left row goes to one piece, chosen by a hash of ``row_id`` so that a retried task makes the
-    same choice. The key's right rows are copied to all its pieces.
+    same choice. The key's right rows are copied to all its pieces. For a join that ``multiplies``
+    its rows, the pieces are kept apart even where Spark would find them small enough to merge.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join copies its right side, so it can't be a {how} join")
@@ -79,6 +81,8 @@ def salted_join(
     spread = left.join(F.broadcast(fan_out), is_hot, "left").select(
         *left.columns, F.pmod(F.hash(row_id), pieces).alias("_salt")
     )
+    if multiplies:
+        spread = spread_out(spread, *keys, "_salt")
     copied = right.join(F.broadcast(fan_out), is_hot, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )

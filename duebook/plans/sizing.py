@@ -24,14 +24,14 @@ def piece_rows(spark: SparkSession, table_rows: int) -> int:
     return max(smallest, math.ceil(table_rows / MAX_PIECES))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal the rows out over the whole cluster, ahead of a step that multiplies them.
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out over the cluster, by ``keys`` if any, ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, so it would leave a few tasks to produce all the output.
     """
     spark = rows.sparkSession
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

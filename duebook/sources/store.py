@@ -17,12 +17,21 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.plans.sizing import small_frame
 from duebook.sources.files import Folder, escape_glob
 
+# The hidden column that names the file which a stored row was read from.
+FILE_NAME = "_metadata.file_name"
+
+
+def in_files(names: Sequence[str]) -> Column:
+    """Whether a stored row is in one of the files. Spark decides this before it opens a file."""
+    return F.col(FILE_NAME).isin(*names)
+
 
 class TableStore:
     """The newest committed tables at ``root``, seen with this instance's uncommitted changes.
@@ -52,6 +61,10 @@ class TableStore:
         """The subfolders that make up a table, oldest first."""
         return list(self._tables[name]["parts"]) if name in self else []
 
+    def left_out(self, name: str) -> list[str]:
+        """The names of the files in a table's parts that no longer belong to it."""
+        return list(self._tables[name].get("left_out", []))
+
     def location(self, part: str) -> str:
         """The full path of a part."""
         return self._folder.path(f"data/{part}")
@@ -65,13 +78,16 @@ class TableStore:
         if not parts:
             return small_frame(self.spark, [], schema)
         paths = (escape_glob(self.location(part)) for part in parts)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        left_out = self.left_out(name)
+        return rows.where(~in_files(left_out)) if left_out else rows
 
     def write(self, name: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Replace a table, but for the parts to ``keep``. Returns the new rows as stored."""
         part = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(self.location(part))
-        self._changes[name] = {"schema": rows.schema.jsonValue(), "parts": [*keep, part]}
+        kept = self._tables[name] if keep else {}
+        self._changes[name] = {**kept, "schema": rows.schema.jsonValue(), "parts": [*keep, part]}
         return self.read(name, [part])
 
     def write_routed(
@@ -95,6 +111,10 @@ class TableStore:
         """Add the rows of another table with the same columns to a table. No files are copied."""
         self._changes[name] = {**self._tables[name], "parts": self.parts(name) + self.parts(other)}
 
+    def leave_out(self, name: str, files: Sequence[str]) -> None:
+        """Take the rows of the named files out of a table. The files stay where they are."""
+        self._changes[name] = {**self._tables[name], "left_out": [*self.left_out(name), *files]}
+
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers at once, together with the notes."""
         self.notes.update(notes)

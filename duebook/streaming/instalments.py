@@ -118,8 +118,10 @@ def _per_loan_handler(
     """Update the ledger, then recompute ``table`` for just the loans that the batch touched."""
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        touched = _upsert_instalments(store, batch).select("loan_id")
+        has_history = LEDGER.name in store
+        arrived = _upsert_instalments(store, batch)
+        instalments = LEDGER.read(store, arrived.select("loan_id")) if has_history else arrived
         unpaid = F.isnull("standing.paid_date").alias("unpaid")
-        table.add(store, figures(LEDGER.read(store, touched).select(*INSTALMENT, unpaid)))
+        table.add(store, figures(instalments.select(*INSTALMENT, unpaid)))
 
     return handle

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.dates import more_than_days_apart, utc_day
 from duebook.plans.joins import lookup
-from duebook.plans.workspace import materialize
 from duebook.policy import DAYS_PER_MONTH, LIMITS
 from duebook.sources.store import TableStore
 from duebook.streaming.instalments import INSTALMENT
@@ -44,9 +43,8 @@ def start_miss_recovery(
     """
     feed = events.dropna(subset=INSTALMENT).withColumn("event_day", utc_day("event_time"))
     is_notice = F.isnull("paid_date")
-    in_time = (F.col("event_time") > F.col("notice_time")) & ~more_than_days_apart(
-        "notice_time", "event_time", days
-    )
+    too_late = more_than_days_apart("notice_time", "event_time", days)
+    in_time = (F.col("event_time") > F.col("notice_time")) & ~too_late
 
     def earliest(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*INSTALMENT).agg(F.min("event_time").alias(name))
@@ -63,7 +61,7 @@ def start_miss_recovery(
             return rows.select(*INSTALMENT, "event_time").union(stored)
 
         all_notices = with_stored(batch.where(is_notice), "notice_time")
-        notices = materialize(earliest(all_notices, "notice_time"))
+        notices = store.write("notices_in_batch", earliest(all_notices, "notice_time"))
         payments = with_stored(recent, "recovered_time")
         matched = lookup(payments, notices, INSTALMENT, row_id="event_time", probe=recent)
         recovered = earliest(matched.where(in_time), "recovered_time")

@@ -13,6 +13,7 @@ import pytest
 from duebook import DataFolder
 from duebook.jobs import load, loan_stats, merge, origination, reporting
 from duebook.registry import sql_statement
+from duebook.sources.folder import write_book
 from duebook.sources.store import TableStore
 from duebook.sources.tables import BOOK_TABLES, BOOKINGS, CUSTOMERS, PAYMENTS
 from tests.builders import booking, customer, frame, history, ledger, loan, staged, write_tables
@@ -119,6 +120,28 @@ def test_a_merge_can_be_stopped_and_repeated(spark, portfolio, tmp_path, target)
     assert min(tuples(DataFolder(spark, target).customers)) == tuple(people[0].values())
 
 
+def test_a_merge_rewrites_only_the_files_that_it_must(spark, portfolio, tmp_path, target):
+    people = frame(spark, CUSTOMERS, map(customer, range(40))).repartitionByRange(4, "customer_id")
+    write_book(portfolio._replace(customers=people), target)
+    (original,) = TableStore(spark, target).parts("customers")
+    cities = dict.fromkeys(range(40), "Pune")
+
+    def move_to(city: str, *ids: int) -> tuple[bool, int]:
+        """Merge the move. Returns whether the first files are still used, and how many are dead."""
+        folder = write_extract(tmp_path / city, [customer(each, city=city) for each in ids])
+        merge.merge_extract(DataFolder(spark, folder).extract, target)
+        cities.update(dict.fromkeys(ids, city))
+        store = TableStore(spark, target)
+        stored = store.read("customers").select("customer_id", "city")
+        assert sorted(tuples(stored)) == sorted(cities.items())
+        assert store.read("emi_payments").count() == 32
+        return original in store.parts("customers"), len(store.left_out("customers"))
+
+    assert move_to("Agra", 0, 77) == (True, 1)
+    assert move_to("Goa", 0, 1) == (True, 3)
+    assert move_to("Kochi", *range(5, 40)) == (False, 0)
+
+
 def test_the_stored_schedule_is_numbered_without_gaps(spark, awkward_dir, as_if_large, target):
     data = DataFolder(spark, awkward_dir)
     loans = origination.build_loan_book(data.bookings.repartition(3), data.customers, target)

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from duebook.plans import workspace
-from duebook.plans.joins import lookup
+from duebook.plans.joins import lookup, salted_join
 from duebook.plans.numbering import allot_numbers, with_tiles
 from duebook.plans.ordered_groups import OrderedGroups
 from duebook.plans.sizing import (
@@ -119,6 +119,15 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, as_if_large, hot_key):
     assert max(per_task.values()) < 4_000 / 4
 
 
+def test_the_pieces_of_a_multiplying_join_stay_in_separate_tasks(spark):
+    left = spark.range(400, numPartitions=1).withColumn("key", F.floor(F.col("id") / 1_000))
+    right, loads = left.toDF("other", "key"), small_frame(spark, [(0, 64)], "key long, pieces int")
+    pairs = salted_join(left, right, ["key"], row_id="id", loads=loads, multiplies=True)
+    per_task = dict(tuples(pairs.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 400 * 400
+    assert max(per_task.values()) < 400 * 400 / 3
+
+
 def test_lookup_refuses_joins_that_would_repeat_parents(spark, as_if_large):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(3), spark.range(3), ["id"], "full", row_id="id")

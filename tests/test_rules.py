@@ -112,6 +112,13 @@ def test_the_chance_of_a_miss_uses_the_streak_before_it(portfolio):
     assert values(chances, "emi_id", "miss_probability") == pytest.approx(expected)
 
 
+def test_a_default_can_be_assumed(portfolio):
+    scored = scoring.default_probability(portfolio.loans, portfolio.customers)
+    stressed = scored.withColumn("assumed", scored["loan_id"] == 5)
+    chances = scoring.miss_probability(portfolio.payments, stressed, "assumed").where("loan_id = 5")
+    assert values(chances, "emi_id", "miss_probability") == pytest.approx([0.039] * 3)
+
+
 def test_bounding_twice_changes_nothing(spark):
     raw = [(9.9, 299.9), (15_000.9, 1e12), (None, float("nan")), (1e19, 900.5)]
     rows = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -17,7 +18,7 @@ from duebook.registry import area_queries, sql_statement
 from duebook.sources.store import TableStore
 from duebook.sources.tables import CUSTOMERS, LOANS, PAYMENT_EVENTS, PAYMENTS, Table
 from duebook.streaming import instalments, queries, sink
-from tests.builders import FEED_START, arrow, event, read_rows, write_tables
+from tests.builders import FEED_START, arrow, event, loan, read_rows, write_tables
 from tests.support import assert_matches_sql, tuples
 
 JOBS = area_queries("streaming")
@@ -31,6 +32,19 @@ def deliver(folder: str, table: Table, rows: list[dict]) -> None:
     pq.write_table(arrow(table, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
 
 
+def crashing(after_commit: bool) -> AbstractContextManager:
+    """Stop a job just before or just after it commits a batch."""
+    commit = TableStore.commit
+
+    def interrupted(store: TableStore, **notes: object) -> None:
+        if after_commit or "batch" not in notes:
+            commit(store, **notes)
+        if "batch" in notes:
+            raise InterruptedError
+
+    return patch.object(TableStore, "commit", interrupted)
+
+
 @pytest.fixture
 def feed(tmp_path) -> str:
     return str(tmp_path / "feed")
@@ -46,20 +60,11 @@ def test_shuffled_deliveries_and_crashes_give_the_result_of_one_batch(
     spark, awkward_dir, feed, target, name
 ):
     write_tables(Path(feed), {table: read_rows(awkward_dir, table) for table in (CUSTOMERS, LOANS)})
-    commit = TableStore.commit
-
-    def crash_before_commit(store, **notes):
-        raise InterruptedError
-
-    def crash_after_commit(store, **notes):
-        commit(store, **notes)
-        raise InterruptedError
-
-    for part, crash in enumerate([crash_after_commit, crash_before_commit, None]):
+    for part, crash in enumerate([crashing(after_commit=True), crashing(after_commit=False), None]):
         for table in FEEDS:
             deliver(feed, table, read_rows(awkward_dir, table)[part::3])
         if crash:
-            with patch.object(TableStore, "commit", crash), pytest.raises(StreamingQueryException):
+            with crash, pytest.raises(StreamingQueryException, match="InterruptedError"):
                 JOBS[name](spark, feed, target)
     assert_matches_sql(JOBS[name](spark, feed, target), awkward_dir, sql_statement(name))
     assert TableStore(spark, target).notes["batch"] == 2
@@ -82,6 +87,12 @@ def test_a_running_job_raises_and_withdraws_alerts(spark, feed, target):
         running.stop()
 
 
+def test_category_defaults_are_the_books_until_a_record_arrives(spark, feed, target):
+    write_tables(Path(feed), {LOANS: [loan(1), loan(2, status="Defaulted")]})
+    Path(feed, "staged_loans.parquet").mkdir()
+    assert tuples(queries.stream_category_defaults(spark, feed, target)) == [("Personal", 2, 1, 50)]
+
+
 def test_a_late_notice_is_matched_with_a_payment_that_came_before_it(spark, feed, target):
     def recovery_days(*arrivals: dict) -> list[int]:
         deliver(feed, PAYMENT_EVENTS, list(arrivals))
