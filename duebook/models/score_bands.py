@@ -5,38 +5,51 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.operators.measures import add_up_defaults, borrower_default_counts
 from duebook.plans.sizing import collect_at_most, small_frame
+from duebook.plans.workspace import materialize
 
-# Far more distinct scores than any bureau's scale has, however many are out of range.
-MAX_SCORES = 100_000
+# The cuts are chosen among this many runs of scores: more than any bureau's scale has values.
+MAX_RUNS = 2_048
+
+# A run beside a cut is divided this many ways before the cuts are chosen again.
+REFINEMENT = 64
+
+COLUMNS = "band int, min_score int, max_score int, total_loans long, defaults long"
 
 
 def learned_score_bands(loans: DataFrame, customers: DataFrame, bands: int = 6) -> DataFrame:
     """The contiguous score bands with the most variance of default rates between them, best first.
 
-    Spark reduces the book to counts per score, and the exact optimum is found on those.
+    Spark reduces the book to counts per score, and the exact optimum is found on those. A finer
+    scale than ``MAX_RUNS`` values is cut coarsely first, and then ever more finely around each cut.
     """
     counts = add_up_defaults(borrower_default_counts(loans, customers), "credit_score")
-    best_first = collect_at_most(counts.orderBy(F.desc("credit_score")), MAX_SCORES)
-    scores, totals, defaults = np.array(best_first, dtype=np.int64).reshape(-1, 3).T
-    spans = pairwise(best_cuts(totals, defaults, bands))
+    runs = _runs(counts, "credit_score").take(MAX_RUNS + 1)
+    if len(runs) > MAX_RUNS:
+        runs = _refined_runs(materialize(counts), bands)
     rows = [
-        (band, scores[end - 1], scores[start], totals[start:end].sum(), defaults[start:end].sum())
-        for band, (start, end) in enumerate(spans, start=1)
+        (
+            band,
+            runs[end - 1].min_score,
+            runs[start].max_score,
+            sum(run.total_loans for run in runs[start:end]),
+            sum(run.defaults for run in runs[start:end]),
+        )
+        for band, (start, end) in enumerate(pairwise(_cut(runs, bands)), start=1)
     ]
-    schema = "band int, min_score int, max_score int, total_loans long, defaults long"
-    return small_frame(loans.sparkSession, rows, schema)
+    return small_frame(loans.sparkSession, rows, COLUMNS)
 
 
 def best_cuts(totals: np.ndarray, defaults: np.ndarray, bands: int) -> list[int]:
-    """The positions, from 0 to the length, that cut a sequence of counts into the best runs.
+    """The positions, from 0 to the length, that cut a sequence of counts into the best bands.
 
-    The variance between runs is greatest where the sum of ``defaults ** 2 / totals`` over them is.
-    Dynamic programming extends the best cutting of every prefix by one run at a time.
+    The variance between bands is greatest where the sum of ``defaults ** 2 / totals`` over them is.
+    Dynamic programming extends the best cutting of every prefix by one band at a time.
     """
     size = len(totals)
     loans_before = np.concatenate([[0], totals.cumsum()]).astype(float)
@@ -45,8 +58,8 @@ def best_cuts(totals: np.ndarray, defaults: np.ndarray, bands: int) -> list[int]
     for _ in range(min(bands, size)):
         extended, last_cut = np.full(size + 1, -np.inf), np.zeros(size + 1, dtype=int)
         for end in range(1, size + 1):
-            run_defaults = defaults_before[end] - defaults_before[:end]
-            options = gains[:end] + run_defaults**2 / (loans_before[end] - loans_before[:end])
+            band_defaults = defaults_before[end] - defaults_before[:end]
+            options = gains[:end] + band_defaults**2 / (loans_before[end] - loans_before[:end])
             last_cut[end] = options.argmax()
             extended[end] = options[last_cut[end]]
         gains = extended
@@ -56,3 +69,34 @@ def best_cuts(totals: np.ndarray, defaults: np.ndarray, bands: int) -> list[int]
     for last_cut in reversed(last_cuts):
         cuts.append(int(last_cut[cuts[-1]]))
     return cuts[::-1]
+
+
+def _cut(runs: list[Row], bands: int) -> list[int]:
+    totals = np.array([run.total_loans for run in runs])
+    return best_cuts(totals, np.array([run.defaults for run in runs]), bands)
+
+
+def _runs(counts: DataFrame, run: str) -> DataFrame:
+    """The counts and the score range per value of the column ``run``, highest scores first."""
+    totals = counts.groupBy(run).agg(
+        F.min("credit_score").alias("min_score"),
+        F.max("credit_score").alias("max_score"),
+        F.sum("total_loans").alias("total_loans"),
+        F.sum("defaults").alias("defaults"),
+    )
+    return totals.orderBy(F.desc(run))
+
+
+def _refined_runs(counts: DataFrame, bands: int) -> list[Row]:
+    """Runs of scores such that the best cuts among them lie between single scores."""
+    levels = np.linspace(0, 1, MAX_RUNS).tolist()
+    splits = {-np.inf, np.inf, *counts.approxQuantile("credit_score", levels, 0.1 / MAX_RUNS)}
+    while True:
+        placing = Bucketizer(splits=sorted(splits), inputCol="credit_score", outputCol="run")
+        runs = collect_at_most(_runs(placing.transform(counts), "run"), len(splits))
+        beside_cuts = (runs[at] for cut in _cut(runs, bands)[1:-1] for at in (cut - 1, cut))
+        divisible = [run for run in beside_cuts if run.min_score < run.max_score]
+        if not divisible:
+            return runs
+        for run in divisible:
+            splits.update(np.linspace(run.min_score, run.max_score, REFINEMENT).tolist())

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PIECE_ROWS_SETTING = "spark.duebook.minPieceRows"
-DEFAULT_PIECE_ROWS = 50_000
+DEFAULT_PIECE_ROWS = 100_000
 
 # Hot keys are split into about this many pieces at most, however large the table. Anything with
 # one row per piece is therefore a few megabytes, and safe to broadcast or to sort in one task.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from duebook.sources.files import escape_glob
 from duebook.sources.store import TableStore
@@ -80,19 +82,26 @@ class DataFolder:
         return table.conform(self._open(table))
 
     def read_staged(self, table: BookTable) -> DataFrame:
-        """A table of a raw extract. Each column has its staged type or already that of the book."""
+        """A table of a raw extract. Numbers may come in any type, and dates typed or as text."""
         staged = table.staged
         delivered = self._open(staged)
         staged.require_columns(delivered)
-        rows = delivered.select(*staged.columns)
-        for column in rows.schema:
-            if column.dataType not in (staged.types[column.name], table.types.get(column.name)):
-                found = column.dataType.simpleString()
-                raise ValueError(f"{staged.name}.{column.name} has the unexpected type {found}")
-        return rows
+        for name, declared in staged.types.items():
+            found = delivered.schema[name].dataType
+            both_numbers = isinstance(found, NumericType) and isinstance(declared, NumericType)
+            if not both_numbers and found not in (declared, table.types.get(name)):
+                column = f"{staged.name}.{name}"
+                raise ValueError(f"{column} has the unexpected type {found.simpleString()}")
+        return delivered.select(*staged.columns)
 
     def stream(self, table: Table, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that arrive for it."""
+        try:
+            table.require_columns(self._open(table))
+        except AnalysisException as error:
+            # A feed whose folder is still empty has no columns to check.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes)
         # Spark streams from a single file only if it is named by a pattern, hence the braces.
         return reader.parquet(f"{escape_glob(self.root)}/{{{table.name}.parquet}}")

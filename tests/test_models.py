@@ -173,6 +173,20 @@ def test_learned_bands_cover_every_loan_once(spark, any_dir):
     assert sum(band[3] for band in bands) == len(scores)
 
 
+def test_a_very_fine_score_scale_is_cut_exactly_where_risk_jumps(spark):
+    scores = [number**2 for number in range(6_000)]
+    jumps = [0, 17, 1_001, 2_345, 4_000, 5_554, 6_000]
+    people = [customer(score, credit_score=score) for score in scores]
+    loans = [
+        loan(score, score, "Defaulted" if band % 2 else "Active")
+        for band, (start, end) in enumerate(pairwise(jumps))
+        for score in scores[start:end]
+    ]
+    made = book(spark, people, loans)
+    bands = tuples(score_bands.learned_score_bands(made.loans, made.customers))
+    assert [band[1] for band in reversed(bands)] == [scores[start] for start in jumps[:-1]]
+
+
 def test_segments_are_compact_and_stable(spark, any_dir):
     people = duck(any_dir, "FROM customers").to_pandas()
     found = table(queries.customer_segments(spark, any_dir)).merge(people)

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import DecimalType, IntegerType
 
 from duebook import DataFolder
 from duebook.jobs import publish
@@ -14,8 +16,18 @@ from duebook.operators.audit.queries import typed_scan
 from duebook.sources.folder import write_book
 from duebook.sources.jdbc import Database, embedded_database, read_jdbc
 from duebook.sources.store import TableStore
-from duebook.sources.tables import CUSTOMERS, LOANS, PAYMENTS, Table
-from tests.builders import arrow, book, customer, history, ledger, loan, staged, write_tables
+from duebook.sources.tables import CUSTOMERS, LOANS, PAYMENT_EVENTS, PAYMENTS, Table
+from tests.builders import (
+    arrow,
+    book,
+    customer,
+    history,
+    ledger,
+    loan,
+    payment,
+    staged,
+    write_tables,
+)
 from tests.support import tuples
 
 
@@ -34,6 +46,26 @@ def test_an_extract_may_be_typed_already(spark, tmp_path):
     assert tuples(typed_scan(spark, folder)) == [(9, *row.values(), 0)]
 
 
+def test_an_extract_may_hold_numbers_in_other_types(spark, tmp_path):
+    types = {**PAYMENTS.staged.types, "loan_id": IntegerType(), "emi_amount": DecimalType(20, 3)}
+    row = staged(PAYMENTS, 1, payment(loan(1), 1), emi_amount=Decimal("2.675"))
+    typed = typed_scan(spark, write_tables(tmp_path, {Table(PAYMENTS.staged_name, types): [row]}))
+    assert typed.select(PAYMENTS.columns).schema == PAYMENTS.schema
+    assert tuples(typed.select("emi_amount", "bad_values")) == [(Decimal("2.68"), 0)]
+
+
+def test_a_feed_without_paid_dates_is_an_error_and_not_all_unpaid(spark, tmp_path):
+    lacking = arrow(PAYMENT_EVENTS, []).drop_columns("paid_date")
+    pq.write_table(lacking, tmp_path / "payment_events.parquet")
+    with pytest.raises(ValueError, match="lacks the columns paid_date"):
+        DataFolder(spark, str(tmp_path)).stream(PAYMENT_EVENTS)
+
+
+def test_a_feed_that_does_not_exist_is_an_error_and_not_silence(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        DataFolder(spark, str(tmp_path)).stream(PAYMENT_EVENTS)
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     lacking = arrow(PAYMENTS.staged, []).drop_columns("paid_date")
     pq.write_table(lacking, tmp_path / "staged_payments.parquet")

@@ -70,6 +70,17 @@ def test_shuffled_deliveries_and_crashes_give_the_result_of_one_batch(
     assert TableStore(spark, target).notes["batch"] == 2
 
 
+def test_a_backlog_is_worked_off_in_steps_whose_parts_get_merged(spark, awkward_dir, feed, target):
+    steps = sink.MERGE_WIDTH + 1
+    for part in range(steps):
+        deliver(feed, PAYMENT_EVENTS, read_rows(awkward_dir, PAYMENT_EVENTS)[part::steps])
+    events = DataFolder(spark, feed).stream(PAYMENT_EVENTS, batch_bytes=1)
+    instalments.start_missed_streak(events, target).awaitTermination()
+    streaks = instalments.read_missed_streaks(spark, target)
+    assert_matches_sql(streaks, awkward_dir, sql_statement("stream_missed_streak"))
+    assert len(TableStore(spark, target).parts(instalments.STREAKS.name)) == 2
+
+
 def test_a_running_job_raises_and_withdraws_alerts(spark, feed, target):
     deliver(feed, PAYMENT_EVENTS, [event(1, 5, paid=False), event(2, 35, month=2, paid=False)])
     events = DataFolder(spark, feed).stream(PAYMENT_EVENTS)
