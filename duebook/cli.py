@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs import load, loan_stats, merge, origination, publish, reporting
+from duebook.models import defaults, misses
 from duebook.policy import BOOK_DATE
 from duebook.registry import AREAS, all_queries, area_queries
 from duebook.session import build_session
@@ -25,6 +26,21 @@ BOOK = "folder that holds the book"
 EXTRACT = "folder that holds the three staged tables"
 TARGET = "folder that the job writes to"
 
+SCORERS: dict[str, Callable[[DataFolder, str], DataFrame]] = {
+    "default_model": lambda data, model: defaults.score_default_model(
+        data.loans, data.customers, model
+    ),
+    "default_reason_codes": lambda data, model: defaults.default_reason_codes(
+        data.loans, data.customers, model
+    ),
+    "early_behaviour_model": lambda data, model: defaults.score_early_behaviour_model(
+        *data.book, model
+    ),
+    "next_miss_model": lambda data, model: misses.score_next_miss_model(
+        misses.instalment_backgrounds(data.loans, data.payments), model
+    ),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or write it to ``--output``."""
@@ -90,6 +106,11 @@ def _refresh_stats(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return loan_stats.read_loan_stats(spark, options.target)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply a model that an earlier run saved to its --target, without fitting it again."""
+    return SCORERS[options.query](DataFolder(spark, options.data), options.model)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the book as a database of the session's catalog."""
     book = DataFolder(spark, options.book).book
@@ -147,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", help="name of the query")
     run.add_argument("--target", help="folder that a job, model or stream writes to")
     run.add_argument("--interval", help='keep a stream running, with a batch every e.g. "1 minute"')
+    scoring = add("score", _score, data=BOOK, model="folder of the saved model")
+    scoring.add_argument("query", choices=SCORERS, help="name of the query that saved it")
     add("load", _load, extract=EXTRACT, target=TARGET)
     merging = add("merge", _merge, extract=EXTRACT, target="folder of the stored book")
     merging.add_argument("--seed", help="book to start from if the target holds none")

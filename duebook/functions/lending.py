@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import loan_months_since
-from duebook.functions.numbers import MONEY, clamp, from_units, hundredths, share, wide
+from duebook.functions.numbers import MONEY, clamp, from_cents, hundredths, share, wide
 from duebook.policy import ACTIVE, DEFAULTED, LATE, MISSED, ON_TIME, STREAK_RULE, StreakRule
 
 # Turns basis points a year times months into a share of the principal.
@@ -47,7 +47,7 @@ def flat_rate_instalment() -> Column:
         hundredths(F.try_multiply("loan_amount", growth), divisor),
         hundredths(wide("loan_amount") * growth, divisor),
     )
-    return F.when(F.abs(estimate) < 10.0**MONEY.precision, from_units(cents, MONEY))
+    return F.when(F.abs(estimate) < 10.0**MONEY.precision, from_cents(cents))
 
 
 def differs_from_flat_rate() -> Column:
@@ -55,8 +55,8 @@ def differs_from_flat_rate() -> Column:
     growth, divisor, estimate = _flat_rate_terms()
     cents_off = F.abs(F.col("emi_amount").cast("double") - estimate) * 100
     scaled_error = wide(F.col("emi_amount") * 100) * divisor - wide("loan_amount") * growth * 100
-    verdict = F.when(cents_off.between(0.99, 1.01), F.abs(scaled_error) > divisor)
-    return F.when(divisor > 0, verdict.otherwise(cents_off > 1))
+    close_call = F.when(cents_off.between(0.99, 1.01), F.abs(scaled_error) > divisor)
+    return F.when(divisor > 0, close_call.otherwise(cents_off > 1))
 
 
 def _flat_rate_terms() -> tuple[Column, Column, Column]:
@@ -76,7 +76,7 @@ def payment_outcome() -> dict[str, Column]:
     """``payment_status`` and ``days_late`` as the due and paid dates imply them.
 
     No payment is a miss, and an early payment is on time. A payment without a due date can't be
-    judged and gets nulls.
+    classified and gets nulls.
     """
     delay = F.datediff("paid_date", "due_date")
     status = F.when(F.isnull("paid_date"), MISSED).when(delay > 0, LATE).when(delay <= 0, ON_TIME)

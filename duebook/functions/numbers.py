@@ -23,10 +23,9 @@ def wide(value: Column | str) -> Column:
     return as_column(value).cast("decimal(38,0)")
 
 
-def from_units(units: Column, kind: DecimalType) -> Column:
-    """A count of the type's smallest units, such as cents, as that type; null if it doesn't fit."""
-    unit = F.lit(Decimal(1).scaleb(-kind.scale))
-    return (units.try_cast(DecimalType(kind.precision, 0)) * unit).cast(kind)
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as money; null if it doesn't fit."""
+    return (cents.try_cast(DecimalType(MONEY.precision, 0)) * Decimal("0.01")).cast(MONEY)
 
 
 def product_below(left: Column, left_factor: int, right: Column, right_factor: int) -> Column:

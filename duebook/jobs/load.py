@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.audit.extract import judge_records
+from duebook.operators.audit.extract import vet_records
 from duebook.operators.reports.summary import portfolio_summary
 from duebook.sources.folder import DataFolder
 from duebook.sources.store import TableStore
@@ -26,7 +26,7 @@ def screen_records(
 
     Returns the accepted rows as stored.
     """
-    return _store_verdicts(store, judge_records(staged, table, parents), table, name, table.columns)
+    return _store_vetted(store, vet_records(staged, table, parents), table, name, table.columns)
 
 
 def check_extract(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -36,8 +36,8 @@ def check_extract(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     store, keys = TableStore(spark, target), None
     for table, staged in DataFolder(spark, source).extract.tables():
-        judged = judge_records(staged, table, keys)
-        keys = _store_verdicts(store, judged, table, f"acceptable_{table.name}", [table.key])
+        vetted = vet_records(staged, table, keys)
+        keys = _store_vetted(store, vetted, table, f"acceptable_{table.name}", [table.key])
     store.commit()
     return read_rejects(spark, target)
 
@@ -77,11 +77,11 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, refused)
 
 
-def _store_verdicts(
-    store: TableStore, judged: DataFrame, table: BookTable, name: str, columns: list[str]
+def _store_vetted(
+    store: TableStore, vetted: DataFrame, table: BookTable, name: str, columns: list[str]
 ) -> DataFrame:
     quarantine, evidence = quarantine_name(table), ["record_no", "reason", "raw"]
     destination = F.when(F.isnull("reason"), name).otherwise(quarantine).alias("_destination")
-    routed = judged.select(*columns, *evidence, destination)
+    routed = vetted.select(*columns, *evidence, destination)
     store.write_routed(routed, "_destination", {name: columns, quarantine: evidence})
     return store.read(name)

@@ -31,7 +31,7 @@ REQUIRED = (
 )
 
 
-def judge_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
+def vet_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Each booking with its ``emi_amount`` and the first ``reason`` to refuse it, or null."""
     known = customers.select("customer_id", F.lit(True).alias("_known"))
     reason = (
@@ -55,7 +55,7 @@ def build_loan_book(
     store = TableStore(bookings.sparkSession, target)
     destination = F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
     store.write_routed(
-        judge_bookings(bookings, customers).withColumn("_destination", destination),
+        vet_bookings(bookings, customers).withColumn("_destination", destination),
         "_destination",
         {ACCEPTED: [*BOOKINGS.columns, "emi_amount"], REJECTED: [*BOOKINGS.columns, "reason"]},
     )

@@ -4,7 +4,7 @@ WITH incomplete AS (
     WHERE emi_id IS NULL OR loan_id IS NULL OR month_number IS NULL OR due_date IS NULL
           OR emi_amount IS NULL OR payment_status IS NULL
 ),
-judged AS (
+vetted AS (
     SELECT * EXCLUDE (bad_values),
            CASE WHEN record_no IN (FROM incomplete) THEN 'missing_value'
                 WHEN bad_values > 0 THEN 'bad_value' END AS fault
@@ -13,4 +13,4 @@ judged AS (
 SELECT * EXCLUDE (fault),
        coalesce(fault, CASE WHEN record_no < max(record_no) OVER (PARTITION BY emi_id, fault)
                             THEN 'superseded' END) AS reason
-FROM judged
+FROM vetted

@@ -25,7 +25,7 @@ def typed_scan(staged: DataFrame, table: BookTable) -> DataFrame:
     return _typed(staged, table).drop("raw").distinct()
 
 
-def judge_records(staged: DataFrame, table: BookTable, parents: DataFrame | None) -> DataFrame:
+def vet_records(staged: DataFrame, table: BookTable, parents: DataFrame | None) -> DataFrame:
     """Each distinct record in the book's types, with the first ``reason`` to refuse it, or null.
 
     The reasons are, in order: a missing value, a value that can't be converted, a newer sound

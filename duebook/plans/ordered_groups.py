@@ -188,7 +188,7 @@ class OrderedGroups:
             parents = self._cuts.attach(parents, self.keys, "left").select(
                 *parents.columns, F.explode(slices).alias(SLICE)
             )
-        return self.rows.join(parents, self.slice_keys)
+        return self.rows.join(parents, self.slice_keys).drop(SLICE, "_last_slice", "_leads_in")
 
     @property
     def _up_to_row(self) -> WindowSpec:

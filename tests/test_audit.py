@@ -22,8 +22,8 @@ def test_a_record_is_refused_for_its_first_fault(spark):
         staged(LOANS, 6, loan(2, customer_id=99)),
     ]
     known = frame(spark, CUSTOMERS, [customer(1)])
-    judged = extract.judge_records(frame(spark, LOANS.staged, records), LOANS, known)
-    assert tuples(judged.select("record_no", "reason", "raw.interest_rate").sort("record_no")) == [
+    vetted = extract.vet_records(frame(spark, LOANS.staged, records), LOANS, known)
+    assert tuples(vetted.select("record_no", "reason", "raw.interest_rate").sort("record_no")) == [
         (1, "superseded", 10.0),
         (2, None, None),
         (3, "bad_value", 1000.0),

@@ -6,10 +6,10 @@ import json
 
 import pytest
 
-from duebook.cli import main
+from duebook.cli import SCORERS, main
 from duebook.registry import all_queries, sql_statement
 from duebook.sources.jdbc import embedded_database
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,6 +41,14 @@ def test_mistakes_are_explained(duebook, sample_dir):
         duebook("run", "early_warning", "--data", sample_dir, "--target", "anywhere")
 
 
+@pytest.mark.parametrize("query", SCORERS)
+def test_a_saved_model_scores_as_it_did_when_fitted(duebook, spark, awkward_dir, tmp_path, query):
+    model, fitted, scored = (str(tmp_path / name) for name in ("model", "fitted", "scored"))
+    duebook("run", query, "--data", awkward_dir, "--target", model, "--output", fitted)
+    duebook("score", query, "--data", awkward_dir, "--model", model, "--output", scored)
+    assert_same_rows(tuples(spark.read.parquet(scored)), tuples(spark.read.parquet(fitted)))
+
+
 def test_a_loaded_book_can_be_queried_merged_and_published(duebook, awkward_dir, tmp_path):
     book = tmp_path / "book"
     assert "emi_payments" in duebook("load", "--extract", awkward_dir, "--target", book)

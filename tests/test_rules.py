@@ -31,7 +31,7 @@ def test_another_scorecard_can_be_used(portfolio):
     assert values(scored, "loan_id", "default_probability") == expected
 
 
-def test_what_the_scorecard_cannot_judge_is_null_and_not_a_bound(spark):
+def test_what_the_scorecard_cannot_score_is_null_and_not_a_bound(spark):
     loans = [loan(1, 1, loan_category="Gold"), loan(2, 99), loan(3, 2)]
     made = book(spark, [customer(1), customer(2, credit_score=None)], loans)
     scored = scoring.default_probability(made.loans, made.customers)
