@@ -46,7 +46,10 @@ def refresh_loan_stats(payments: DataFrame, target: str, batch: str) -> bool:
 
 
 def refresh_by_period(payments: DataFrame, target: str, starts: Sequence[date]) -> None:
-    """Backfill from a whole ledger in batches of due dates, a new one at each of ``starts``."""
+    """Backfill from a whole ledger in batches of due dates, a new one at each of ``starts``.
+
+    A restart skips the periods that are done. Rows posted later are a batch of their own.
+    """
     due = F.col("due_date")
     for start, end in pairwise([None, *sorted(starts), None]):
         period = payments.where(due >= start) if start else payments

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import share
 from duebook.operators.measures import borrower_tallies
+from duebook.plans.sizing import piece_rows
 from duebook.plans.workspace import materialize
 from duebook.policy import LIMITS
 
@@ -46,7 +49,11 @@ def customer_segments(
     ]
     segment = F.lit(1)
     if point:
-        points = borrowers.select(array_to_vector(F.array(*point)).alias("features"))
+        # K-means draws its first centres by position, so a fixed layout makes it repeatable.
+        partitions = math.ceil(count / piece_rows(borrowers.sparkSession, count))
+        laid_out = borrowers.repartition(partitions, "customer_id")
+        laid_out = laid_out.sortWithinPartitions("customer_id")
+        points = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
         segment = _nearest(point, _centres(points, segments, count * len(point), seed))
     return borrowers.select("customer_id", "missed_share", "late_share", segment.alias("segment"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -85,7 +86,7 @@ class BookTable(Table):
         """The columns that must not be null."""
         return [name for name in self.types if name not in self.optional]
 
-    @property
+    @cached_property
     def staged(self) -> Table:
         """The table as a raw extract delivers it. A greater ``record_no`` is a newer record."""
         return Table(self.staged_name, {"record_no": LongType(), **self.types, **self.staged_types})

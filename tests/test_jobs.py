@@ -107,6 +107,19 @@ def test_each_stored_report_equals_the_report_alone(spark, awkward_dir, target):
         assert_matches_sql(TableStore(spark, target).read(name), awkward_dir, sql_statement(name))
 
 
+def test_concurrent_reports_inherit_job_properties_but_do_not_share_them(spark, empty_dir, target):
+    context, seen = spark.sparkContext, []
+
+    def write(store, name, rows):
+        seen.append(context.getLocalProperty("owner"))
+        context.setLocalProperty("owner", name)
+
+    context.setLocalProperty("owner", "caller")
+    with patch.object(TableStore, "write", write), pytest.raises(LookupError):
+        reporting.report_pack(spark, empty_dir, target)
+    assert seen == ["caller"] * len(reporting.REPORTS)
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, portfolio, tmp_path, target):
     people = [customer(1, city="Agra"), customer(6)]
     folder = write_extract(tmp_path / "extract", people, [loan(7, 5), loan(8, 6), loan(9, 99)])

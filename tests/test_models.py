@@ -201,6 +201,13 @@ def test_segments_are_compact_and_stable(spark, any_dir):
     assert own.sum() <= 0.7 * (points.to_numpy() ** 2).sum()
 
 
+def test_segments_do_not_depend_on_the_order_of_rows(spark, sample_dir):
+    tables = DataFolder(spark, sample_dir).book
+    shuffled = (rows.orderBy(F.hash(rows.columns[0])).repartition(3) for rows in tables)
+    first, second = segments.customer_segments(*tables), segments.customer_segments(*shuffled)
+    assert sorted(tuples(first)) == sorted(tuples(second))
+
+
 @pytest.mark.parametrize("scores", [[700, 700, 700], [700, 700, 500]])
 def test_equal_borrowers_share_a_segment(spark, scores):
     people = [customer(number, credit_score=score) for number, score in enumerate(scores)]
