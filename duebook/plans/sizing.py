@@ -27,11 +27,13 @@ def piece_rows(spark: SparkSession, table_rows: int) -> int:
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out over the cluster, by ``keys`` if any, ahead of a step that multiplies them.
 
-    Spark sizes tasks by their input, so it would leave a few tasks to produce all the output.
+    Spark sizes tasks by their input, so it would leave a few tasks to produce all the output. Small
+    inputs get one task per core, and others at least the session's shuffle width.
     """
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if not fits_broadcast(rows):
+        tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
