@@ -47,5 +47,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to start, far cheaper at a ledger's size."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

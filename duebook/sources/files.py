@@ -47,12 +47,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a new file, which readers see either whole or not at all."""
         draft = self._hadoop_path(self.path(f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._hadoop_path(self.path(name))

@@ -149,5 +149,5 @@ class TableStore:
     def _add_manifest(self, **entries: dict) -> None:
         version = self._manifest["version"] + 1
         manifest = {**self._manifest, **entries, "version": version}
-        self._folder.create_text(f"_commits/{version:010d}.json", json.dumps(manifest))
+        self._folder.create(f"_commits/{version:010d}.json", json.dumps(manifest).encode())
         self._manifest = manifest
