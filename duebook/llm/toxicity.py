@@ -3,7 +3,8 @@
 A sentence offends with a chance that is logistic in its words and their beginnings. A document is
 toxic if any sentence offends, so its score is the noisy-or ``1 - prod(1 - chance)``. Fitting that
 score to the labels makes the model find out which sentences are to blame. Weights are sparse and
-never negative: harmless words around an insult don't excuse it.
+never negative: harmless words around an insult don't excuse it. A weight costs more the less its
+feature stands out in the labels, so that rare words can't explain single documents away.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ STEM_BYTES = (4, 5, 6, 7)
 # A feature is considered if toxic documents hold it this many times as often as the others.
 MIN_LIFT = 3.0
 MAX_FEATURES = 2**15
-SPARSITY = 0.1
+SPARSITY = 0.05
 RIDGE = 0.002
-START_BIAS = -6.0
+START_BIAS, PRIOR_BIAS = -6.0, -12.0
 
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 _RESULT = "score double, offending array<struct<start long, end long, score double>>"
@@ -49,9 +50,9 @@ def fit_toxicity(
     Null labels and texts teach nothing. Without toxic examples, every text scores near 0.
     """
     sample = Sample.draw(documents, labels, "toxic", size)
-    features = _telling_features(sample)
-    bags = _Bags(sample, features)
-    fitted = minimise(bags.loss, np.append(np.full(len(features), 0.1), START_BIAS), 1e-5)
+    features, surprise = _telling_features(sample)
+    bags = _Bags(sample, features, costs=SPARSITY / surprise**2)
+    fitted = minimise(bags.loss, np.append(np.full(len(features), 0.1), START_BIAS), 1e-4)
     weights = fitted[:-1] ** 2
     return ToxicityModel(features[weights > 1e-3], weights[weights > 1e-3], float(fitted[-1]))
 
@@ -117,8 +118,11 @@ def _features_by_text(texts: pa.Array) -> np.ndarray:
     return np.concatenate([distinct(part.ravel()) for part in parts])
 
 
-def _telling_features(sample: Sample) -> np.ndarray:
-    """The features that are most clearly over-represented in toxic documents."""
+def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents hold more often than others, and how surprising that is.
+
+    The surprise is a log likelihood ratio, scaled to be about 1 for the luckiest idle feature.
+    """
     toxic, others = sample.texts.filter(sample.labels > 0), sample.texts.filter(sample.labels <= 0)
     held = np.sort(np.concatenate([_features_by_text(toxic[part]) for part in chunks(toxic)]))
     features = distinct(held[1:][held[1:] == held[:-1]])
@@ -127,15 +131,18 @@ def _telling_features(sample: Sample) -> np.ndarray:
     for part in chunks(others):
         held = np.sort(_features_by_text(others[part]))
         in_others += np.searchsorted(held, features, "right") - np.searchsorted(held, features)
-    lift = (in_toxic / (len(toxic) + 1)) / ((in_others + 0.5) / (len(others) + 1))
-    best = np.argsort(-in_toxic * np.log(lift), kind="stable")
-    return features[best[lift[best] >= MIN_LIFT][:MAX_FEATURES]]
+    toxic_rate, other_rate = in_toxic / (len(toxic) + 1), (in_others + 0.5) / (len(others) + 1)
+    rate = (in_toxic + in_others + 0.5) / (len(sample.texts) + 2)
+    evidence = in_toxic * np.log(toxic_rate / rate) + (in_others + 0.5) * np.log(other_rate / rate)
+    best = np.argsort(-evidence, kind="stable")
+    best = best[toxic_rate[best] >= MIN_LIFT * other_rate[best]][:MAX_FEATURES]
+    return features[best], evidence[best] / np.log(len(features) + 2)
 
 
 class _Bags:
     """The sample as bags of sentences. Those without a feature are all alike, and only counted."""
 
-    def __init__(self, sample: Sample, features: np.ndarray) -> None:
+    def __init__(self, sample: Sample, features: np.ndarray, costs: np.ndarray) -> None:
         holders, found, owners, seen = [], [], [], 0
         for part in chunks(sample.texts):
             sentences = _Sentences(sample.texts[part])
@@ -148,7 +155,7 @@ class _Bags:
         marked, self._holders = np.unique(np.concatenate(holders), return_inverse=True)
         self._found, self._owners = np.concatenate(found).astype(np.int64), all_owners[marked]
         self._plain = np.bincount(np.delete(all_owners, marked), minlength=len(sample.texts))
-        self._toxic, self._weights = sample.labels > 0, sample.weights
+        self._toxic, self._weights, self._costs = sample.labels > 0, sample.weights, costs
 
     def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised log loss and its gradient, for the weights' square roots and the bias."""
@@ -160,11 +167,11 @@ class _Bags:
         totals = totals + self._plain * np.logaddexp(0, bias) + 1e-9
         scores = -np.expm1(-totals)
         value = self._weights @ np.where(self._toxic, -np.log(scores), totals)
-        value += SPARSITY * weights.sum() + RIDGE * (weights @ weights + (bias - 2 * START_BIAS) ** 2)
+        value += self._costs @ weights + RIDGE * (weights @ weights + (bias - PRIOR_BIAS) ** 2)
 
         by_total = self._weights * np.where(self._toxic, 1 - 1 / scores, 1)
         by_odds = by_total[self._owners] * np.exp(odds - hazards)
         by_weight = np.bincount(self._found, by_odds[self._holders], len(roots))
-        by_root = 2 * roots * (by_weight + SPARSITY + 2 * RIDGE * weights)
+        by_root = 2 * roots * (by_weight + self._costs + 2 * RIDGE * weights)
         by_bias = by_odds.sum() + by_total @ self._plain * sigmoid(bias)
-        return value, np.append(by_root, by_bias + 2 * RIDGE * (bias - 2 * START_BIAS))
+        return value, np.append(by_root, by_bias + 2 * RIDGE * (bias - PRIOR_BIAS))
