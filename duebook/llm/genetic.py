@@ -56,7 +56,8 @@ class Island:
         """A child with some well-filled bins of the donor and the undisturbed bins of the receiver.
 
         The receiver's bins that hold a second copy of an injected item are dissolved. So, as a
-        mutation, are a few of its emptier bins. The displaced items are put back by best fit.
+        mutation, are a few of its emptier bins. The displaced items may take the place of shorter
+        ones, and those that are then left over are put back by best fit.
         """
         fullest_first = np.argsort(-self._fills(donor), kind="stable")
         injected = np.isin(donor, self._some_of_first(fullest_first, INJECTED_BINS))
@@ -64,7 +65,8 @@ class Island:
         mutated = [emptiest_first[0], *self._some_of_first(emptiest_first, MUTATED_BINS)]
         dissolved = np.isin(receiver, np.concatenate([receiver[injected], mutated]))
         child = np.where(dissolved, UNPLACED, receiver)
-        return self.best_fit(np.where(injected, donor + len(emptiest_first), child))
+        child = np.where(injected, donor + len(emptiest_first), child)
+        return self.best_fit(self._exchange(child))
 
     def best_fit(self, partial: np.ndarray, noise: float = ORDER_NOISE) -> np.ndarray:
         """Put each unplaced item, roughly longest first, into the fullest bin that has room."""
@@ -86,6 +88,20 @@ class Island:
             insort(open_bins, (room - length, chosen))
         return packing
 
+    def _exchange(self, partial: np.ndarray) -> np.ndarray:
+        """Swap each unplaced item for the shorter one whose bin that leaves with the least room."""
+        packing, placed = partial.copy(), partial != UNPLACED
+        # The added last bin, where UNPLACED points, has no room.
+        rooms = np.append(self.capacity - np.bincount(packing[placed], self.lengths[placed]), 0)
+        for item in self.random.permutation(np.flatnonzero(~placed)):
+            gains = self.lengths[item] - self.lengths
+            others = np.flatnonzero((gains > 0) & (gains <= rooms[packing]))
+            if len(others):
+                other = others[(rooms[packing[others]] - gains[others]).argmin()]
+                rooms[packing[other]] -= gains[other]
+                packing[item], packing[other] = packing[other], UNPLACED
+        return packing
+
     def _fills(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing, self.lengths)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from duebook.llm.tasks import chunks, record_batch, ship_library
+from duebook.llm.words import offsets_of, utf8
 
 PIECE_FIELDS = pa.schema(
     {
@@ -32,15 +35,20 @@ REMEMBERED_WORDS = 1_000_000
 # The remembered words are hashed again for each chunk, so chunks are large.
 WORDWISE_CHUNK_BYTES = 2**23
 # The tokenizer holds some hundred bytes for each token of a call.
-CALL_BYTES = 2**16
+CALL_BYTES = 2**13
+WORD_MARKER = "\x01"
+
+_LETTERS = bytes(chr(byte) in string.ascii_lowercase for byte in range(256))
+_SIGNS = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends a document.
 
-    The file is needed only where the job is submitted. Set ``wordwise`` for a tokenizer that drops
-    white space and never looks across it: it is then run on distinct words only.
+    The file is needed only where the job is submitted. Set ``wordwise`` for a tokenizer that
+    ignores case, drops white space, and looks neither across that nor from a letter to punctuation
+    after it. It is then run on distinct words only, which gives the same ids several times faster.
     """
 
     file: str | Path
@@ -100,6 +108,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Case matters in added tokens, and in whether a letter composes with the mark after it.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._delicate = "|".join([r"\pM", *(re.escape(token.content.lower()) for token in added)])
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -112,16 +123,42 @@ class _Encoder:
         return pa.concat_arrays(lists)
 
     def encode_wordwise(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
+        lowered = pc.ascii_lower(texts)
+        as_written = pc.match_substring_regex(lowered, self._delicate)
+        words = pc.ascii_split_whitespace(pc.if_else(as_written, texts, _spaced(lowered)))
         known = len(self._words)
         # A dictionary is in order of first appearance, so the new words come last.
         coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        vocabulary = pa.concat_arrays([self._ids, self.encode(coded.dictionary[known:])])
+        vocabulary = pa.concat_arrays([self._ids, *self._encode_words(coded.dictionary[known:])])
         by_word = vocabulary.take(coded.indices[known:])
         kept = len(vocabulary) if len(vocabulary) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
         self._words, self._ids = coded.dictionary[:kept], vocabulary[:kept]
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Many words cost half as much in one text. A rare character's token parts their ids."""
+        (marker,) = self.encode(pa.array([WORD_MARKER])).to_pylist()
+        for part in chunks(words, CALL_BYTES):
+            joined = "".join(f"{word} {WORD_MARKER} " for word in words[part].to_pylist())
+            ids = self.encode(pa.array([joined])).values.to_numpy()
+            ends = np.flatnonzero(np.isin(ids, marker))
+            if len(marker) == 1 and len(ends) == part.stop - part.start:
+                offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+            else:
+                yield self.encode(words[part])
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with a space between each of the letters a-z and punctuation that follows it."""
+    encoded = utf8(texts)
+    data, offsets = b"".join(encoded), offsets_of(list(map(len, encoded)))
+    letters, signs = (np.frombuffer(data.translate(kind), bool) for kind in (_LETTERS, _SIGNS))
+    gaps = np.flatnonzero(letters[:-1] & signs[1:]) + 1
+    spaced = np.insert(np.frombuffer(data, np.uint8), gaps, ord(" "))
+    offsets = (offsets + np.searchsorted(gaps, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
