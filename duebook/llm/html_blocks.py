@@ -19,12 +19,12 @@ UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 
 # Words by which a class, id or role names the article, or the furniture around it.
-ARTICLE_NAMES = frozenset("article entry main post story".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
@@ -32,7 +32,7 @@ FURNITURE_NAMES = frozenset(
     sponsored subscribe widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes its element, and doesn't name it.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category|layout)[-_]\S+|\b\w+-layout")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -44,6 +44,7 @@ class Block:
     link_density: float
     parent: int
     is_heading: bool
+    in_main: bool
     in_article: bool
     in_furniture: bool
 
@@ -67,7 +68,9 @@ class _Element(NamedTuple):
     unread: bool = False
     link: bool = False
     heading: bool = False
+    main: bool = False
     article: bool = False
+    form: bool = False
     furniture: bool = False
     article_header: bool = False
 
@@ -110,8 +113,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             owner = self._owner
-            furniture = owner.furniture or owner.article_header and not owner.heading
-            traits = (owner.parent, owner.heading, owner.article, furniture)
+            furniture = owner.furniture or owner.form or owner.article_header and not owner.heading
+            traits = (owner.parent, owner.heading, owner.main, owner.article, furniture)
             self.blocks.append(Block(text, self._link_chars / len(text), *traits))
         self._texts, self._link_chars, self._owner = [], 0, None
 
@@ -133,15 +136,19 @@ class _BlockReader(HTMLParser):
         article_header = outer.article and marks == {"header"}
         furniture = bool(marks) and not article_header
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._containers += is_block
+        contains = is_block and tag not in ("html", "body")
+        self._containers += contains
         return _Element(
             tag,
-            container=self._containers if is_block and tag not in ("html", "body") else outer.container,
+            container=self._containers if contains else outer.container,
             parent=outer.container if is_block else outer.parent,
             unread=outer.unread or tag in UNREAD_TAGS or bool(hidden) or furniture and not is_block,
             link=outer.link or tag == "a" and "href" in attributes,
             heading=outer.heading or tag in HEADING_TAGS,
-            article=outer.article or tag in ARTICLE_NAMES or bool(names & ARTICLE_NAMES),
+            main=outer.main or "main" in (tag, *names),
+            article=outer.article or tag == "article" or bool(names & ARTICLE_NAMES),
+            # Some sites wrap their whole page in one form.
+            form=tag == "form" or outer.form and tag not in ("article", "main"),
             furniture=outer.furniture or furniture,
             article_header=outer.article_header or article_header,
         )

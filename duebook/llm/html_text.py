@@ -10,6 +10,7 @@ than two, and a lack of stop words doesn't condemn it, so tables, code and other
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from enum import Enum, auto
 
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of one page that the two passes find good."""
-    blocks = read_blocks(html)
+    blocks = _marked_region(read_blocks(html))
     inside = _article_blocks(blocks)
     # An advert within an article says nothing about the paragraphs beside it.
     judged = [
@@ -70,8 +71,6 @@ def main_text(html: str) -> str:
         for block, within in zip(blocks, inside, strict=True)
         if not (within and block.in_furniture)
     ]
-    if any(block.in_article and verdict is not Verdict.BAD for block, _, verdict in judged):
-        judged = [each for each in judged if each[0].in_article]
     before, after = _nearest_decided(judged), reversed(list(_nearest_decided(reversed(judged))))
     return " ".join(
         block.text
@@ -96,12 +95,26 @@ def judge(block: Block, in_article: bool) -> Verdict:
     return Verdict.FAIR if in_article or stop_words >= FEW_STOP_WORDS else Verdict.BAD
 
 
+def _marked_region(blocks: list[Block]) -> list[Block]:
+    """The blocks that the page calls its article, or else its main part, if those have any text."""
+    for marked in ([b for b in blocks if b.in_article], [b for b in blocks if b.in_main]):
+        if any(judge(block, True) is not Verdict.BAD for block in marked):
+            return marked
+    return blocks
+
+
 def _article_blocks(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie in the article: as marked up, or else in an element that has good blocks."""
-    if any(block.in_article and not block.in_furniture for block in blocks):
-        return [block.in_article for block in blocks]
-    parents = {block.parent for block in blocks if judge(block, False) is Verdict.GOOD} - {0}
-    return [block.parent in parents for block in blocks]
+    """Which blocks lie in the article. Unmarked, it is the elements with good or else most text."""
+    if all(block.in_article for block in blocks):
+        return [True] * len(blocks)
+    parents = {block.parent for block in blocks if judge(block, False) is Verdict.GOOD}
+    if parents:
+        return [block.parent > 0 and block.parent in parents for block in blocks]
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.parent] += len(block.text) * (judge(block, True) is not Verdict.BAD)
+    ((largest, _),) = sizes.most_common(1)
+    return [block.parent == largest for block in blocks]
 
 
 def _nearest_decided(judged: Iterable[tuple[Block, bool, Verdict]]) -> Iterator[bool]:
