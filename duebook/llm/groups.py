@@ -2,50 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from duebook.llm.tasks import ship_library
 from duebook.plans.joins import salted_join
-from duebook.plans.sizing import fits_broadcast, piece_rows
+from duebook.plans.sizing import piece_rows
 from duebook.plans.workspace import materialize, spool
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, which have an ``id``, to a stored table with one row per ``key``.
+@dataclass(frozen=True)
+class Summary:
+    """A stored table with one row per ``key``, and the number of ``members`` of its largest group."""
 
-    The summary counts each group's ``members``, so the groups that need salting are known exactly.
-    """
-    if fits_broadcast(summary):
-        return rows.join(summary, key, how)
-    pieces = F.col("members") / piece_rows(rows.sparkSession, 0)
-    loads = summary.select(key, pieces.alias("pieces"))
-    return salted_join(rows, summary, [key], how, row_id="id", loads=loads)
+    table: DataFrame
+    key: str
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, *aggregates: Column, having: str = "true") -> Summary:
+        """Aggregate the rows now, and keep the groups that meet the condition."""
+        groups = rows.groupBy(key).agg(F.count("*").alias("members"), *aggregates).where(having)
+        stored, largest = spool_measuring(groups, f"by-{key}", F.max("members"))
+        return cls(stored, key, largest or 0)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add to rows, which have an ``id``, their group's columns. Oversized groups are salted."""
+        limit = piece_rows(rows.sparkSession, self.largest)
+        if self.largest <= limit:
+            return rows.join(self.table, self.key, how)
+        loads = self.table.select(self.key, (F.col("members") / limit).alias("pieces"))
+        return salted_join(rows, self.table, [self.key], how, row_id="id", loads=loads)
+
+
+def spool_measuring(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, int | None]:
+    """Store the rows, and take one aggregate of them in the same pass."""
+    seen = Observation()
+    stored = spool(rows.observe(seen, aggregate.alias("value")), purpose)
+    return stored, seen.get["value"]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links ``(id, root)`` into one row per id whose ``root`` is the least id it can reach.
 
-    The least id of a component has no row. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until only stars are left; neither adds links, and long chains halve in each step.
+    The least id of a component has no row. Each task first contracts its own bounded piece of the
+    links. Large-star and small-star steps (Kiveris et al., 2014) then merge the pieces until only
+    stars are left; neither step adds links, and long chains halve in each.
     """
-    ends = F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root")
-    links = materialize(links.where(F.col("id") != F.col("root")).select(*ends).distinct())
-    while True:
-        nodes = _least_neighbours(links.union(_reversed(links)))
-        if nodes.where((F.col("least") < F.col("root")) & (F.col("members") > 1)).isEmpty():
-            return links
-        lowered = join_summary(links, nodes, "root").withColumn("root", F.least("root", "least"))
-        upward = materialize(_reversed(lowered))
-        nodes = _least_neighbours(upward)
-        moved = join_summary(upward, nodes, "root").select("id", "least")
-        merged = moved.union(nodes.select("root", "least")).toDF("id", "root")
-        links = materialize(merged.where(F.col("id") != F.col("root")).distinct())
+    ship_library(links.sparkSession)
+    links, count = spool_measuring(links, "links", F.count("*"))
+    pieces = max(1, math.ceil(count / piece_rows(links.sparkSession, count)))
+    links = links.repartition(pieces).mapInArrow(_contract, "id long, root long")
+    links = spool(links, "stars")
+    while pieces > 1:
+        nodes = Summary.of(links.union(_reversed(links)), "root", F.min("id").alias("least"))
+        if nodes.table.where((F.col("least") < F.col("root")) & (F.col("members") > 1)).isEmpty():
+            break
+        upward = materialize(_reversed(nodes.join(links).withColumn("root", F.least("root", "least"))))
+        nodes = Summary.of(upward, "root", F.min("id").alias("least"))
+        merged = nodes.join(upward).select("id", "least").union(nodes.table.select("root", "least"))
+        links = materialize(merged.toDF("id", "root").where(F.col("id") != F.col("root")).distinct())
+    return links
 
 
-def _reversed(links: DataFrame) -> DataFrame:
-    return links.select("root", "id").toDF("id", "root")
+def least_reachable(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in two rows of link ends, and the least id that each of them reaches."""
+    ids, places = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (roots[places[0]] != roots[places[1]]).any():
+        np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return ids, ids[roots]
+
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        ids, roots = least_reachable(np.hstack(ends))
+        yield pa.record_batch({"id": ids[ids != roots], "root": roots[ids != roots]})
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    nodes = links.groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("members"))
-    return spool(nodes, "neighbours")
+
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.select("root", "id").toDF("id", "root")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import row_key
-from duebook.llm.groups import join_summary
+from duebook.llm.groups import Summary, spool_measuring
 from duebook.llm.perfect_hash import PerfectHash
 from duebook.llm.tasks import annotate, unused_name
 from duebook.llm.words import offsets_of, owners_of, utf8
@@ -81,8 +81,8 @@ class LineIndex:
         """Index the keys of at least ``min_chars`` that two or more documents hold."""
         lines = _line_rows(documents, min_chars).groupBy("high", "low")
         lines = lines.agg(F.count_distinct("id").alias("count"), F.max("id").alias("keeper"))
-        repeated = spool(lines.where(F.col("count") > 1), "repeated-lines")
-        shard_count = max(1, math.ceil(repeated.count() / shard_lines))
+        repeated, count = spool_measuring(lines.where(F.col("count") > 1), "lines", F.count("*"))
+        shard_count = max(1, math.ceil(count / shard_lines))
         columns = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD_ARRAYS)])
         shards = repeated.withColumn("shard", F.pmod("high", F.lit(shard_count))).groupBy("shard")
         stored = spool(shards.applyInArrow(_build_shard, columns), "line-index")
@@ -120,11 +120,10 @@ class LineIndex:
 
         home = F.pmod("high", F.lit(self.shard_count))
         probes = spool(_line_rows(documents, self.min_chars).withColumn("shard", home), "probes")
-        loads = spool(probes.groupBy("shard").agg(F.count("*").alias("members")), "shard-loads")
+        loads = Summary.of(probes, "shard")
         copies = F.ceil(F.col("members") / self.shard_lines)
-        asked = join_summary(probes, loads, "shard")
-        asked = asked.withColumn("copy", F.pmod(F.xxhash64("row", "number"), copies))
-        copied = self.shards.join(loads.toDF(*loads.columns), "shard")
+        asked = loads.join(probes).withColumn("copy", F.pmod(F.xxhash64("row", "number"), copies))
+        copied = self.shards.join(loads.table.toDF("shard", "members"), "shard")
         copied = copied.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         key, numbers = unused_name(documents, "key"), unused_name(documents, "numbers")
         dropped = (

@@ -17,7 +17,7 @@ No task gets more than a bounded *tile* of a cell. Larger cells are settled in t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.groups import connected_components, join_summary
+from duebook.llm.groups import Summary, connected_components, least_reachable, spool_measuring
 from duebook.llm.similarity import Similarity
 from duebook.llm.tasks import annotate, map_groups
 from duebook.plans.workspace import materialize, spool
@@ -55,14 +55,11 @@ def find_near_duplicates(
     sketches = spool(sketched, "sketches")
 
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = linkable.groupBy("digest").agg(
-        F.min("id").alias("root"), F.count("*").alias("members"), F.first("buckets").alias("buckets")
-    )
-    sets = spool(sets, "distinct-sets")
-    copied = spool(sets.where(F.col("members") > 1).drop("buckets"), "copied-sets")
-    copies = join_summary(linkable.select("id", "digest"), copied, "digest").select("id", "root")
+    sets = Summary.of(linkable, "digest", F.min("id").alias("root"), F.first("buckets").alias("bands"))
+    copied = replace(sets, table=sets.table.where(F.col("members") > 1).drop("bands"))
+    copies = copied.join(linkable.select("id", "digest")).select("id", "root")
 
-    banded = sets.select(F.col("root").alias("id"), F.explode("buckets").alias("bucket"))
+    banded = sets.table.select(F.col("root").alias("id"), F.explode("bands").alias("bucket"))
     links = _Verifier(similarity, block_documents).links(banded, texts)
     component = F.coalesce("root", "id")
     return sketches.join(connected_components(copies.union(links)), "id", "left").select(
@@ -92,17 +89,15 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> tuple[list, list, list]:
 
 def _cells(memberships: DataFrame) -> DataFrame:
     """Rows ``(pivot, id)`` such that any two ids of one ``bucket`` have a pivot in common."""
-    members = F.count("*").alias("members")
-    buckets = memberships.groupBy("bucket").agg(members).where(F.col("members") > 1)
     documents = (
-        join_summary(memberships, spool(buckets, "buckets"), "bucket")
+        Summary.of(memberships, "bucket", having="members > 1")
+        .join(memberships)
         .groupBy("id")
         .agg(F.sum("members").alias("centrality"), F.collect_list("bucket").alias("buckets"))
     )
-    shared = materialize(documents).select("id", "centrality", F.explode("buckets").alias("bucket"))
+    shared = spool(documents.select("id", "centrality", F.explode("buckets").alias("bucket")), "shared")
     pivot = F.max(F.struct("centrality", "id"))["id"].alias("pivot")
-    pivots = spool(shared.groupBy("bucket").agg(pivot, members), "pivots")
-    return join_summary(shared, pivots, "bucket").select("pivot", "id").distinct()
+    return Summary.of(shared, "bucket", pivot).join(shared).select("pivot", "id").distinct()
 
 
 def _own_block(blocks: Column) -> Column:
@@ -137,22 +132,19 @@ class _Verifier:
         by_bytes = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(0.25))
         load = F.greatest(F.lit(1 / self.block_documents), by_bytes)
         members = spool(_cells(memberships).join(texts, "id").withColumn("load", load), "cells")
-        sizes = members.groupBy("pivot").agg(
-            F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks")
-        )
-        large = spool(sizes.where(F.col("blocks") > 1), "large-cells")
+        large = Summary.of(members, "pivot", F.ceil(F.sum("load")).alias("blocks"), having="blocks > 1")
         blocks = F.coalesce("blocks", F.lit(1))
         tiles = F.when(F.col("id") == F.col("pivot"), _all_blocks(blocks))
         tiles = tiles.otherwise(F.array(_own_block(blocks)))
-        placed = join_summary(members, large, "pivot", "left")
-        verdicts = spool(self._verify(placed, tiles, is_split=blocks > 1), "verdicts")
+        verdicts = self._verify(large.join(members, "left"), tiles, is_split=blocks > 1)
+        verdicts, loose_count = spool_measuring(verdicts, "verdicts", F.count_if("loose"))
 
         links, loose = verdicts.select("id", "root"), verdicts.where("loose").drop("root")
-        if loose.isEmpty():
+        if not loose_count:
             return links, None
-        open_cells = spool(large.join(loose.select("pivot").distinct(), "pivot"), "open-cells")
-        unsettled = join_summary(members, open_cells, "pivot").drop("members")
-        return links, unsettled.join(loose.distinct(), ["pivot", "id"], "left")
+        open_cells = large.table.join(loose.select("pivot").distinct(), "pivot")
+        unsettled = replace(large, table=spool(open_cells, "open-cells")).join(members)
+        return links, unsettled.drop("members").join(loose, ["pivot", "id"], "left")
 
     def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
         """Rows ``(id, bucket)`` for each shingle that could be the rarest that a linked pair shares.
@@ -169,27 +161,21 @@ class _Verifier:
         held = sets.withColumn("size", F.size("shingles").cast("long")).select(
             "id", "version", "size", F.explode("shingles").alias("bucket")
         )
-        counts = held.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.min("size").alias("smallest")
-        )
-        shared = join_summary(held, spool(counts.where(F.col("members") > 1), "shingles"), "bucket")
+        counts = Summary.of(held, "bucket", F.min("size").alias("smallest"), having="members > 1")
         common_first = Window.partitionBy("id", "version").orderBy(F.desc("members"), "bucket")
-        ranked = shared.withColumn("left", F.row_number().over(common_first).cast("long"))
+        ranked = counts.join(held).withColumn("left", F.row_number().over(common_first).cast("long"))
         union = F.greatest("size", F.col("size") - F.col("left") + F.col("smallest"))
         possible = 100 * F.col("left") >= self.similarity.percent * union
         return materialize(ranked.where(possible).select("id", "bucket"))
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         """The links between each block of loose members and each block of their cell."""
-        sizes = members.groupBy("pivot").agg(
-            F.count("*").alias("members"),
-            F.ceil(F.sum(F.when(F.col("loose"), F.col("load")))).alias("loose_blocks"),
-        )
+        loose_blocks = F.ceil(F.sum(F.when(F.col("loose"), F.col("load")))).alias("loose_blocks")
         rows, columns = F.col("loose_blocks"), F.col("blocks")
         as_member = F.transform(_all_blocks(rows), lambda row: row * columns + _own_block(columns))
         as_loose = F.transform(_all_blocks(columns), lambda at: _own_block(rows) * columns + at)
         tiles = F.when(F.col("loose"), F.array_union(as_member, as_loose)).otherwise(as_member)
-        placed = join_summary(members, spool(sizes, "open-cells"), "pivot")
+        placed = Summary.of(members, "pivot", loose_blocks).join(members)
         return self._verify(placed, tiles, is_split=F.lit(False)).select("id", "root")
 
     def _verify(self, members: DataFrame, tiles: Column, is_split: Column) -> DataFrame:
@@ -206,10 +192,8 @@ class _Verifier:
         ids = np.array([member["id"] for member in members])
         sets = self.similarity.sets(pa.array([member["text"] for member in members], pa.string()))
         has_words = np.array([len(shingles) > 0 for shingles in sets])
-        linked = self.similarity.linked(sets) & has_words | (ids[:, None] == ids)
-        roots = ids
-        while ((lower := np.where(linked, roots, ids.max()).min(axis=1)) < roots).any():
-            roots = lower
+        linked = self.similarity.linked(sets) & has_words | np.eye(len(ids), dtype=bool)
+        ids, roots = least_reachable(ids[np.stack(np.nonzero(linked))])
         loose = is_split & ~np.isin(roots, roots[ids == pivot])
         for at in np.flatnonzero(loose | (roots != ids)):
             yield pivot, int(ids[at]), int(roots[at]), bool(loose[at])

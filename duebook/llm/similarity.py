@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from duebook.llm.words import GOLDEN, Words, distinct, mix, offsets_of, owners_of
 
 EMPTY_BIN = np.iinfo(np.uint64).max
+VALUE_BITS = 44
 MATRIX_COLUMNS = 8_192
 
 
@@ -64,23 +66,32 @@ class Similarity:
 
 
 def fast_sketch(elements: np.ndarray, bins: int) -> np.ndarray:
-    """The fast similarity sketch of a non-empty set (Dahlgaard, Knudsen and Thorup, 2017).
+    """The fast similarity sketch of a non-empty set of hashes (Dahlgaard et al., 2017).
 
     Each pass throws every element into a hashed bin, and a bin keeps the least value of the first
     pass that reaches it. Pass ``bins + b`` throws all elements into bin ``b``, so none stays empty.
     Two sketches agree in a bin with the Jaccard similarity as its chance, and the number of such
     bins obeys Chernoff bounds. The expected work is ``len(elements) + bins * log(bins)``.
     """
-    sketch = np.full(bins, EMPTY_BIN)
+    sketch = np.full(bins, EMPTY_BIN, np.uint64)
     at_once = math.ceil(bins * (math.log(bins) + 2) / len(elements))
-    for first in range(0, 2 * bins, at_once):
-        passes = np.arange(first, min(first + at_once, 2 * bins), dtype=np.uint64)[:, None]
-        hashed = mix(elements + passes * GOLDEN)
-        chosen = np.where(passes < bins, (hashed & 0xFFFFFF) * bins >> 24, passes - bins)
-        np.minimum.at(sketch, chosen.view(np.int64).ravel(), (passes << 40 | hashed >> 24).ravel())
+    multipliers, ranks = _passes(bins)
+    for first in range(0, bins, at_once):
+        passes = slice(first, min(first + at_once, bins))
+        hashed = elements * multipliers[passes] >> 64 - VALUE_BITS
+        chosen = (hashed * bins >> VALUE_BITS).view(np.int64)
+        np.minimum.at(sketch, chosen.ravel(), (hashed | ranks[passes]).ravel())
         if sketch.max() < EMPTY_BIN:
-            break
-    return sketch
+            return sketch
+    last_resort = (elements * multipliers[bins:] >> 64 - VALUE_BITS | ranks[bins:]).min(axis=1)
+    return np.minimum(sketch, last_resort)
+
+
+@cache
+def _passes(bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pass: an odd multiplier as its hash function, and its number above the value bits."""
+    numbers = np.arange(1, 2 * bins + 1, dtype=np.uint64)[:, None]
+    return mix(numbers * GOLDEN) | 1, numbers << VALUE_BITS
 
 
 def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
