@@ -31,7 +31,7 @@ PIECE_FIELDS = pa.schema(
         "ids": pa.binary(),
     }
 )
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 # The remembered words are hashed again for each chunk, so chunks are large.
 WORDWISE_CHUNK_BYTES = 2**23
 # The tokenizer holds some hundred bytes for each token of a call.
