@@ -22,6 +22,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.numbers import or_zero
 from duebook.llm.corpus import row_key
 from duebook.plans.sizing import spread_out
 from duebook.plans.workspace import materialize, spool
@@ -200,10 +201,11 @@ def _segments(documents: DataFrame, items: _Benchmark) -> DataFrame:
 
 def _windows(segments: DataFrame, items: _Benchmark) -> DataFrame:
     """The fingerprint of each window that holds the weight which an item of its size needs."""
-    added = {"known": F.coalesce("weight", F.lit(0)), **items.counters.of("word_hash")}
+    added = {"known": or_zero("weight"), **items.counters.of("word_hash")}
     so_far = Window.partitionBy("row", "origin").orderBy("place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    totals = F.struct(*(F.sum(value).over(so_far).alias(name) for name, value in added.items()))
+    # With nulls ruled out, the generated loop over windows is short enough for the JVM to compile.
+    totals = F.struct(*(or_zero(F.sum(added[name]).over(so_far)).alias(name) for name in added))
     zeros = F.struct(*(F.lit(0).cast("long").alias(name) for name in added))
     summed = (
         _word_rows(segments, items.rule)
@@ -232,7 +234,8 @@ def _windows(segments: DataFrame, items: _Benchmark) -> DataFrame:
         .withColumn("n_words", F.least("size", length - start))
         .withColumn("n_shingles", F.col("n_words") - (items.rule.shingle_words - 1))
         .where(sums[start + F.col("n_shingles")]["known"] - sums[start]["known"] >= F.col("needed"))
-        .withColumns({"before": sums[start], "after": sums[start + F.col("n_words")]})
+        .withColumn("before", F.coalesce(sums[start], zeros))
+        .withColumn("after", F.coalesce(sums[start + F.col("n_words")], zeros))
         .withColumn("window_print", items.counters.fingerprint(inside, F.col("n_words")))
     )
 
