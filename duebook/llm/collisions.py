@@ -1,4 +1,4 @@
-"""Nearest neighbours in one block of vectors, by query-aware collision counting (Huang et al., 2015).
+"""Neighbours in one block of vectors, by query-aware collision counting (Huang et al., 2015).
 
 Each random projection is a sorted array of the vectors. A vector *collides* with a query in a
 projection if it lies in a window around the query's own value there, and near vectors collide in
@@ -60,10 +60,10 @@ class CollisionIndex:
         self._rows = np.arange(search.projections)[:, None]
         places = (self._rows, np.arange(len(ids)) // self._page_size + 1, order // 64)
         bits = np.uint64(1) << (order % 64).astype(np.uint64)
-        np.add.at(pages.reshape(-1), np.ravel_multi_index(places, pages.shape).ravel(), bits.ravel())
+        np.add.at(pages.ravel(), np.ravel_multi_index(places, pages.shape).ravel(), bits.ravel())
         self._before = np.cumsum(pages, axis=1, out=pages)
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[list[tuple[int, float]]]:
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[list[tuple]]:
         """For each query, the ``k`` best (id, cosine) found among the vectors of other ids.
 
         A query's radius grows until its k-th neighbour lies within it, or all vectors are verified.
@@ -99,7 +99,8 @@ class CollisionIndex:
         counts = []
         for start in range(0, len(radii), QUERIES_AT_ONCE):
             some = slice(start, start + QUERIES_AT_ONCE)
-            windows = self._before[self._rows, end[:, some]] ^ self._before[self._rows, first[:, some]]
+            windows = self._before[self._rows, end[:, some]]
+            windows ^= self._before[self._rows, first[:, some]]
             counts.append(_count_bits(windows)[:, : len(self._ids)])
         return np.concatenate(counts)
 

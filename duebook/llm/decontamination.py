@@ -30,6 +30,7 @@ from duebook.plans.workspace import materialize, spool
 # Weights run from 1 to this, and are carried in the low byte of their shingle's hash.
 FULL_WEIGHT = 255
 SEGMENT_WORDS = 128
+TASK_WORDS = 500_000
 # A benchmark table of more values than this is joined by a shuffle.
 MAX_BROADCAST_VALUES = 4_000_000
 
@@ -146,14 +147,17 @@ class _Benchmark:
         self.segment_words = self.stride + longest
         self.counters = _BitCounters(16 if self.segment_words < 2**14 else 32)
 
-        places = _word_rows(items, rule)
+        # The session's shuffles are sized for the corpus, which is far larger than any benchmark.
+        tasks = 1 + words // TASK_WORDS
+        places = _word_rows(items.coalesce(tasks), rule)
         held = places.where(F.col("place") <= F.col("size") - rule.shingle_words)
         rarity = F.log1p(count / F.count_distinct("item")) / F.log1p(F.lit(max(count, 1)))
         weights = held.groupBy("shingle").agg(F.ceil(FULL_WEIGHT * rarity).alias("weight"))
-        self.weights = _broadcast_if_small(materialize(weights), words)
+        self.weights = _broadcast_if_small(materialize(weights.coalesce(tasks)), words)
 
         sets = held.join(self.weights, "shingle").groupBy("item", "item_id", "size")
-        sets = materialize(sets.agg(F.collect_set(_weighted_shingle()).alias("wanted")))
+        sets = sets.agg(F.collect_set(_weighted_shingle()).alias("wanted"))
+        sets = materialize(sets.coalesce(tasks))
         self.shingle_sets = _broadcast_if_small(sets.drop("size"), words)
         # Items of n words in all have fewer than sqrt(2n) different sizes.
         lightest = sets.groupBy("size").agg(F.min(_total_weight(F.col("wanted")))).collect()
@@ -298,7 +302,7 @@ def _index_key(value: Column) -> Column:
 
 
 def _bit_flips(bits: int, at_most: int) -> list[int]:
-    choices = (chosen for count in range(at_most + 1) for chosen in combinations(range(bits), count))
+    choices = (some for count in range(at_most + 1) for some in combinations(range(bits), count))
     return [sum(1 << bit for bit in chosen) for chosen in choices]
 
 

@@ -25,7 +25,7 @@ class Island:
     random: np.random.Generator
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """The population after breeding, best first. It stops at a provably least number of bins."""
+        """The population after breeding, best first. It stops at the lower bound."""
         unplaced = np.full(len(self.lengths), UNPLACED)
         population = sorted(population or [self.best_fit(unplaced, noise=0)], key=self.cost)[:size]
         fewest = self.lower_bound()

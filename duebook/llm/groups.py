@@ -19,7 +19,7 @@ from duebook.plans.workspace import materialize, spool
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored table with one row per ``key``, and the number of ``members`` of its largest group."""
+    """A stored table with one row per ``key``, and the most ``members`` that any group has."""
 
     table: DataFrame
     key: str
@@ -41,7 +41,9 @@ class Summary:
         return salted_join(rows, self.table, [self.key], how, row_id="id", loads=loads)
 
 
-def spool_measuring(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, int | None]:
+def spool_measuring(
+    rows: DataFrame, purpose: str, aggregate: Column
+) -> tuple[DataFrame, int | None]:
     """Store the rows, and take one aggregate of them in the same pass."""
     seen = Observation()
     stored = spool(rows.observe(seen, aggregate.alias("value")), purpose)
@@ -64,10 +66,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = Summary.of(links.union(_reversed(links)), "root", F.min("id").alias("least"))
         if nodes.table.where((F.col("least") < F.col("root")) & (F.col("members") > 1)).isEmpty():
             break
-        upward = materialize(_reversed(nodes.join(links).withColumn("root", F.least("root", "least"))))
+        lowered = nodes.join(links).withColumn("root", F.least("root", "least"))
+        upward = materialize(_reversed(lowered))
         nodes = Summary.of(upward, "root", F.min("id").alias("least"))
         merged = nodes.join(upward).select("id", "least").union(nodes.table.select("root", "least"))
-        links = materialize(merged.toDF("id", "root").where(F.col("id") != F.col("root")).distinct())
+        links = materialize(merged.toDF("id", "root").where("id <> root").distinct())
     return links
 
 

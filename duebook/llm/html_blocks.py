@@ -14,7 +14,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -26,10 +28,10 @@ SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 # Words by which a class, id or role names the article, or the furniture around it.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
+    social sponsor sponsored subscribe widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes its element, and doesn't name it.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category|layout)[-_]\S+|\b\w+-layout")

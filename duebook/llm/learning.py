@@ -6,6 +6,7 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,12 @@ class Sample:
         if not totals:
             return cls(pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0))
         most_rows, most_bytes = size.documents // len(totals), size.text_bytes // len(totals)
-        picks = (rated.where(rated.label == each).orderBy("draw").limit(most_rows) for each in totals)
+        classes = (rated.where(F.col("label") == label) for label in totals)
+        picks = (members.orderBy("draw").limit(most_rows) for members in classes)
         drawn = materialize(
             documents.select("doc_id", "text")
             .where(F.octet_length("text") <= most_bytes // 4)
-            .join(F.broadcast(reduce(lambda some, more: some.union(more), picks)), "doc_id")
+            .join(F.broadcast(reduce(DataFrame.union, picks)), "doc_id")
             .groupBy("label", "draw")
             .agg(F.max("text").alias("text"))
         )
@@ -63,8 +65,8 @@ class Sample:
         sizes = sizes.sort_by("draw").to_pandas()
         fitting = sizes["draw"][sizes.groupby("label")["bytes"].cumsum() <= most_bytes]
         last_draws = fitting.groupby(sizes["label"]).max().items()
-        within = ((drawn.label == int(each)) & (drawn.draw <= int(last)) for each, last in last_draws)
-        rows = drawn.where(reduce(lambda some, more: some | more, within, F.lit(False)))
+        within = ((drawn.label == each) & (drawn.draw <= last) for each, last in last_draws)
+        rows = drawn.where(reduce(or_, within, F.lit(False)))
         rows = rows.toArrow().sort_by("draw")
 
         found = rows["label"].to_numpy()

@@ -160,8 +160,8 @@ class _Scanner:
             found[text].extend(self._patterns[number].matches(hashes, hits, self._min_coverage))
         reported = [
             [
-                (match.license, match.coverage, *words.span(first + match.first, first + match.last))
-                for match in _without_overlaps(matches)
+                (each.license, each.coverage, *words.span(first + each.first, first + each.last))
+                for each in _without_overlaps(matches)
             ]
             for matches, first in zip(found, words.offsets.tolist(), strict=False)
         ]

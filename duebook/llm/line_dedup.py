@@ -197,7 +197,8 @@ def _line_rows(documents: DataFrame, min_chars: int) -> DataFrame:
         lines = pa.StructArray.from_arrays([*keys.T, numbers], ["high", "low", "number"])
         return [pa.ListArray.from_arrays(offsets, lines)]
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), row_key().alias("row"), "text")
+    holder = F.col("doc_id").cast("long").alias("id")
+    texts = documents.select(holder, row_key().alias("row"), "text")
     lines = annotate(texts, hashed, "lines array<struct<high long, low long, number int>>", "text")
     return lines.select("id", "row", F.inline("lines"))
 

@@ -55,7 +55,8 @@ def find_near_duplicates(
     sketches = spool(sketched, "sketches")
 
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = Summary.of(linkable, "digest", F.min("id").alias("root"), F.first("buckets").alias("bands"))
+    bands = F.first("buckets").alias("bands")
+    sets = Summary.of(linkable, "digest", F.min("id").alias("root"), bands)
     copied = replace(sets, table=sets.table.where(F.col("members") > 1).drop("bands"))
     copies = copied.join(linkable.select("id", "digest")).select("id", "root")
 
@@ -95,7 +96,8 @@ def _cells(memberships: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.sum("members").alias("centrality"), F.collect_list("bucket").alias("buckets"))
     )
-    shared = spool(documents.select("id", "centrality", F.explode("buckets").alias("bucket")), "shared")
+    shared = documents.select("id", "centrality", F.explode("buckets").alias("bucket"))
+    shared = spool(shared, "shared-buckets")
     pivot = F.max(F.struct("centrality", "id"))["id"].alias("pivot")
     return Summary.of(shared, "bucket", pivot).join(shared).select("pivot", "id").distinct()
 
@@ -132,7 +134,8 @@ class _Verifier:
         by_bytes = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(0.25))
         load = F.greatest(F.lit(1 / self.block_documents), by_bytes)
         members = spool(_cells(memberships).join(texts, "id").withColumn("load", load), "cells")
-        large = Summary.of(members, "pivot", F.ceil(F.sum("load")).alias("blocks"), having="blocks > 1")
+        needed = F.ceil(F.sum("load")).alias("blocks")
+        large = Summary.of(members, "pivot", needed, having="blocks > 1")
         blocks = F.coalesce("blocks", F.lit(1))
         tiles = F.when(F.col("id") == F.col("pivot"), _all_blocks(blocks))
         tiles = tiles.otherwise(F.array(_own_block(blocks)))
@@ -147,7 +150,7 @@ class _Verifier:
         return links, unsettled.drop("members").join(loose, ["pivot", "id"], "left")
 
     def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
-        """Rows ``(id, bucket)`` for each shingle that could be the rarest that a linked pair shares.
+        """Rows ``(id, bucket)`` for each shingle that could be the rarest of a linked pair.
 
         If it is, the pair shares at most the ``left`` shingles from it on in order of frequency,
         and its union holds the rarer ones besides all of the other document's.
@@ -163,7 +166,8 @@ class _Verifier:
         )
         counts = Summary.of(held, "bucket", F.min("size").alias("smallest"), having="members > 1")
         common_first = Window.partitionBy("id", "version").orderBy(F.desc("members"), "bucket")
-        ranked = counts.join(held).withColumn("left", F.row_number().over(common_first).cast("long"))
+        left = F.row_number().over(common_first).cast("long")
+        ranked = counts.join(held).withColumn("left", left)
         union = F.greatest("size", F.col("size") - F.col("left") + F.col("smallest"))
         possible = 100 * F.col("left") >= self.similarity.percent * union
         return materialize(ranked.where(possible).select("id", "bucket"))

@@ -7,7 +7,6 @@ queries, and a query's best results from all shards are merged.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double precision,
+    Both tables have ``vec_id`` and ``embedding``. The score is the cosine in double precision,
     and ties go to the smaller id. A query's candidates are the vectors of its length but not of its
     id, and it gets all of them if there are fewer than ``k``.
 
@@ -44,7 +43,7 @@ def nearest_neighbours(
     table is empty, so is the result.
     """
     ship_library(vectors.sparkSession)
-    shards, blocks = (max(1, math.ceil(rows.count() / block_vectors)) for rows in (vectors, queries))
+    shards, blocks = (1 + rows.count() // block_vectors for rows in (vectors, queries))
 
     def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         dealt = rows.where(F.col("vec_id").isNotNull() & (F.array_size("embedding") > 0)).select(

@@ -50,7 +50,8 @@ def pack_pieces(
     stored = spool(numbered, "pieces")
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     items = stored.select(length, F.col(key).alias("key"))
-    count, unfit = items.agg(F.count("*"), F.count_if(~F.col("length").between(0, max_tokens))).first()
+    fits = F.col("length").between(0, max_tokens)
+    count, unfit = items.agg(F.count("*"), F.count_if(~fits)).first()
     if unfit:
         raise ValueError(f"{unfit} pieces have a length outside 0 to {max_tokens}")
 
@@ -121,9 +122,8 @@ def _run_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evoluti
             }
         )
 
-    columns = (
-        "pool long, island int, length array<long>, population array<array<int>>, cost array<double>"
-    )
+    columns = """pool long, island int, length array<long>,
+        population array<array<int>>, cost array<double>"""
     grouped = spread_out(islands, "pool", "island").groupBy("pool", "island")
     return grouped.applyInArrow(evolve, columns)
 

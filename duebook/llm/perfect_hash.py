@@ -34,7 +34,8 @@ class PerfectHash:
             alone = np.bincount(places, minlength=size) == 1
             levels.append(np.packbits(alone, bitorder="little").view("<u8"))
             keys = keys[~alone[places]]
-        return cls(np.concatenate([np.empty(0, "<u8"), *levels]), offsets_of(list(map(len, levels))))
+        bits = np.concatenate([np.empty(0, "<u8"), *levels])
+        return cls(bits, offsets_of(list(map(len, levels))))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's slot. An unknown key gets -1 or the slot of some other key."""

@@ -29,7 +29,7 @@ _REPETITION = _LENGTH_CLASSES
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``thresholds[i]`` is the merit from which ``grades[i + 1]`` or better is the likelier case."""
+    """``thresholds[i]`` is the merit from which ``grades[i + 1]`` or better is likely."""
 
     weights: np.ndarray
     grades: np.ndarray
@@ -111,12 +111,16 @@ def _features(texts: pa.Array, first: int = 0) -> tuple[np.ndarray, np.ndarray,
     sizes = np.diff(words.offsets)
     endings = words.read(np.maximum(words.starts, words.ends - 2), np.minimum(words.lengths, 2))
     traits = (words.heads & 0xFF, endings, np.minimum(words.lengths, 32).astype(np.uint64))
-    hashes = np.stack([words.hashes, *(mix(each << 2 | kind) for kind, each in enumerate(traits, 1))])
+    hashes = np.stack(
+        [words.hashes, *(mix(each << 2 | kind) for kind, each in enumerate(traits, 1))]
+    )
     buckets = np.maximum((hashes >> 64 - FEATURE_BITS).view(np.int64), _REPETITION + 1)
 
     phrases = np.sort(words.owners << 40 | (words.grams(PHRASE_WORDS) >> 24).view(np.int64))
     repeaters = phrases[1:][phrases[1:] == phrases[:-1]] >> 40
-    keys = np.append(words.owners << FEATURE_BITS | buckets, repeaters << FEATURE_BITS | _REPETITION)
+    keys = np.append(
+        words.owners << FEATURE_BITS | buckets, repeaters << FEATURE_BITS | _REPETITION
+    )
     keys, counts = np.unique(keys, return_counts=True)
     owners, with_words = keys >> FEATURE_BITS, np.flatnonzero(sizes)
     return (

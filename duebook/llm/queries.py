@@ -23,8 +23,8 @@ QUERY_EVERY = 50
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document holds, with its place there."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,14 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repeated lines each document loses, and a checksum of the text that it keeps."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    checksum = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", checksum)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 80% of their four-word shingles."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+    documents = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=4))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

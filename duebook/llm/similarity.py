@@ -89,7 +89,7 @@ def fast_sketch(elements: np.ndarray, bins: int) -> np.ndarray:
 
 @cache
 def _passes(bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each pass: an odd multiplier as its hash function, and its number above the value bits."""
+    """For each pass: an odd multiplier to hash with, and its number above the value bits."""
     numbers = np.arange(1, 2 * bins + 1, dtype=np.uint64)[:, None]
     return mix(numbers * GOLDEN) | 1, numbers << VALUE_BITS
 

@@ -28,7 +28,7 @@ ARCHIVE_NAME = "duebook-tasks.zip"
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per Spark context.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there already.
+    A library that was imported from an archive came with ``--py-files`` and is there already.
     """
     root = Path(__file__).parents[1]
     context = spark.sparkContext

@@ -210,7 +210,9 @@ def _operand(tokens: deque[str]) -> Expression:
     elif token.isdecimal():
         return Constant(int(token))
     elif len(token) > 1 and token[0] in "'\"":
-        return Constant(re.sub(r"\\(.)", lambda found: _ESCAPES.get(found[1], found[1]), token[1:-1]))
+        return Constant(
+            re.sub(r"\\(.)", lambda found: _ESCAPES.get(found[1], found[1]), token[1:-1])
+        )
     elif token[0].isalpha():
         return Variable(token)
     raise TemplateError(f"Malformed expression at {token!r}")

@@ -72,7 +72,7 @@ class ChatTemplate:
         return "".join(output.texts), output.spans
 
     def escape(self, text: str) -> str:
-        """Put a backslash after each backslash and after the first character of a control string."""
+        """Put a backslash after each backslash, and into each control string."""
         return self._to_escape.sub(r"\g<0>\\", text) if self._needs_escape(text) else text
 
 

@@ -121,7 +121,9 @@ class Words:
 
     def span(self, first: int, last: int) -> tuple[int, int]:
         """Where the words ``first`` to ``last`` start and end in their text, in code points."""
-        places = np.array([self.text_starts[self.owners[first]], self.starts[first], self.ends[last]])
+        places = np.array(
+            [self.text_starts[self.owners[first]], self.starts[first], self.ends[last]]
+        )
         origin, start, end = (places - np.searchsorted(self._continuation_bytes, places)).tolist()
         return start - origin, end - origin
 
