@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. All but the last keep their input's columns."""
+    """Apply the stages to the folder's ``documents``. All but the last keep their columns."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir), name)
