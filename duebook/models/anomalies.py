@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.lending import is_late
 from duebook.functions.numbers import band_index, or_zero, share
 from duebook.functions.scorecard import has_scorecard_category
 from duebook.operators.measures import loan_tallies
@@ -12,19 +13,20 @@ from duebook.operators.relations import with_borrower
 from duebook.plans.workspace import materialize
 from duebook.policy import PAYMENT_STATUSES, SCORE_BAND_EDGES
 
-# The per-loan means that are compared, each as its total and its number of observations.
+# The per-loan means that are compared, each as its total, its sum of squares and its observations.
 SHARES = {
-    "missed_share": ("missed_count", "total_emis"),
-    "late_share": ("late_count", "total_emis"),
-    "irregular_status_share": ("irregular_count", "total_emis"),
+    "missed_share": ("missed_count", "missed_count", "total_emis"),
+    "late_share": ("late_count", "late_count", "total_emis"),
+    "irregular_status_share": ("irregular_count", "irregular_count", "total_emis"),
 }
-MEASUREMENTS = {"avg_days_late": ("late_days_sum", "late_days_count")}
+MEASUREMENTS = {"avg_days_late": ("late_days_sum", "late_days_squares", "late_days_count")}
 
-# No loan weighs more than this many observations, so a pooled account can't set its peers' norm.
-MAX_WEIGHT = 120
+# A loan's say in its peers' norm levels off near this many rows, so a pooled account can't set it.
+NORM_ROWS = 120
 
-# A smaller peer group is replaced by the whole book.
+# A smaller peer group is replaced by the whole book, and the result says so.
 MIN_PEERS = 30
+WHOLE_BOOK = "All loans"
 
 
 def payment_anomalies(
@@ -32,16 +34,18 @@ def payment_anomalies(
 ) -> DataFrame:
     """Loans at least ``threshold`` standard errors away from their peers in some signal.
 
-    Peers have the same product and credit score band. The standard error reflects both how many
-    payments the loan has and how much its peers differ from each other, so one miss in a young loan
-    raises no flag. Each loan shows its strongest signal, with its own and the peers' value.
+    Peers are the other loans of the same product and credit score band. The variance is the spread
+    between them, plus the sampling variance over all the loan's rows. So one miss in a young loan
+    raises no flag, and neither does a slight difference in a pooled account. Each loan shows its
+    strongest signal, its ``peer_group``, and its own and the peers' value.
     """
     observed = _observations(customers, loans, payments)
-    finding = F.struct("anomaly_score", "signal", "loan_value", "peer_value")
+    finding = F.struct("anomaly_score", "signal", "peer_group", "loan_value", "peer_value")
     shown = ["loan_id", "customer_id", "loan_category", "total_emis"]
     # There is one norm per product, band and signal: fewer than two hundred.
     return (
-        observed.join(F.broadcast(_peer_norms(observed)), ["peer_group", "signal"])
+        observed.join(F.broadcast(_peer_norms(observed)), ["group", "signal"])
+        .withColumn("peer_value", share(_of_peers("total"), _of_peers("weights")))
         .withColumn("anomaly_score", _standard_errors_from_peers())
         .where(F.col("anomaly_score") >= threshold)
         .groupBy(shown)
@@ -51,57 +55,77 @@ def payment_anomalies(
 
 
 def _observations(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per loan and ``signal`` that it has, with its ``loan_value`` and ``weight``."""
+    """One row per loan and ``signal`` that it has, with its ``loan_value`` and ``rows``."""
     peer_group = F.concat_ws(
         "/",
         F.when(has_scorecard_category(), F.col("loan_category")).otherwise("Other"),
         band_index(F.col("credit_score"), SCORE_BAND_EDGES).cast("string"),
     )
     grouped = with_borrower(loans, customers.select("customer_id", "credit_score"), "left").select(
-        "loan_id", "customer_id", "loan_category", peer_group.alias("peer_group")
+        "loan_id", "customer_id", "loan_category", peer_group.alias("group")
     )
     irregular = F.count_if(~F.col("payment_status").isin(*PAYMENT_STATUSES))
-    tallies = loan_tallies(payments, irregular.alias("irregular_count"))
+    squares = F.sum(F.when(is_late(), F.col("days_late") ** 2))
+    tallies = loan_tallies(
+        payments, irregular.alias("irregular_count"), squares.alias("late_days_squares")
+    )
     signals = [
         F.struct(
             F.lit(signal).alias("signal"),
             share(total, observations).alias("loan_value"),
-            F.least(observations, F.lit(MAX_WEIGHT)).alias("weight"),
+            share(squares, observations).alias("mean_square"),
+            F.col(observations).alias("rows"),
         )
-        for signal, (total, observations) in (SHARES | MEASUREMENTS).items()
+        for signal, (total, squares, observations) in (SHARES | MEASUREMENTS).items()
     ]
     histories = materialize(grouped.join(tallies, "loan_id"))
-    return histories.select("*", F.inline(F.array(signals))).where(F.col("weight") > 0)
+    return histories.select("*", F.inline(F.array(signals))).where(F.col("rows") > 0)
+
+
+def _contributions() -> dict[str, Column]:
+    """What a loan adds to each of the sums that describe its group."""
+    value, rows = F.col("loan_value"), F.col("rows")
+    weight = rows / (1 + rows / NORM_ROWS)
+    return {
+        "loans": F.lit(1),
+        "weights": weight,
+        "total": weight * value,
+        "squares": weight * value * value,
+        "scatter": weight * (F.col("mean_square") - value * value),
+        "noise": weight / rows,
+    }
 
 
 def _peer_norms(observed: DataFrame) -> DataFrame:
-    """Per peer group and signal: the mean, and the variance between loans per observation."""
-    value, weight = F.col("loan_value"), F.col("weight")
-    groups = observed.groupBy("peer_group", "signal").agg(
-        F.count("*").alias("loans"),
-        F.sum(weight).alias("weights"),
-        F.sum(weight * value).alias("total"),
-        F.sum(weight * value * value).alias("squares"),
-    )
+    """Per group and signal: the ``peer_group`` that it is held against, and that one's sums."""
+    sums = (F.sum(part).alias(name) for name, part in _contributions().items())
+    enough, whole_book = F.col("loans") >= MIN_PEERS, Window.partitionBy("signal")
+    norms = {
+        name: F.when(enough, F.col(name)).otherwise(F.sum(name).over(whole_book))
+        for name in _contributions()
+    }
+    norms["peer_group"] = F.when(enough, F.col("group")).otherwise(WHOLE_BOOK)
+    return observed.groupBy("group", "signal").agg(*sums).withColumns(norms)
 
-    def of_peers(name: str) -> Column:
-        whole_book = F.sum(name).over(Window.partitionBy("signal"))
-        return F.when(F.col("loans") >= MIN_PEERS, F.col(name)).otherwise(whole_book)
 
-    mean = of_peers("total") / of_peers("weights")
-    variance = share(of_peers("squares") - of_peers("total") * mean, of_peers("loans") - 1)
-    norm = (mean.alias("peer_value"), variance.alias("variance"))
-    return groups.select("peer_group", "signal", *norm)
+def _of_peers(name: str) -> Column:
+    return F.col(name) - _contributions()[name]
 
 
 def _standard_errors_from_peers() -> Column:
-    """A z-score. Rare events are far from normal, so shares use the quasi-binomial deviance."""
-    value, mean, variance = F.col("loan_value"), F.col("peer_value"), F.col("variance")
+    """A z-score. Rare events are far from normal, so shares use the binomial deviance."""
+    value, mean, weights = F.col("loan_value"), F.col("peer_value"), _of_peers("weights")
+    is_share = F.col("signal").isin(*SHARES)
+    # Half an event either way keeps what no peer has ever done from being infinitely surprising.
+    rate = (_of_peers("total") + 0.5) / (weights + 1)
+    scatter = share(_of_peers("scatter"), weights - _of_peers("noise"))
+    per_row = F.when(is_share, rate * (1 - rate)).otherwise(F.greatest(scatter, F.lit(1.0)))
+    seen_spread = F.abs(share(_of_peers("squares"), weights) - mean * mean)
+    between = F.greatest(seen_spread - per_row * share(_of_peers("noise"), weights), F.lit(0.0))
+    variance = between + per_row / F.col("rows") + share(seen_spread, _of_peers("loans"))
     deviance = 2 * sum(
         or_zero(seen * F.log(F.try_divide(seen, usual)))
-        for seen, usual in ((value, mean), (1 - value, 1 - mean))
+        for seen, usual in ((value, rate), (1 - value, 1 - rate))
     )
-    of_share = F.abs(deviance) / F.greatest(F.try_divide(variance, mean * (1 - mean)), F.lit(1.0))
-    of_measurement = (value - mean) ** 2 / F.greatest(variance, F.lit(1.0))
-    per_observation = F.when(F.col("signal").isin(*SHARES), of_share).otherwise(of_measurement)
-    return F.sqrt(per_observation * F.col("weight"))
+    distance = F.when(is_share, F.abs(deviance) * per_row).otherwise((value - mean) ** 2)
+    return F.sqrt(share(distance, variance))

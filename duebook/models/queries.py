@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models import anomalies, defaults, misses, score_bands, scorecard, segments
-from duebook.plans.workspace import new_folder, spool
+from duebook.plans.workspace import new_folder
 from duebook.sources.folder import DataFolder
+from duebook.sources.store import TableStore
 
 
 def default_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -41,7 +42,9 @@ def early_behaviour_model(
 def next_miss_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each recent instalment's chance of being missed, learned from earlier ones."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "miss-model")
-    backgrounds = spool(misses.instalment_backgrounds(data.loans, data.payments), "backgrounds")
+    # This working copy is never committed, so the model's store lists it as obsolete.
+    backgrounds = misses.instalment_backgrounds(data.loans, data.payments)
+    backgrounds = TableStore(spark, target).write("backgrounds", backgrounds)
     misses.train_next_miss_model(backgrounds, target)
     return misses.score_next_miss_model(backgrounds, target)
 

@@ -13,11 +13,11 @@ from duebook.operators.measures import add_up_defaults, borrower_default_counts
 from duebook.plans.sizing import collect_at_most, small_frame
 from duebook.plans.workspace import materialize
 
-# The cuts are chosen among this many runs of scores: more than any bureau's scale has values.
-MAX_RUNS = 2_048
+# The share of the greatest possible gain that the bands are proven to reach.
+PROVEN_SHARE = 0.99
 
-# A run beside a cut is divided this many ways before the cuts are chosen again.
-REFINEMENT = 64
+# Each pass divides the runs that are in doubt into about this many.
+RUNS_PER_PASS = 512
 
 COLUMNS = "band int, min_score int, max_score int, total_loans long, defaults long"
 
@@ -25,78 +25,98 @@ COLUMNS = "band int, min_score int, max_score int, total_loans long, defaults lo
 def learned_score_bands(loans: DataFrame, customers: DataFrame, bands: int = 6) -> DataFrame:
     """The contiguous score bands with the most variance of default rates between them, best first.
 
-    Spark reduces the book to counts per score, and the exact optimum is found on those. A finer
-    scale than ``MAX_RUNS`` values is cut coarsely first, and then ever more finely around each cut.
+    Spark counts loans per run of scores, and the best cuts between runs are found on those counts.
+    Runs are divided and counted again for as long as they lie beside a cut, or a cut inside one
+    could gain noticeably more.
     """
-    counts = add_up_defaults(borrower_default_counts(loans, customers), "credit_score")
-    runs = _runs(counts, "credit_score").take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        runs = _refined_runs(materialize(counts), bands)
+    counts = materialize(add_up_defaults(borrower_default_counts(loans, customers), "credit_score"))
+    splits = {-np.inf, 0.0, np.inf}
+    while True:
+        runs = _runs(counts, sorted(splits))
+        totals = np.array([run.total_loans for run in runs])
+        defaults = np.array([run.defaults for run in runs])
+        divisible = np.flatnonzero([run.min_score < run.max_score for run in runs])
+        cuts = best_cuts(totals, defaults, bands)
+        beside_cuts = np.intersect1d(divisible, [*cuts, *np.subtract(cuts, 1)])
+        if len(divisible):
+            divisible = np.union1d(beside_cuts, _runs_in_doubt(totals, defaults, divisible, bands))
+        if not len(divisible):
+            break
+        ways = 3 + RUNS_PER_PASS // len(divisible)
+        for at in divisible:
+            splits.update(np.linspace(runs[at].min_score, runs[at].max_score, ways).tolist())
     rows = [
         (
             band,
             runs[end - 1].min_score,
             runs[start].max_score,
-            sum(run.total_loans for run in runs[start:end]),
-            sum(run.defaults for run in runs[start:end]),
+            int(totals[start:end].sum()),
+            int(defaults[start:end].sum()),
         )
-        for band, (start, end) in enumerate(pairwise(_cut(runs, bands)), start=1)
+        for band, (start, end) in enumerate(pairwise(cuts), start=1)
     ]
     return small_frame(loans.sparkSession, rows, COLUMNS)
 
 
 def best_cuts(totals: np.ndarray, defaults: np.ndarray, bands: int) -> list[int]:
-    """The positions, from 0 to the length, that cut a sequence of counts into the best bands.
-
-    The variance between bands is greatest where the sum of ``defaults ** 2 / totals`` over them is.
-    Dynamic programming extends the best cutting of every prefix by one band at a time.
-    """
-    size = len(totals)
-    loans_before = np.concatenate([[0], totals.cumsum()]).astype(float)
-    defaults_before = np.concatenate([[0], defaults.cumsum()]).astype(float)
-    gains, last_cuts = np.array([0.0, *[-np.inf] * size]), []
-    for _ in range(min(bands, size)):
-        extended, last_cut = np.full(size + 1, -np.inf), np.zeros(size + 1, dtype=int)
-        for end in range(1, size + 1):
-            band_defaults = defaults_before[end] - defaults_before[:end]
-            options = gains[:end] + band_defaults**2 / (loans_before[end] - loans_before[:end])
-            last_cut[end] = options.argmax()
-            extended[end] = options[last_cut[end]]
-        gains = extended
-        last_cuts.append(last_cut)
-
-    cuts = [size]
-    for last_cut in reversed(last_cuts):
-        cuts.append(int(last_cut[cuts[-1]]))
+    """The positions, from 0 to the length, that cut a sequence of counts into the best bands."""
+    cuts = [len(totals)]
+    for previous in _best_gains(_borders(totals, defaults), min(bands, len(totals)))[1][::-1]:
+        cuts.append(int(previous[cuts[-1]]))
     return cuts[::-1]
 
 
-def _cut(runs: list[Row], bands: int) -> list[int]:
-    totals = np.array([run.total_loans for run in runs])
-    return best_cuts(totals, np.array([run.defaults for run in runs]), bands)
+def _borders(totals: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    """The sound and the defaulted loans before each run, and then in all runs."""
+    return np.vstack([[0.0, 0.0], np.column_stack([totals - defaults, defaults]).cumsum(axis=0)])
 
 
-def _runs(counts: DataFrame, run: str) -> DataFrame:
-    """The counts and the score range per value of the column ``run``, highest scores first."""
-    totals = counts.groupBy(run).agg(
+def _best_gains(points: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each number of bands and each possible cut: the best gain up to it, and the cut before.
+
+    A point holds the sound and defaulted loans before a cut. A band gains the square of its excess
+    of defaults, divided by its loans.
+    """
+    rate = points[-1, 1] / max(1, points[-1].sum())
+    gains, previous = np.full((bands + 1, len(points)), -np.inf), np.zeros(
+        (bands, len(points)), int
+    )
+    gains[0, 0] = 0
+    for end in range(1, len(points)):
+        sound, bad = (points[end] - points[:end]).T
+        gain = (bad - rate * (sound + bad)) ** 2 / np.maximum(sound + bad, 1)
+        options = gains[:-1, :end] + np.where((sound >= 0) & (bad >= 0), gain, -np.inf)
+        gains[1:, end], previous[:, end] = options.max(axis=1), options.argmax(axis=1)
+    return gains, previous
+
+
+def _runs_in_doubt(
+    totals: np.ndarray, defaults: np.ndarray, divisible: np.ndarray, bands: int
+) -> np.ndarray:
+    """The divisible runs inside which a cut might beat all cuts between runs by enough to matter.
+
+    The gain is convex, so no cut inside a run can do better than one that parts all its defaults
+    from all its sound loans, in either order.
+    """
+    borders = _borders(totals, defaults)
+    starts, ends = borders[divisible], borders[divisible + 1]
+    corners = [np.where(sides, starts, ends) for sides in ([True, False], [False, True])]
+    points = np.vstack([borders, *corners])
+    order = np.argsort(points.sum(axis=1), kind="stable")
+    up_to = np.maximum.accumulate(_best_gains(points[order], bands)[0])
+    from_on = np.maximum.accumulate(_best_gains(borders[-1] - points[order[::-1]], bands)[0])
+    through = (up_to + from_on[::-1, ::-1]).max(axis=0)[np.argsort(order)]
+    hoped = through[len(borders) :].reshape(2, -1).max(axis=0)
+    return divisible[PROVEN_SHARE * hoped > _best_gains(borders, bands)[0][-1, -1] + 1e-9]
+
+
+def _runs(counts: DataFrame, splits: list[float]) -> list[Row]:
+    """The counts and the score range between each two splits, highest scores first."""
+    placed = Bucketizer(splits=splits, inputCol="credit_score", outputCol="run").transform(counts)
+    totals = placed.groupBy("run").agg(
         F.min("credit_score").alias("min_score"),
         F.max("credit_score").alias("max_score"),
         F.sum("total_loans").alias("total_loans"),
         F.sum("defaults").alias("defaults"),
     )
-    return totals.orderBy(F.desc(run))
-
-
-def _refined_runs(counts: DataFrame, bands: int) -> list[Row]:
-    """Runs of scores such that the best cuts among them lie between single scores."""
-    levels = np.linspace(0, 1, MAX_RUNS).tolist()
-    splits = {-np.inf, np.inf, *counts.approxQuantile("credit_score", levels, 0.1 / MAX_RUNS)}
-    while True:
-        placing = Bucketizer(splits=sorted(splits), inputCol="credit_score", outputCol="run")
-        runs = collect_at_most(_runs(placing.transform(counts), "run"), len(splits))
-        beside_cuts = (runs[at] for cut in _cut(runs, bands)[1:-1] for at in (cut - 1, cut))
-        divisible = [run for run in beside_cuts if run.min_score < run.max_score]
-        if not divisible:
-            return runs
-        for run in divisible:
-            splits.update(np.linspace(run.min_score, run.max_score, REFINEMENT).tolist())
+    return sorted(collect_at_most(totals, len(splits)), reverse=True)

@@ -77,6 +77,6 @@ def _ridge_logistic(design: np.ndarray, totals: np.ndarray, defaults: np.ndarray
         # Curvature can be trusted over about one unit of log odds; longer steps may overshoot.
         length = np.abs(design @ step).max()
         weights -= step / max(length, 1.0)
-        if np.abs(step).max() < 1e-13:
-            break
-    return weights
+        if np.abs(step).max() < 1e-8:
+            return weights
+    raise ArithmeticError(f"The scorecard fit did not converge in {MAX_NEWTON_STEPS} steps")

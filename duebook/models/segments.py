@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -22,6 +23,7 @@ COORDINATES = ("missed_share", "late_share", "credit_score", "log_income")
 # segments leave more than this share of the variance unexplained.
 MAX_STARTS = 5
 ACCEPTABLE_SPREAD = 0.66
+MAX_ITERATIONS = 100
 
 
 def customer_segments(
@@ -30,6 +32,7 @@ def customer_segments(
     """K-means segments of borrowers by missed and late shares, credit score and log income.
 
     The four coordinates are standardised first. Segments are numbered by rising share of misses.
+    A ``RuntimeWarning`` tells if no start converged on segments that are all used and compact.
     """
     borrowers = materialize(
         borrower_tallies(customers, loans, payments).select(
@@ -66,10 +69,16 @@ def _centres(points: DataFrame, segments: int, total_spread: float, seed: int) -
 
     fits = []
     for start in range(MAX_STARTS):
-        fits.append(KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3).fit(points))
+        method = KMeans(k=segments, seed=seed + start, maxIter=MAX_ITERATIONS, tol=5e-3)
+        fits.append(method.fit(points))
         if shortcomings(fits[-1]) <= (0, ACCEPTABLE_SPREAD):
             break
-    return sorted(min(fits, key=shortcomings).clusterCenters(), key=tuple)
+    best = min(fits, key=shortcomings)
+    unused, spread = shortcomings(best)
+    if (unused, spread) > (0, ACCEPTABLE_SPREAD) or best.summary.numIter >= MAX_ITERATIONS:
+        outcome = f"{unused} unused, {spread:.0%} of variance left, {best.summary.numIter} steps"
+        warnings.warn(f"K-means found no good segments: {outcome}", RuntimeWarning, stacklevel=3)
+    return sorted(best.clusterCenters(), key=tuple)
 
 
 def _nearest(point: list[Column], centres: list[np.ndarray]) -> Column:

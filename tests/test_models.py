@@ -187,6 +187,34 @@ def test_a_very_fine_score_scale_is_cut_exactly_where_risk_jumps(spark):
     assert [band[1] for band in reversed(bands)] == [scores[start] for start in jumps[:-1]]
 
 
+def test_two_heavy_neighbours_on_a_fine_scale_are_parted(spark):
+    totals, bad = np.full(6_500, 2), np.random.default_rng(0).binomial(2, 0.5, 6_500)
+    totals[3_001:3_003], bad[3_001:3_003] = 1_000, (1_000, 0)
+    loans = [
+        loan(score * 1_000 + number, score, "Defaulted" if number < bad[score] else "Active")
+        for score in range(6_500)
+        for number in range(totals[score])
+    ]
+    made = book(spark, [customer(score, credit_score=score) for score in range(6_500)], loans)
+    bands = tuples(score_bands.learned_score_bands(made.loans, made.customers))
+
+    def gain(cuts) -> float:
+        excess = bad - totals * bad.sum() / totals.sum()
+        return sum(excess[a:b].sum() ** 2 / totals[a:b].sum() for a, b in pairwise(cuts))
+
+    found = [*sorted(band[1] for band in bands), 6_500]
+    assert gain(found) >= 0.99 * gain(score_bands.best_cuts(totals, bad, 6))
+
+
+def test_fits_that_do_not_converge_say_so(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(scorecard, "MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        queries.scorecard_refit(spark, sample_dir)
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="no good segments"):
+        queries.customer_segments(spark, sample_dir)
+
+
 def test_segments_are_compact_and_stable(spark, any_dir):
     people = duck(any_dir, "FROM customers").to_pandas()
     found = table(queries.customer_segments(spark, any_dir)).merge(people)
@@ -235,6 +263,19 @@ def test_planted_anomalies_are_found_and_ordinary_loans_are_not(spark):
     assert len(found) <= 6
 
 
+def test_a_pooled_account_is_judged_on_all_its_rows(spark):
+    loans = [loan(number, loan_category="Auto" if number == 2 else "Home") for number in range(900)]
+    made = book(spark, [customer(1)], loans)
+    owner = F.when(F.col("id") < 100_000, F.col("id") % 2).otherwise(F.col("id") % 900)
+    percent_missed = F.when(owner == 0, 10).when(owner == 2, 90).otherwise(4)
+    status = F.when(F.pmod(F.xxhash64("id"), 100) < percent_missed, "Missed").otherwise("On-Time")
+    columns = {"loan_id": owner, "payment_status": status, "days_late": F.lit(0)}
+    payments = spark.range(127_000).withColumns(columns)
+    found = anomalies.payment_anomalies(made.customers, made.loans, payments)
+    groups = dict(tuples(found.select("loan_id", "peer_group")))
+    assert [groups.get(number) for number in range(3)] == ["Home/3", None, anomalies.WHOLE_BOOK]
+
+
 def test_anomalies_are_a_small_share_of_the_book(spark, any_dir):
     found = table(queries.payment_anomalies(spark, any_dir))
     ((loans,),) = tuples(duck(any_dir, "SELECT count(*) FROM loans"))
