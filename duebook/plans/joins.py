@@ -36,7 +36,10 @@ def lookup(
     if fits_broadcast(parents):
         return rows.join(parents, list(keys), how)
     probe = (rows if probe is None else probe).select(*keys)
-    fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows(rows.sparkSession, probe.count()))
+    total = probe.count()
+    if total <= piece_rows(rows.sparkSession, total):
+        return rows.join(parents, list(keys), how)
+    fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows(rows.sparkSession, total))
     loads = (
         probe.sample(fraction, seed=0)
         .groupBy(*keys)

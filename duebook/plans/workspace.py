@@ -44,8 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, purpose: str) -> DataFrame:
+def spool(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to start, far cheaper at a ledger's size."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.options(**options).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

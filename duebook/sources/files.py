@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._file_system.exists(self._hadoop_path(self.path(name)))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether the folder holds a folder of that name."""
+        return self._file_system.isDirectory(self._hadoop_path(self.path(name)))
+
     def last_match(self, pattern: str) -> str | None:
         """The base name of the entry that sorts last among those matching a glob pattern."""
         matches = self._glob(pattern)

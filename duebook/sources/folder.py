@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from duebook.sources.files import escape_glob
-from duebook.sources.store import TableStore
+from duebook.plans.sizing import small_frame
+from duebook.sources.files import Folder, escape_glob
+from duebook.sources.store import TableStore, in_files
 from duebook.sources.tables import (
     BOOK_TABLES,
     BOOKINGS,
     CUSTOMERS,
+    LOAN_DEFAULTS,
     LOANS,
     PAYMENT_EVENTS,
     PAYMENTS,
+    RECOVERIES,
     SERVICE_CITIES,
     Book,
     BookTable,
@@ -28,6 +31,9 @@ from duebook.sources.tables import (
 # A backlog is streamed in steps of this size, so that a stop loses one step and not all of it.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default a stream skips files dated a week before its newest one, as those of a backfill are.
+ANY_FILE_AGE = "365000d"
+
 
 class DataFolder:
     """The tables in a folder: ``<name>.parquet`` files or subfolders, or the output of a job."""
@@ -67,6 +73,16 @@ class DataFolder:
         """The cities that the lender serves, with their sales zones."""
         return self.read(SERVICE_CITIES)
 
+    @cached_property
+    def defaults(self) -> DataFrame:
+        """The day on which each loan was declared in default."""
+        return self.read(LOAN_DEFAULTS)
+
+    @cached_property
+    def recoveries(self) -> DataFrame:
+        """The sums received after a default."""
+        return self.read(RECOVERIES)
+
     @property
     def book(self) -> Book:
         """Customers, loans and payments in the book's types."""
@@ -95,17 +111,44 @@ class DataFolder:
         return delivered.select(*staged.columns)
 
     def stream(self, table: Table, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """A table as a stream of the files that arrive for it."""
+        """A table as a stream of the files that arrive for it, whatever their dates.
+
+        A table that a job has stored is streamed as it was committed when this folder was opened.
+        """
         try:
             table.require_columns(self._open(table))
         except AnalysisException as error:
             # A feed whose folder is still empty has no columns to check.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        reader = self.spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes)
+        reader = self.spark.readStream.schema(table.schema)
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+        if table.name in self._store:
+            return self._store.stream(table.name, reader)
         # Spark streams from a single file only if it is named by a pattern, hence the braces.
         return reader.parquet(f"{escape_glob(self.root)}/{{{table.name}.parquet}}")
 
+    def files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a table's files. None is opened."""
+        columns = "path string, length long, modificationTime timestamp"
+        paths, left_out = [self._path(table)], []
+        if table.name in self._store:
+            paths = list(map(escape_glob, self._store.locations(table.name)))
+            left_out = self._store.left_out(table.name)
+        if not paths:
+            return small_frame(self.spark, [], columns)
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        return files.where(~in_files(left_out)).select("path", "length", "modificationTime")
+
+    def read_files(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's ``files``, in its declared types."""
+        reader = self.spark.read.schema(self._open(table).schema)
+        is_folder = Folder(self.spark, self.root).is_folder(f"{table.name}.parquet")
+        if is_folder and table.name not in self._store:
+            # This keeps the columns that a partitioned table has in its folders' names.
+            reader = reader.option("basePath", f"{self.root}/{table.name}.parquet")
+        return table.conform(reader.parquet(*map(escape_glob, paths)))
+
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """A text that changes whenever a file of the tables does. No file is opened for it."""
         tables = list(tables)

@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from duebook.plans.sizing import small_frame
@@ -57,6 +58,11 @@ class TableStore:
         """The store's folder."""
         return self._folder.root
 
+    @property
+    def names(self) -> list[str]:
+        """The names of all tables, sorted."""
+        return sorted(self._tables)
+
     def parts(self, name: str) -> list[str]:
         """The subfolders that make up a table, oldest first."""
         return list(self._tables[name]["parts"]) if name in self else []
@@ -69,6 +75,10 @@ class TableStore:
         """The full path of a part."""
         return self._folder.path(f"data/{part}")
 
+    def locations(self, name: str) -> list[str]:
+        """The full paths of a table's parts."""
+        return [self.location(part) for part in self.parts(name)]
+
     def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its parts. Later changes don't affect the result."""
         if name not in self:
@@ -78,14 +88,19 @@ class TableStore:
         if not parts:
             return small_frame(self.spark, [], schema)
         paths = (escape_glob(self.location(part)) for part in parts)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        left_out = self.left_out(name)
-        return rows.where(~in_files(left_out)) if left_out else rows
+        return self._current(name, self.spark.read.schema(schema).parquet(*paths))
 
-    def write(self, name: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """The files that make up a table now, as a stream."""
+        parts = ",".join(self.parts(name)) or "no-parts"
+        return self._current(name, reader.parquet(f"{escape_glob(self.root)}/data/{{{parts}}}"))
+
+    def write(
+        self, name: str, rows: DataFrame, keep: Sequence[str] = (), **options: object
+    ) -> DataFrame:
         """Replace a table, but for the parts to ``keep``. Returns the new rows as stored."""
         part = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self.location(part))
+        rows.write.options(**options).parquet(self.location(part))
         kept = self._tables[name] if keep else {}
         self._changes[name] = {**kept, "schema": rows.schema.jsonValue(), "parts": [*keep, part]}
         return self.read(name, [part])
@@ -115,6 +130,10 @@ class TableStore:
         """Take the rows of the named files out of a table. The files stay where they are."""
         self._changes[name] = {**self._tables[name], "left_out": [*self.left_out(name), *files]}
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if there is one. Its files stay where they are."""
+        self._changes[name] = {}
+
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers at once, together with the notes."""
         self.notes.update(notes)
@@ -144,7 +163,12 @@ class TableStore:
 
     @property
     def _tables(self) -> dict[str, dict]:
-        return {**self._manifest["tables"], **self._changes}
+        tables = {**self._manifest["tables"], **self._changes}
+        return {name: table for name, table in tables.items() if table}
+
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        left_out = self.left_out(name)
+        return rows.where(~in_files(left_out)) if left_out else rows
 
     def _add_manifest(self, **entries: dict) -> None:
         version = self._manifest["version"] + 1

@@ -189,6 +189,19 @@ PAYMENT_EVENTS = Table(
 
 SERVICE_CITIES = Table("service_cities", {"city": StringType(), "sales_zone": StringType()})
 
+LOAN_DEFAULTS = Table("loan_defaults", {"loan_id": LongType(), "default_date": DateType()})
+
+RECOVERIES = Table(
+    "recoveries",
+    {
+        "recovery_id": LongType(),
+        "loan_id": LongType(),
+        "recovered_date": DateType(),
+        "amount": MONEY,
+        "channel": StringType(),
+    },
+)
+
 
 class Book(NamedTuple):
     """Borrowers, their loans and the ledger of instalments: typed, or as a raw extract."""

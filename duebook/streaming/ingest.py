@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.dates import utc_day
 from duebook.functions.numbers import first_match, money_total, percent
 from duebook.operators.rules.records import classify_payments
+from duebook.plans.keyed import KeyedCopy, near_keys
 from duebook.sources.store import TableStore
 from duebook.streaming.sink import GrowingTable, start_job
 
@@ -18,10 +19,18 @@ _EVENT_COLUMNS = """event_id long, event_time timestamp, loan_id long, month_num
     due_date date, emi_amount decimal(12,2), paid_date date, remark string, event_day date"""
 
 ACCEPTED = GrowingTable(
-    "accepted_events", f"{_EVENT_COLUMNS}, payment_status string, days_late int"
+    "accepted_events",
+    f"{_EVENT_COLUMNS}, payment_status string, days_late int",
+    sorted_by="event_id",
+)
+REJECTED = GrowingTable(
+    "rejected_events", f"{_EVENT_COLUMNS}, missing_column string", sorted_by="event_id"
+)
+COUNTED = GrowingTable(
+    "counted_events",
+    "event_id long, event_day date, loan_id long, unpaid int",
+    sorted_by="event_id",
 )
-REJECTED = GrowingTable("rejected_events", f"{_EVENT_COLUMNS}, missing_column string")
-COUNTED = GrowingTable("counted_events", "event_id long, event_day date, loan_id long, unpaid int")
 CITY_WINDOWS = GrowingTable(
     "city_windows",
     "window_start date, city string, event_count long, unpaid_count long",
@@ -33,15 +42,13 @@ CITY_WINDOWS = GrowingTable(
 def unseen_events(store: TableStore, batch: DataFrame, table: GrowingTable) -> DataFrame:
     """The batch's distinct events that the stored table doesn't hold yet.
 
-    A redelivery has the day of its original, so only the stored ids of the batch's span of days are
-    read, however long the feed has run and however late the copy comes.
+    Only the stored pages around the batch's ids are read, however late a copy comes.
     """
     events = batch.dropDuplicates(["event_id"])
     if table.name not in store:
         return events
-    first, last = batch.agg(F.min("event_day"), F.max("event_day")).first()
-    same_days = table.read(store).where(F.col("event_day").between(F.lit(first), F.lit(last)))
-    return events.join(same_days.select("event_id"), "event_id", "left_anti")
+    stored = near_keys(table.read(store), "event_id", batch)
+    return events.join(stored.select("event_id"), "event_id", "left_anti")
 
 
 def start_payment_ingest(
@@ -53,8 +60,8 @@ def start_payment_ingest(
     complete = F.isnull("missing_column")
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        accepted = classify_payments(unseen_events(store, batch.where(complete), ACCEPTED))
-        ACCEPTED.add(store, accepted.sortWithinPartitions("event_day"))
+        accepted = unseen_events(store, batch.where(complete), ACCEPTED)
+        ACCEPTED.add(store, classify_payments(accepted))
         REJECTED.add(store, unseen_events(store, batch.where(~complete), REJECTED))
 
     return start_job(feed, target, handle, interval)
@@ -91,16 +98,17 @@ def start_city_miss_rate(
         "loan_id",
         F.isnull("paid_date").cast("int").alias("unpaid"),
     ).dropna(subset="loan_id")
+    owners = KeyedCopy(loans.select("loan_id", "customer_id"), "loan_id")
+    cities = KeyedCopy(customers.select("customer_id", "city"), "customer_id")
 
     def totals(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CITY_WINDOWS.combine))
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        unseen = unseen_events(store, batch, COUNTED)
-        new = COUNTED.add(store, unseen.sortWithinPartitions("event_day"))
+        new = COUNTED.add(store, unseen_events(store, batch, COUNTED))
         ones = new.withColumns({"event_count": F.lit(1), "unpaid_count": F.col("unpaid")})
-        owned = totals(ones, "loan_id", "event_day").join(loans, "loan_id")
-        located = totals(owned, "customer_id", "event_day").join(customers, "customer_id")
+        owned = owners.join(totals(ones, "loan_id", "event_day"))
+        located = cities.join(totals(owned, "customer_id", "event_day"))
         starts = F.explode(F.sequence(F.date_sub("event_day", days - 1), "event_day"))
         windowed = totals(located, "city", "event_day").withColumn("window_start", starts)
         CITY_WINDOWS.add(store, totals(windowed, *CITY_WINDOWS.keys))

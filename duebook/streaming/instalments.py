@@ -27,6 +27,7 @@ LEDGER = GrowingTable(
     due_date: date, emi_amount: decimal(12,2), paid_date: date>""",
     keys=INSTALMENT,
     combine={"standing": F.max},
+    sorted_by="loan_id",
 )
 ALERTS = GrowingTable(
     "missed_alerts",

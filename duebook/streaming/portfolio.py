@@ -8,18 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.lending import is_active, is_missed
 from duebook.operators.measures import add_up_defaults, default_counts, with_default_rate
+from duebook.plans.keyed import KeyedCopy
 from duebook.policy import EARLY_MONTHS
 from duebook.sources.store import TableStore
 from duebook.streaming.sink import GrowingTable, start_job
 
 EARLY_ALERTS = GrowingTable(
-    "early_alerts", "loan_id long, customer_id long, loan_category string, loan_amount long"
+    "early_alerts",
+    "loan_id long, customer_id long, loan_category string, loan_amount long",
+    sorted_by="loan_id",
 )
 CORRECTIONS = GrowingTable(
     "loan_corrections",
     "loan_id long, newest struct<record_no: long, loan_category: string, loan_status: string>",
     keys=("loan_id",),
     combine={"newest": F.max},
+    sorted_by="loan_id",
 )
 CATEGORY_COUNTS = GrowingTable(
     "category_defaults",
@@ -38,10 +42,12 @@ def start_early_warning(
 ) -> StreamingQuery:
     """Append one alert per active loan when its first miss within the first ``months`` arrives."""
     early_misses = payments.where(is_missed() & (F.col("month_number") <= months)).select("loan_id")
+    shown = ["loan_id", "customer_id", "loan_category", "loan_amount"]
+    active = KeyedCopy(loans.where(is_active()).select(shown), "loan_id")
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        new = batch.distinct().join(EARLY_ALERTS.read(store), "loan_id", "left_anti")
-        EARLY_ALERTS.add(store, loans.where(is_active()).join(new, "loan_id"))
+        raised = EARLY_ALERTS.read(store, batch).select("loan_id")
+        EARLY_ALERTS.add(store, active.join(batch.distinct()).join(raised, "loan_id", "left_anti"))
 
     return start_job(early_misses, target, handle, interval)
 
@@ -61,6 +67,7 @@ def start_category_defaults(
     ``record_no`` holds, whenever it arrives.
     """
     facts = ["loan_category", "loan_status"]
+    booked = KeyedCopy(loans.select("loan_id", *facts), "loan_id")
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         signed = {name: F.col(name) * sign for name in CATEGORY_COUNTS.combine}
@@ -71,7 +78,7 @@ def start_category_defaults(
         corrected = CORRECTIONS.read(store, touched).select("loan_id", "newest.*")
         newest = F.max(F.struct("record_no", *facts)).alias("newest")
         arrived = CORRECTIONS.add(store, batch.groupBy("loan_id").agg(newest))
-        uncorrected = loans.join(arrived.join(corrected, "loan_id", "left_anti"), "loan_id")
+        uncorrected = booked.join(arrived).join(corrected, "loan_id", "left_anti")
 
         before = corrected.select(facts).union(uncorrected.select(facts))
         after = CORRECTIONS.read(store, touched).select("newest.*")

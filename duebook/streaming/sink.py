@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from duebook.plans.keyed import SMALL_PAGES, near_keys
 from duebook.plans.sizing import small_frame
 from duebook.sources.files import Folder
 from duebook.sources.store import TableStore
@@ -63,32 +64,39 @@ class GrowingTable:
         keys: If given, rows that agree in these columns are combined when the table is read. An
             addition must hold each key once.
         combine: The aggregate for each column other than the keys; ``latest`` if it isn't named.
+        sorted_by: The integer column that rows are looked up by, if any.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
     combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    sorted_by: str | None = None
 
     def add(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
         counter = f"{self.name} additions"
         additions = store.notes[counter] = store.notes.get(counter, 0) + 1
         numbered = rows.select(*self._schema.names, F.lit(additions).alias("_addition"))
-        added = store.write(self.name, numbered, keep=store.parts(self.name))
+        added = self._write(store, numbered, keep=store.parts(self.name))
         while additions % MERGE_WIDTH == 0:
             parts = store.parts(self.name)
             merged = self._combined(store.read(self.name, parts[-MERGE_WIDTH:]))
-            store.write(self.name, merged, keep=parts[:-MERGE_WIDTH])
+            merged = merged.repartitionByRange(self.sorted_by) if self.sorted_by else merged
+            self._write(store, merged, keep=parts[:-MERGE_WIDTH])
             additions //= MERGE_WIDTH
         return added.drop("_addition")
 
     def read(self, store: TableStore, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that agree with a row of ``matching`` in all its columns."""
+        """The table's rows, or those that agree with a row of ``matching`` in all its columns.
+
+        These must include ``sorted_by``, and only the pages that can hold its values are read.
+        """
         if self.name not in store:
             return small_frame(store.spark, [], self._schema)
         rows = store.read(self.name)
         if matching is not None:
+            rows = near_keys(rows, self.sorted_by, matching)
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(store.parts(self.name)) > 1:
             rows = self._combined(rows)
@@ -98,6 +106,12 @@ class GrowingTable:
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def _write(self, store: TableStore, rows: DataFrame, keep: list[str]) -> DataFrame:
+        if self.sorted_by is None:
+            return store.write(self.name, rows, keep)
+        in_order = rows.sortWithinPartitions(self.sorted_by)
+        return store.write(self.name, in_order, keep, **SMALL_PAGES)
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
             return rows

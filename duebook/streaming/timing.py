@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.dates import more_than_days_apart, utc_day
 from duebook.plans.joins import lookup
+from duebook.plans.keyed import near_keys
 from duebook.policy import DAYS_PER_MONTH, LIMITS
 from duebook.sources.store import TableStore
 from duebook.streaming.instalments import INSTALMENT
@@ -17,18 +18,31 @@ from duebook.streaming.sink import GrowingTable, start_job
 SILENT_DAYS = DAYS_PER_MONTH + LIMITS.days_late[1]
 
 PAYMENT_TIMES = GrowingTable(
-    "payment_times", "loan_id long, month_number int, event_time timestamp, event_day date"
+    "payment_times",
+    "loan_id long, month_number int, event_time timestamp, event_day date",
+    sorted_by="loan_id",
 )
 RECOVERIES = GrowingTable(
     "miss_recoveries",
     "loan_id long, month_number int, notice_time timestamp, recovered_time timestamp",
     keys=INSTALMENT,
+    sorted_by="loan_id",
 )
 ACTIVITY = GrowingTable(
     "loan_activity",
     "loan_id long, period long, first_heard timestamp, last_heard timestamp",
     keys=("loan_id", "period"),
     combine={"first_heard": F.min, "last_heard": F.max},
+    sorted_by="loan_id",
+)
+SILENCES = GrowingTable(
+    "loan_silences",
+    """loan_id long, last_heard timestamp,
+    ended array<struct<silent_since: timestamp, resumed_at: timestamp>>""",
+    keys=("loan_id",),
+)
+FEED_END = GrowingTable(
+    "feed_end", "feed int, latest timestamp", keys=("feed",), combine={"latest": F.max}
 )
 
 
@@ -38,8 +52,8 @@ def start_miss_recovery(
     """Match each instalment's first unpaid notice with the first payment in the ``days`` after it.
 
     A batch can change a match only through a new payment or a new first notice. Either way, the
-    payment that wins is the one matched so far or is no older than the batch, so older history is
-    not read.
+    payment that wins is the one matched so far or is no older than the batch, so neither older
+    history nor that of other loans is read.
     """
     feed = events.dropna(subset=INSTALMENT).withColumn("event_day", utc_day("event_time"))
     is_notice = F.isnull("paid_date")
@@ -51,9 +65,10 @@ def start_miss_recovery(
 
     def handle(store: TableStore, batch: DataFrame) -> None:
         paid = batch.where(~is_notice).select(*INSTALMENT, "event_time", "event_day").distinct()
-        PAYMENT_TIMES.add(store, paid.sortWithinPartitions("event_day"))
+        PAYMENT_TIMES.add(store, paid)
         (first_day,) = batch.agg(F.min("event_day")).first()
         recent = PAYMENT_TIMES.read(store).where(F.col("event_day") >= F.lit(first_day))
+        recent = near_keys(recent, "loan_id", batch)
         so_far = RECOVERIES.read(store, batch.select(*INSTALMENT))
 
         def with_stored(rows: DataFrame, stored_time: str) -> DataFrame:
@@ -78,27 +93,36 @@ def read_miss_recoveries(spark: SparkSession, root: str) -> DataFrame:
 def start_silent_loans(
     events: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the first and last time that each loan was heard from in each period of ``SILENT_DAYS``.
+    """Keep each loan's ended silences of over ``SILENT_DAYS``, and when it was last heard from.
 
-    No longer silence fits inside such a period, so these two times stand for all events in it.
-    Events without a loan are kept alike, since they too move the end of the feed.
+    No such silence fits inside a period of that length, so a period's first and last event stand
+    for all in it. A batch has the silences of just its own loans worked out again.
     """
     period = F.floor(F.unix_date(utc_day("event_time")) / SILENT_DAYS).alias("period")
     heard = (F.min("event_time").alias("first_heard"), F.max("event_time").alias("last_heard"))
+    resumed = F.lead("first_heard").over(Window.partitionBy("loan_id").orderBy("period"))
+    gap = F.struct(F.col("last_heard").alias("silent_since"), "resumed_at")
+    is_silence = more_than_days_apart("last_heard", "resumed_at", SILENT_DAYS)
+    ended = F.collect_list(F.when(is_silence, gap)).alias("ended")
+    reached = (F.lit(0).alias("feed"), F.max("event_time").alias("latest"))
 
     def handle(store: TableStore, batch: DataFrame) -> None:
-        ACTIVITY.add(store, batch.groupBy("loan_id", period).agg(*heard))
+        FEED_END.add(store, batch.select(*reached))
+        has_history = ACTIVITY.name in store
+        periods = batch.dropna(subset="loan_id").groupBy("loan_id", period).agg(*heard)
+        arrived = ACTIVITY.add(store, periods)
+        activity = ACTIVITY.read(store, arrived.select("loan_id")) if has_history else arrived
+        loans = activity.withColumn("resumed_at", resumed).groupBy("loan_id")
+        SILENCES.add(store, loans.agg(F.max("last_heard").alias("last_heard"), ended))
 
     return start_job(events, target, handle, interval)
 
 
 def read_silent_loans(spark: SparkSession, root: str) -> DataFrame:
     """Every silence longer than ``SILENT_DAYS``. One that still lasts has no ``resumed_at``."""
-    activity = ACTIVITY.read(TableStore(spark, root))
-    feed_end = activity.agg(F.max("last_heard")).scalar()
-    resumed = F.lead("first_heard").over(Window.partitionBy("loan_id").orderBy("period"))
-    gaps = activity.dropna(subset="loan_id").select(
-        "loan_id", F.col("last_heard").alias("silent_since"), resumed.alias("resumed_at")
+    store = TableStore(spark, root)
+    loans, feed_end = SILENCES.read(store), FEED_END.read(store).agg(F.max("latest")).scalar()
+    lasting = loans.where(more_than_days_apart("last_heard", feed_end, SILENT_DAYS))
+    return loans.select("loan_id", F.inline("ended")).union(
+        lasting.select("loan_id", "last_heard", F.lit(None))
     )
-    until = F.coalesce("resumed_at", feed_end)
-    return gaps.where(more_than_days_apart("silent_since", until, SILENT_DAYS))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from contextlib import AbstractContextManager
 from datetime import timedelta
 from pathlib import Path
@@ -13,8 +15,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from duebook import DataFolder
+from duebook.jobs.load import load_book
+from duebook.plans.keyed import PAGE_ROWS, near_keys
 from duebook.plans.sizing import small_frame
 from duebook.registry import area_queries, sql_statement
+from duebook.sources.folder import write_book
 from duebook.sources.store import TableStore
 from duebook.sources.tables import CUSTOMERS, LOANS, PAYMENT_EVENTS, PAYMENTS, Table
 from duebook.streaming import instalments, queries, sink
@@ -26,10 +31,13 @@ FEEDS = (PAYMENT_EVENTS, PAYMENTS, LOANS.staged)
 
 
 def deliver(folder: str, table: Table, rows: list[dict]) -> None:
-    """Add one file to a feed."""
+    """Add one file to a feed. As in a backfill, each is dated 30 days before the previous one."""
     feed = Path(folder, f"{table.name}.parquet")
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(table, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
+    number, draft = len(list(feed.iterdir())), feed.with_suffix(".draft")
+    pq.write_table(arrow(table, rows), draft)
+    os.utime(draft, (0, time.time() - timedelta(days=30 * number).total_seconds()))
+    draft.rename(feed / f"{number}.parquet")
 
 
 def crashing(after_commit: bool) -> AbstractContextManager:
@@ -70,6 +78,36 @@ def test_shuffled_deliveries_and_crashes_give_the_result_of_one_batch(
     assert TableStore(spark, target).notes["batch"] == 2
 
 
+def test_a_stored_book_streams_like_its_files(spark, awkward_dir, feed, target):
+    write_book(DataFolder(spark, awkward_dir).book, feed)
+    alerts = queries.stream_early_warning(spark, feed, target)
+    assert_matches_sql(alerts, awkward_dir, sql_statement("stream_early_warning"))
+
+
+def test_a_loaded_and_merged_book_streams_its_current_rows(spark, awkward_dir, feed, target):
+    load_book(spark, awkward_dir, feed)
+    store = TableStore(spark, feed)
+    replaced = store.write(PAYMENTS.name, store.read(PAYMENTS.name), store.parts(PAYMENTS.name))
+    store.leave_out(PAYMENTS.name, [Path(file).name for file in replaced.inputFiles()])
+    store.commit()
+    data, streamed = DataFolder(spark, feed), []
+    job = sink.start_job(
+        data.stream(PAYMENTS), target, lambda _, rows: streamed.extend(tuples(rows))
+    )
+    job.awaitTermination()
+    assert sorted(streamed) == sorted(tuples(data.payments)) != []
+
+
+@pytest.mark.parametrize("history", [100_000, 1_000_000])
+def test_a_lookup_reads_a_page_per_key_however_long_the_history(spark, target, history):
+    table, store = sink.GrowingTable("t", "id long", sorted_by="id"), TableStore(spark, target)
+    table.add(store, spark.range(history))
+    found = near_keys(table.read(store), "id", spark.range(7, history, history // 5))
+    assert len(found.collect()) == 5
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 5 * PAGE_ROWS
+
+
 def test_a_backlog_is_worked_off_in_steps_whose_parts_get_merged(spark, awkward_dir, feed, target):
     steps = sink.MERGE_WIDTH + 1
     for part in range(steps):
