@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.jobs import load, loan_stats, merge, origination, publish, reporting
+from duebook.jobs import load, loan_stats, merge, origination, posting, publish, reporting
 from duebook.models import defaults, misses
 from duebook.policy import BOOK_DATE
 from duebook.registry import AREAS, all_queries, area_queries
@@ -60,10 +60,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries().get(options.query)
     if query is None:
         raise SystemExit(f"There is no query {options.query}; see the list command")
-    given = {name: value for name in ("target", "interval") if (value := getattr(options, name))}
+    passed_on = ("target", "interval", "as_of")
+    given = {name: value for name in passed_on if (value := getattr(options, name))}
     unusable = [name for name in given if name not in inspect.signature(query).parameters]
     if unusable:
-        raise SystemExit(f"{options.query} takes no --{unusable[0]}")
+        raise SystemExit(f"{options.query} takes no --{unusable[0].replace('_', '-')}")
     return query(spark, options.data, **given)
 
 
@@ -78,13 +79,21 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return merge.merge_extract(DataFolder(spark, options.extract).extract, options.target, seed)
 
 
+def _post(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Post a payment feed to a book's ledger, and close the loans that have matured."""
+    book, events = DataFolder(spark, options.book).book, DataFolder(spark, options.feed).events
+    return posting.post_payment_feed(book, events, options.target, options.as_of)
+
+
 def _rejects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the records that the last load or merge refused."""
     return load.read_rejects(spark, options.book)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store the ten risk reports."""
+    """Store the ten risk reports, on a folder or on a published database."""
+    if options.database:
+        return reporting.report_on_database(spark, options.database, options.target)
     return reporting.report_pack(spark, options.book, options.target)
 
 
@@ -132,6 +141,14 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return TableStore(spark, options.store).read(options.table)
 
 
+def _paths(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the current Parquet folders of each stored table, and any files in them to skip."""
+    store = TableStore(spark, options.store)
+    for name in store.names:
+        skipped = (f"!{file}" for file in store.left_out(name))
+        print(name, *store.locations(name), *skipped, sep="\t")
+
+
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders and manifests of a job's output that are no longer in use."""
     store = TableStore(spark, options.store)
@@ -168,13 +185,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", help="name of the query")
     run.add_argument("--target", help="folder that a job, model or stream writes to")
     run.add_argument("--interval", help='keep a stream running, with a batch every e.g. "1 minute"')
+    run.add_argument("--as-of", type=date.fromisoformat, help="day that a job closes the book on")
     scoring = add("score", _score, data=BOOK, model="folder of the saved model")
     scoring.add_argument("query", choices=SCORERS, help="name of the query that saved it")
     add("load", _load, extract=EXTRACT, target=TARGET)
     merging = add("merge", _merge, extract=EXTRACT, target="folder of the stored book")
     merging.add_argument("--seed", help="book to start from if the target holds none")
+    feeding = add("post", _post, book=BOOK, feed="folder of the payment events", target=TARGET)
+    feeding.add_argument("--as-of", type=date.fromisoformat, required=True)
     add("rejects", _rejects, book=BOOK)
-    add("report", _report, book=BOOK, target=TARGET)
+    source = add("report", _report, target=TARGET).add_mutually_exclusive_group(required=True)
+    source.add_argument("--book", help=BOOK)
+    source.add_argument("--database", help="catalog database that holds the book")
     add("load-and-report", _load_and_report, extract=EXTRACT, target=TARGET)
     originating = add("originate", _originate, data="folder of the bookings", target=TARGET)
     originating.add_argument("--as-of", type=date.fromisoformat, default=BOOK_DATE)
@@ -185,5 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     add("to-database", _to_database, book=BOOK, connection=connection)
     add("from-database", _from_database, connection=connection, target=TARGET)
     add("show", _show, store="folder that a job wrote to", table="name of the table")
+    add("paths", _paths, store="folder that a job wrote to")
     add("obsolete", _obsolete, store="folder that a job wrote to")
     return parser

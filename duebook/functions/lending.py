@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import loan_months_since
 from duebook.functions.numbers import MONEY, clamp, from_cents, hundredths, share, wide
-from duebook.policy import ACTIVE, DEFAULTED, LATE, MISSED, ON_TIME, STREAK_RULE, StreakRule
+from duebook.policy import (
+    ACTIVE,
+    DAYS_PER_MONTH,
+    DEFAULTED,
+    LATE,
+    MISSED,
+    ON_TIME,
+    STREAK_RULE,
+    StreakRule,
+)
 
 # Turns basis points a year times months into a share of the principal.
 BASIS_POINT_MONTHS = 10_000 * 12
@@ -72,6 +81,11 @@ def elapsed_months(as_of: date) -> Column:
     return clamp(loan_months_since("disbursed_date", as_of), 1, F.col("tenure_months"))
 
 
+def term_is_over(day: Column) -> Column:
+    """Whether the loan's last instalment has fallen due by the day."""
+    return F.datediff(day, "disbursed_date") >= F.col("tenure_months").cast("long") * DAYS_PER_MONTH
+
+
 def payment_outcome() -> dict[str, Column]:
     """``payment_status`` and ``days_late`` as the due and paid dates imply them.
 

@@ -13,9 +13,13 @@ from duebook.functions.lending import is_missed
 from duebook.functions.numbers import share
 from duebook.operators.measures import add_up_tallies, loan_tallies
 from duebook.operators.relations import PAYMENT_ORDER
+from duebook.plans.workspace import materialize
+from duebook.sources.folder import DataFolder
 from duebook.sources.store import TableStore
+from duebook.sources.tables import PAYMENTS
 
 LOAN_STATS = "loan_stats"
+LEDGER_FILES = "ledger_files"
 
 
 def refresh_loan_stats(payments: DataFrame, target: str, batch: str) -> bool:
@@ -45,16 +49,43 @@ def refresh_loan_stats(payments: DataFrame, target: str, batch: str) -> bool:
     return True
 
 
-def refresh_by_period(payments: DataFrame, target: str, starts: Sequence[date]) -> None:
-    """Backfill from a whole ledger in batches of due dates, a new one at each of ``starts``.
+def follow_ledger(data: DataFolder, target: str, starts: Sequence[date] = ()) -> None:
+    """Bring the figures at ``target`` up to date with a ledger, reading only its new files.
 
-    A restart skips the periods that are done. Rows posted later are a batch of their own.
+    These are recorded as a numbered delivery, and then merged in batches of due dates, a new one
+    at each of ``starts``. A restart finishes the recorded delivery before it looks for more. If a
+    recorded file has changed or gone, its rows can't be taken back, so the figures start afresh.
     """
-    due = F.col("due_date")
-    for start, end in pairwise([None, *sorted(starts), None]):
+    _merge_delivery(data, target)
+    store, files = TableStore(data.spark, target), materialize(data.files(PAYMENTS))
+    delivery = store.notes.get("delivery", 0) + 1
+    recorded = store.read(LEDGER_FILES) if LEDGER_FILES in store else None
+    if recorded is None or not recorded.join(files, files.columns, "left_anti").isEmpty():
+        store.drop(LOAN_STATS)
+        listing = files.withColumn("delivery", F.lit(delivery))
+    else:
+        listing = files.join(recorded, files.columns, "left").fillna({"delivery": delivery})
+        if listing.where(F.col("delivery") == delivery).isEmpty():
+            return
+    store.write(LEDGER_FILES, listing)
+    store.commit(delivery=delivery, starts=sorted(map(str, starts)))
+    _merge_delivery(data, target)
+
+
+def _merge_delivery(data: DataFolder, target: str) -> None:
+    """Merge those periods of the last recorded delivery that aren't merged yet."""
+    store, due = TableStore(data.spark, target), F.col("due_date")
+    delivery = store.notes.get("delivery")
+    periods = pairwise([None, *map(date.fromisoformat, store.notes.get("starts", [])), None])
+    batches = {f"delivery {delivery}, part {part}": span for part, span in enumerate(periods)}
+    if delivery is None or batches.keys() <= set(store.notes.get("batches", [])):
+        return
+    files = store.read(LEDGER_FILES).where(F.col("delivery") == delivery)
+    present = files.join(data.files(PAYMENTS), "path", "left_semi").select("path").toArrow()
+    payments = data.read_files(PAYMENTS, present["path"].to_pylist())
+    for batch, (start, end) in batches.items():
         period = payments.where(due >= start) if start else payments
-        period = period.where(due < end) if end else period
-        refresh_loan_stats(period, target, f"{start or ''}..{end or ''}")
+        refresh_loan_stats(period.where(due < end) if end else period, target, batch)
 
 
 def read_loan_stats(spark: SparkSession, root: str) -> DataFrame:

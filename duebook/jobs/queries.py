@@ -6,13 +6,25 @@ result is read from what it wrote.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.jobs import load, loan_stats, merge, origination, publish, reporting
+from duebook.jobs import (
+    accounts,
+    load,
+    loan_stats,
+    merge,
+    origination,
+    posting,
+    publish,
+    reporting,
+    standardise,
+)
 from duebook.plans.workspace import materialize, new_folder
+from duebook.policy import BOOK_DATE
 from duebook.sources.folder import DataFolder, write_book
 from duebook.sources.jdbc import Database, embedded_database
 
@@ -21,6 +33,9 @@ JDBC_URL_SETTING = "spark.duebook.jdbc.url"
 # The ledger periods that follow the initial history: the quarters of the book's last year.
 PERIOD_STARTS = (date(2026, 1, 1), date(2026, 4, 1))
 
+# The day that the payment feed brings the book forward to.
+FEED_END = date(2026, 12, 31)
+
 
 def load_book(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw extract as a typed, key-checked book, and summarise it."""
@@ -58,12 +73,44 @@ def build_loan_book(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def refresh_loan_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build per-loan payment figures from the ledger, one period at a time."""
+    """Keep per-loan payment figures current with the ledger's new files, one period at a time."""
     data, target = DataFolder(spark, data_dir), target or new_folder(spark, "loan-stats")
-    loan_stats.refresh_by_period(data.payments, target, PERIOD_STARTS)
+    loan_stats.follow_ledger(data, target, PERIOD_STARTS)
     return loan_stats.read_loan_stats(spark, target)
 
 
+def post_payment_feed(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = FEED_END
+) -> DataFrame:
+    """Store the book with the payment feed posted to its ledger and matured loans closed."""
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "book")
+    return posting.post_payment_feed(data.book, data.events, target, as_of)
+
+
+def standardise_book(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the book with misspelt labels repaired, and show which remain unknown."""
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "book")
+    return standardise.standardise_book(data.book, data.service_cities, target)
+
+
+def month_end_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = BOOK_DATE
+) -> DataFrame:
+    """Store each loan's balance at every month end up to a day, and reconcile the movements."""
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "month-ends")
+    last_month = (as_of + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    return accounts.month_end_close(data.loans, data.payments, data.defaults, target, last_month)
+
+
+def loss_provisions(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = BOOK_DATE
+) -> DataFrame:
+    """Store each active loan's provision for losses in the coming year."""
+    data, target = DataFolder(spark, data_dir), target or new_folder(spark, "provisions")
+    tables = (data.loans, data.payments, data.defaults, data.recoveries)
+    return accounts.loss_provisions(*tables, target, as_of)
+
+
 def write_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a copy of the book, and take control totals from the copy."""
     book, target = DataFolder(spark, data_dir).book, target or new_folder(spark, "book")
@@ -71,19 +118,26 @@ def write_roundtrip(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def publish_database(
-    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "duebook"
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Reset a catalog database and publish the book in it under the strict schema."""
+    """Publish the book under the strict schema in a catalog database, by default a new one."""
     book, target = DataFolder(spark, data_dir).book, target or new_folder(spark, "published")
-    return publish.publish_database(book, database, target, replace=True)
+    return publish.publish_database(book, database or f"book_{uuid.uuid4().hex}", target, replace)
 
 
-def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_roundtrip(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Copy the book into a relational database, and verify the copy row by row.
 
-    The database is the one that ``spark.duebook.jdbc.url`` names, or else an embedded one, which
-    works in local mode only.
+    The database is the given one, or that of ``spark.duebook.jdbc.url``, or else an embedded one,
+    which works in local mode only.
     """
     book, url = DataFolder(spark, data_dir).book, spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
-        return materialize(publish.copy_to_database(book, database))
+    named = database or (Database(url) if url else None)
+    with nullcontext(named) if named else embedded_database(spark) as reached:
+        return materialize(publish.copy_to_database(book, reached))

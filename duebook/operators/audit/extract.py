@@ -44,15 +44,23 @@ def vet_records(staged: DataFrame, table: BookTable, parents: DataFrame | None)
         .agg(F.max("record_no").alias("record_no"))
         .select("record_no", F.lit(True).alias("_newest"))
     )
-    records = _typed(staged.dropDuplicates(["record_no"]), table).join(newest, "record_no", "left")
-    reason = reason.when(F.isnull("_newest"), SUPERSEDED)
+    # Only the values that typing changes travel a second time, as they were delivered.
+    loose = [name for name in table.columns if staged.schema[name].dataType != table.types[name]]
+    records = (
+        _typed(staged.dropDuplicates(["record_no"]), table)
+        .withColumns({"_flaw": reason, **{f"_{name}": F.col("raw")[name] for name in loose}})
+        .drop("raw")
+        .join(newest, "record_no", "left")
+    )
+    reason = F.when(F.isnotnull("_flaw"), F.col("_flaw")).when(F.isnull("_newest"), SUPERSEDED)
     if table.parent is not None:
         link = table.parent.key
         known = parents.select(link, F.lit(True).alias("_has_parent"))
         records = lookup(records, known, [link], "left", row_id="record_no", probe=staged)
         reason = reason.when(F.isnull("_has_parent"), ORPHAN)
 
-    raw = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
+    delivered = (F.col(f"_{name}" if name in loose else name).alias(name) for name in table.columns)
+    raw = F.when(F.isnotnull("reason"), F.struct(*delivered)).alias("raw")
     return records.withColumn("reason", reason).select(*table.columns, "record_no", "reason", raw)
 
 

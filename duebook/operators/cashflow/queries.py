@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.cashflow import exposure, interest, receivables
+from duebook.operators.cashflow import balances, exposure, interest, receivables
 from duebook.sources.folder import DataFolder
 
 
@@ -53,4 +53,10 @@ def effective_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of outstanding principal on loans over 30, 60 and 90 days in arrears."""
     data = DataFolder(spark, data_dir)
-    return receivables.portfolio_at_risk(data.loans, data.payments)
+    return balances.portfolio_at_risk(data.loans, data.payments)
+
+
+def loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of defaulted loans' balance that is never recovered, per category."""
+    data = DataFolder(spark, data_dir)
+    return balances.loss_given_default(data.loans, data.payments, data.defaults, data.recoveries)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import instalment_due_date, loan_months_since, month_label, month_start
-from duebook.functions.lending import elapsed_months, is_active
-from duebook.functions.numbers import first_match, money_total, or_zero, percent, share
+from duebook.functions.lending import is_active
+from duebook.functions.numbers import first_match, money_total, or_zero, percent
 from duebook.operators.relations import with_loan
 from duebook.policy import BOOK_DATE, DAYS_PER_MONTH
 
@@ -34,33 +34,11 @@ def loan_arrears(payments: DataFrame, as_of: date = BOOK_DATE) -> DataFrame:
     )
 
 
-def portfolio_at_risk(
-    loans: DataFrame,
-    payments: DataFrame,
-    as_of: date = BOOK_DATE,
-    edges: tuple[int, ...] = ARREARS_DAYS,
-) -> DataFrame:
-    """Per category: the principal not yet due, and its share on loans over so many days in arrears.
-
-    A flat-rate loan repays its principal in equal parts. Active loans count if their principal and
-    tenure are positive.
-    """
-    amount, tenure = F.col("loan_amount"), F.col("tenure_months")
-    principal = amount * share(tenure - elapsed_months(as_of), tenure)
-    at_risk = {
-        f"par_{days}_pct": F.sum(F.when(F.col("days") > days, principal).otherwise(0))
-        for days in edges
-    }
-    return (
-        loans.where(is_active() & (amount > 0) & (tenure > 0))
-        .join(loan_arrears(payments, as_of), "loan_id", "left")
-        .groupBy("loan_category")
-        .agg(
-            F.count("*").alias("active_loans"),
-            F.sum(principal).alias("outstanding_principal"),
-            *(percent(part, F.sum(principal)).alias(name) for name, part in at_risk.items()),
-        )
-    )
+def age_bucket(days: Column, edges: tuple[int, ...] = ARREARS_DAYS) -> Column:
+    """``Current`` for no days in arrears, and else the range of days that the edges mark off."""
+    spans = zip((0, *edges), edges, strict=False)
+    ranges = ((days <= high, f"{low + 1}-{high}") for low, high in spans)
+    return first_match([(or_zero(days) == 0, "Current"), *ranges], f"{edges[-1] + 1}+")
 
 
 def arrears_aging(
@@ -75,15 +53,10 @@ def arrears_aging(
 
     Loans of an unknown customer or city are in the zone ``Unknown``.
     """
-    days, spans = F.col("days"), zip((0, *edges), edges, strict=False)
-    age_bucket = first_match(
-        [(days.isNull(), "Current"), *((days <= high, f"{low + 1}-{high}") for low, high in spans)],
-        f"{edges[-1] + 1}+",
-    )
     aged = (
         loans.where(is_active())
         .join(loan_arrears(payments, as_of), "loan_id", "left")
-        .withColumns({"age_bucket": age_bucket, "total_loans": F.lit(1)})
+        .withColumns({"age_bucket": age_bucket(F.col("days"), edges), "total_loans": F.lit(1)})
     )
 
     def by_age(rows: DataFrame, group: Column | str) -> DataFrame:

@@ -1,18 +1,9 @@
-WITH overdue AS (
-    SELECT loan_id, max(DATE '2026-06-01' - due_date) AS days
-    FROM emi_payments
-    WHERE coalesce(paid_date > DATE '2026-06-01', true)
-    GROUP BY loan_id
-),
-running AS (
-    SELECT loan_category, days,
-           loan_amount::DOUBLE * (tenure_months - months_elapsed) / tenure_months AS principal
-    FROM loans JOIN ($months_elapsed) USING (loan_id) LEFT JOIN overdue USING (loan_id)
-    WHERE loan_status = 'Active' AND tenure_months > 0 AND loan_amount > 0
+WITH dated AS (
+    SELECT *, DATE '2026-06-01' AS day FROM loans WHERE loan_status = 'Active' AND disbursed_date <= day
 )
-SELECT loan_category, count(*) AS active_loans, sum(principal) AS outstanding_principal,
-       100 * sum(if(days > 30, principal, 0)) / nullif(outstanding_principal, 0) AS par_30_pct,
-       100 * sum(if(days > 60, principal, 0)) / nullif(outstanding_principal, 0) AS par_60_pct,
-       100 * sum(if(days > 90, principal, 0)) / nullif(outstanding_principal, 0) AS par_90_pct
-FROM running
+SELECT loan_category, count(*) AS active_loans, sum(balance) AS outstanding_principal,
+       100 * sum(if(days > 30, balance, 0)) / nullif(outstanding_principal, 0) AS par_30_pct,
+       100 * sum(if(days > 60, balance, 0)) / nullif(outstanding_principal, 0) AS par_60_pct,
+       100 * sum(if(days > 90, balance, 0)) / nullif(outstanding_principal, 0) AS par_90_pct
+FROM ($loan_standing)
 GROUP BY loan_category

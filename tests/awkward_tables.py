@@ -13,9 +13,11 @@ from random import Random
 from duebook.sources.tables import (
     BOOKINGS,
     CUSTOMERS,
+    LOAN_DEFAULTS,
     LOANS,
     PAYMENT_EVENTS,
     PAYMENTS,
+    RECOVERIES,
     SERVICE_CITIES,
     BookTable,
     Table,
@@ -53,6 +55,8 @@ def build(seed: int) -> dict[Table, list[dict]]:
         BOOKINGS: [_booking(random, number) for number in random.sample(range(1000), 150)],
         PAYMENT_EVENTS: _events(random),
         SERVICE_CITIES: [{"city": city, "sales_zone": city[0]} for city in CITIES[2:5]],
+        LOAN_DEFAULTS: [{**each, "default_date": _some_day(random, each)} for each in loans[20:]],
+        RECOVERIES: _recoveries(random, loans),
     }
 
 
@@ -129,6 +133,24 @@ def _booking(random: Random, booking_id: int) -> dict:
     return row
 
 
+def _some_day(random: Random, of: dict) -> date | None:
+    days = random.choice([None, -5, 0, 30, 60, 61, 200, 400, 900])
+    return None if days is None else of["disbursed_date"] + timedelta(days=days)
+
+
+def _recoveries(random: Random, loans: list[dict]) -> list[dict]:
+    rows = [
+        {
+            "recovery_id": number,
+            "loan_id": random.choice([None, POOLED_ACCOUNT, *[of["loan_id"]] * 5]),
+            "recovered_date": _some_day(random, of),
+            "amount": random.choice([None, *map(Decimal, INSTALMENTS)]),
+        }
+        for number, of in enumerate(random.choices(loans, k=900))
+    ]
+    return rows + rows[::4]
+
+
 def _events(random: Random) -> list[dict]:
     events = []
     for event_id in random.sample(range(10_000), 700):

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.plans.sizing import PIECE_ROWS_SETTING
-from duebook.sources.tables import BOOK_TABLES, BOOKINGS, PAYMENT_EVENTS, SERVICE_CITIES
+from duebook.sources.tables import (
+    BOOK_TABLES,
+    BOOKINGS,
+    LOAN_DEFAULTS,
+    PAYMENT_EVENTS,
+    RECOVERIES,
+    SERVICE_CITIES,
+)
 
 # Small tables take the paths of large ones: hot keys are split, and nothing is broadcast by size.
 AS_IF_LARGE = {PIECE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,6 +29,8 @@ ALL_TABLES = (
     BOOKINGS,
     PAYMENT_EVENTS,
     SERVICE_CITIES,
+    LOAN_DEFAULTS,
+    RECOVERIES,
 )
 
 
@@ -29,11 +38,10 @@ def duck(folder: str | Path, sql: str) -> pa.Table:
     """DuckDB's result for SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
-            path = Path(folder, f"{table.name}.parquet")
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

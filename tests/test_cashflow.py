@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from duebook.operators.cashflow import exposure, receivables
+from duebook.operators.cashflow import balances, exposure, receivables
 from duebook.sources.tables import SERVICE_CITIES
 from tests.builders import DISBURSED, book, customer, frame, history, ledger, loan
 from tests.support import assert_same_rows, tuples
@@ -30,8 +30,8 @@ def test_an_instalment_is_overdue_until_the_day_it_is_paid(spark, age, bucket, o
 def test_a_loan_in_arrears_puts_all_its_principal_at_risk(spark):
     loans = [loan(1), loan(2, loan_amount=1_080_000)]
     made = book(spark, [], loans, ledger(*map(history, loans, ["O M O O", "O O O O"])))
-    at_risk = receivables.portfolio_at_risk(made.loans, made.payments, as_of=day(120))
-    assert_same_rows(tuples(at_risk), [("Personal", 2, 1_280_000.0, 25.0, 0.0, 0.0)])
+    at_risk = balances.portfolio_at_risk(made.loans, made.payments, as_of=day(120))
+    assert_same_rows(tuples(at_risk), [("Personal", 2, 1_290_000, 100 * 33 / 129, 0.0, 0.0)])
 
 
 def test_two_instalments_in_one_month_are_one_paying_loan(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.cli import SCORERS, main
@@ -60,6 +61,10 @@ def test_a_loaded_book_can_be_queried_merged_and_published(duebook, awkward_dir,
     assert [path.split("/")[-2] for path in obsolete] == ["data", "data", "data", "_commits"]
     published = duebook("publish", "--book", book, "--database", "cli", "--target", tmp_path / "db")
     assert "published_rows" in published
+    duebook("report", "--database", "cli", "--target", tmp_path / "reports")
+    paths = dict(map(str.split, duebook("paths", "--store", tmp_path / "reports").splitlines()))
+    assert len(paths) == 10
+    assert "risk_rank" in pq.read_table(paths["city_risk_rank"]).column_names
 
 
 def test_stored_tables_can_be_shown(duebook, awkward_dir, tmp_path):

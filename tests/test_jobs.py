@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook import DataFolder
@@ -16,7 +17,17 @@ from duebook.registry import sql_statement
 from duebook.sources.folder import write_book
 from duebook.sources.store import TableStore
 from duebook.sources.tables import BOOK_TABLES, BOOKINGS, CUSTOMERS, PAYMENTS
-from tests.builders import booking, customer, frame, history, ledger, loan, staged, write_tables
+from tests.builders import (
+    arrow,
+    booking,
+    customer,
+    frame,
+    history,
+    ledger,
+    loan,
+    staged,
+    write_tables,
+)
 from tests.support import assert_matches_sql, tuples
 
 
@@ -174,6 +185,23 @@ def test_the_loan_book_is_built_as_of_any_date(spark, target):
     assert tuples(loans.select("loan_status", "instalments_due")) == [("Active", 2)]
 
 
+def test_loan_figures_follow_new_files_and_start_afresh_on_changed_ones(spark, tmp_path, target):
+    rows, files = ledger(history(loan(1), "L4 M O L8")), tmp_path / "book" / "emi_payments.parquet"
+    files.mkdir(parents=True)
+
+    def after_writing(name: str, *some: dict) -> list[tuple]:
+        pq.write_table(arrow(PAYMENTS, some), files / name)
+        loan_stats.follow_ledger(DataFolder(spark, str(files.parent)), target, [date(2024, 3, 15)])
+        return tuples(loan_stats.read_loan_stats(spark, target))
+
+    assert after_writing("a 1%.parquet", rows[0], rows[2]) == [(1, 2, 0, 1, 4.0, None, "On-Time")]
+    with patch.object(loan_stats, "refresh_loan_stats", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            after_writing("b.parquet", rows[3])
+    assert after_writing("late.parquet", rows[1]) == [(1, 4, 1, 2, 6.0, 2, "Late")]
+    assert after_writing("b.parquet") == [(1, 3, 1, 1, 4.0, 2, "On-Time")]
+
+
 def test_a_batch_of_payments_is_applied_exactly_once(spark, target):
     rows = ledger(history(loan(1), "L4 M O L8"))
     late_months, early_months = frame(spark, PAYMENTS, rows[2:]), frame(spark, PAYMENTS, rows[:2])

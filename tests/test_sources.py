@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from duebook import DataFolder
 from duebook.jobs import publish
 from duebook.operators.audit.queries import typed_scan
 from duebook.sources.folder import write_book
-from duebook.sources.jdbc import Database, embedded_database, read_jdbc
+from duebook.sources.jdbc import Database, embedded_database, read_jdbc, write_jdbc
 from duebook.sources.store import TableStore
 from duebook.sources.tables import CUSTOMERS, LOANS, PAYMENT_EVENTS, PAYMENTS, Table
 from tests.builders import (
@@ -138,9 +140,27 @@ def test_a_database_is_reset_only_when_asked(spark, portfolio, tmp_path):
 def test_a_reset_never_destroys_a_managed_table(spark, portfolio, tmp_path):
     spark.sql("CREATE DATABASE shared")
     spark.range(3).write.saveAsTable("shared.precious")
-    with pytest.raises(ValueError, match="precious"):
+    with pytest.warns(UserWarning, match="precious"):
         publish.publish_database(portfolio, "shared", str(tmp_path), replace=True)
     assert spark.table("shared.precious").count() == 3
+    assert spark.table("shared.emi_payments").count() == 32
+
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.loans")
+    with pytest.raises(ValueError, match="loans"):
+        publish.publish_database(portfolio, "taken", str(tmp_path), replace=True)
+    assert spark.table("taken.loans").count() == 3
+
+
+def test_database_tables_have_primary_keys_and_are_read_in_even_ranges(spark):
+    made = book(spark, map(customer, [*range(90), *range(2**60, 2**60 + 10)]))
+    with embedded_database(spark) as database:
+        write_jdbc(made, database)
+        constraints = spark.read.jdbc(database.url, "SYS.SYSCONSTRAINTS").select("type")
+        assert tuples(constraints) == [("P",)] * 3
+        people = read_jdbc(spark, replace(database, connections=4)).customers
+        shares = people.groupBy(F.spark_partition_id()).count().collect()
+        assert [share["count"] for share in shares] == pytest.approx([25] * 4, abs=1)
 
 
 def test_every_value_survives_a_relational_database(spark, portfolio):

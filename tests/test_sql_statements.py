@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duebook.jobs.reporting import REPORTS
 from duebook.registry import all_queries, sql_statement
@@ -28,13 +31,25 @@ def compare(spark, name: str, folder: str) -> None:
     assert_matches_sql(result, folder, sql_statement(name), in_order=name in REPORTS)
 
 
+def checking_writes() -> AbstractContextManager:
+    """Check the plan of every table that a job or stream stores, as well as of its result."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    return patch.object(DataFrameWriter, "parquet", checked)
+
+
 @pytest.fixture(scope="class", params=BOOKS)
 def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     """The selected comparisons on one book. Several run at once, as each leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
     selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
     names = [case["name"] for case in selected if case["comparisons"] == request.param]
-    with session_settings(spark, BOOKS[request.param]), ThreadPoolExecutor(4) as pool:
+    settings = session_settings(spark, BOOKS[request.param])
+    with settings, checking_writes(), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, spark, name, folder) for name in names}
         pool.shutdown(cancel_futures=True)
 
