@@ -63,16 +63,16 @@ class CollisionIndex:
         np.add.at(pages.ravel(), np.ravel_multi_index(places, pages.shape).ravel(), bits.ravel())
         self._before = np.cumsum(pages, axis=1, out=pages)
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[list[tuple]]:
-        """For each query, the ``k`` best (id, cosine) found among the vectors of other ids.
+    def improve(self, best: list[list], ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        """Update each query's list of the ``k`` best (id, cosine) with the vectors of other ids.
 
         A query's radius grows until its k-th neighbour lies within it, or all vectors are verified.
         """
         queries, norms = _scaled(queries)
         centres = self._directions @ queries.T / norms
         unverified = ids[:, None] != self._ids
-        best = [[] for _ in ids]
-        radii = np.full(len(ids), self._search.first_radius)
+        radii = np.array([_reach(pairs, k) for pairs in best])
+        radii[np.isinf(radii) | (radii < self._search.first_radius)] = self._search.first_radius
         active = list(range(len(ids)))
         while active:
             counts = self.collisions(centres[:, active], radii[active])
@@ -83,9 +83,8 @@ class CollisionIndex:
                 if chosen.any():
                     cosines = (self._vectors[chosen] * queries[query]).sum(axis=1)
                     cosines /= self._norms[chosen] * norms[query]
-                    best[query] = _best(best[query], self._ids[chosen], cosines, k)
-                last = best[query][-1][1] if len(best[query]) == k else -math.inf
-                distance = math.sqrt(max(0.0, 2 - 2 * last))
+                    best[query][:] = _best(best[query], self._ids[chosen], cosines, k)
+                distance = _reach(best[query], k)
                 if distance > radii[query] and unverified[query].any():
                     radii[query] = min(distance, radii[query] * self._search.growth)
                     active.append(query)
@@ -129,6 +128,11 @@ def _count_bits(bitmaps: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _reach(best: list, k: int) -> float:
+    """The distance between unit vectors at which the k-th best lies."""
+    return math.sqrt(max(0.0, 2 - 2 * best[-1][1])) if len(best) == k else math.inf
+
+
 def _best(so_far: list, ids: np.ndarray, cosines: np.ndarray, k: int) -> list[tuple[int, float]]:
     """The ``k`` distinct ids of greatest cosine; of equals, the smaller."""
     found = {}

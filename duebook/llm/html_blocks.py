@@ -40,7 +40,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block-level tags. ``parent`` numbers the element around its own."""
+    """A run of text between block-level tags.
+
+    ``parent`` numbers the element around its own. It is ``under_title`` if it follows a top-level
+    heading inside the element that holds that heading.
+    """
 
     text: str
     link_density: float
@@ -48,6 +52,7 @@ class Block:
     is_heading: bool
     in_main: bool
     in_article: bool
+    under_title: bool
     in_furniture: bool
 
 
@@ -72,6 +77,7 @@ class _Element(NamedTuple):
     heading: bool = False
     main: bool = False
     article: bool = False
+    titled: bool = False
     form: bool = False
     furniture: bool = False
     article_header: bool = False
@@ -94,6 +100,8 @@ class _BlockReader(HTMLParser):
             self._close("p")
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
+        if tag == "h1" and self._open[-1].container:
+            self._open[-1] = self._open[-1]._replace(titled=True)
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID_TAGS:
@@ -116,8 +124,8 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._texts).split()):
             owner = self._owner
             furniture = owner.furniture or owner.form or owner.article_header and not owner.heading
-            traits = (owner.parent, owner.heading, owner.main, owner.article, furniture)
-            self.blocks.append(Block(text, self._link_chars / len(text), *traits))
+            traits = (owner.heading, owner.main, owner.article, owner.titled, furniture)
+            self.blocks.append(Block(text, self._link_chars / len(text), owner.parent, *traits))
         self._texts, self._link_chars, self._owner = [], 0, None
 
     def _close(self, tag: str) -> None:
@@ -149,6 +157,7 @@ class _BlockReader(HTMLParser):
             heading=outer.heading or tag in HEADING_TAGS,
             main=outer.main or "main" in (tag, *names),
             article=outer.article or tag == "article" or bool(names & ARTICLE_NAMES),
+            titled=outer.titled,
             # Some sites wrap their whole page in one form.
             form=tag == "form" or outer.form and tag not in ("article", "main"),
             furniture=outer.furniture or furniture,

@@ -23,6 +23,7 @@ from duebook.llm.tasks import annotate
 SHORT_CHARS, LONG_CHARS = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.1, 0.2
 MAX_LINK_DENSITY, MAX_ARTICLE_LINK_DENSITY = 0.3, 0.6
+MIN_TITLED_SHARE = 1 / 3
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -81,10 +82,7 @@ def main_text(html: str) -> str:
 
 def judge(block: Block, in_article: bool) -> Verdict:
     """The first pass: a block's verdict without regard to its neighbours."""
-    most_links = MAX_ARTICLE_LINK_DENSITY if in_article else MAX_LINK_DENSITY
-    if block.in_furniture or block.link_density > most_links:
-        return Verdict.BAD
-    if not in_article and "©" in block.text:
+    if _is_clutter(block, in_article):
         return Verdict.BAD
     if len(block.text) < SHORT_CHARS:
         return Verdict.SHORT
@@ -96,11 +94,23 @@ def judge(block: Block, in_article: bool) -> Verdict:
 
 
 def _marked_region(blocks: list[Block]) -> list[Block]:
-    """The blocks that the page calls its article, or else its main part, if those have any text."""
-    for marked in ([b for b in blocks if b.in_article], [b for b in blocks if b.in_main]):
-        if any(judge(block, True) is not Verdict.BAD for block in marked):
-            return marked
-    return blocks
+    """The page's article. Failing that, its main part, or a titled element with much of that."""
+    if _content_chars(article := [block for block in blocks if block.in_article]):
+        return article
+    if _content_chars(main := [block for block in blocks if block.in_main]):
+        blocks = main
+    titled = [block for block in blocks if block.under_title]
+    return titled if _content_chars(titled) > MIN_TITLED_SHARE * _content_chars(blocks) else blocks
+
+
+def _content_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks if not _is_clutter(block, in_article=True))
+
+
+def _is_clutter(block: Block, in_article: bool) -> bool:
+    if in_article:
+        return block.in_furniture or block.link_density > MAX_ARTICLE_LINK_DENSITY
+    return block.in_furniture or block.link_density > MAX_LINK_DENSITY or "©" in block.text
 
 
 def _article_blocks(blocks: list[Block]) -> list[bool]:
@@ -112,7 +122,7 @@ def _article_blocks(blocks: list[Block]) -> list[bool]:
         return [block.parent > 0 and block.parent in parents for block in blocks]
     sizes = Counter()
     for block in blocks:
-        sizes[block.parent] += len(block.text) * (judge(block, True) is not Verdict.BAD)
+        sizes[block.parent] += _content_chars([block])
     ((largest, _),) = sizes.most_common(1)
     return [block.parent == largest for block in blocks]
 

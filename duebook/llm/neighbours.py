@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by cosine, for a set of queries against all vectors.
 
-Vectors are dealt into shards of bounded size by a hash of their ids, so a crowd of equal vectors is
-spread like any others. Each shard is indexed for collision counting and searched by each block of
-queries, and a query's best results from all shards are merged.
+Vectors are dealt into shards of bounded size by a hash that includes their ids, so a crowd of equal
+vectors is spread like any others. Each shard is indexed for collision counting and searched by each
+block of queries, and a query's best results from all shards are merged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from duebook.plans.sizing import spread_out
 from duebook.plans.top_rows import top_rows
 
 BLOCK_VECTORS = 4_096
+MAX_TILE_BLOCKS = 8
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -43,7 +45,11 @@ def nearest_neighbours(
     table is empty, so is the result.
     """
     ship_library(vectors.sparkSession)
-    shards, blocks = (1 + rows.count() // block_vectors for rows in (vectors, queries))
+    counts = vectors.count(), queries.count()
+    # Larger tiles copy fewer rows, as long as there are enough tiles for all cores.
+    side = math.isqrt(math.prod(counts) // vectors.sparkSession.sparkContext.defaultParallelism)
+    side = min(max(side // 2, block_vectors), MAX_TILE_BLOCKS * block_vectors)
+    shards, blocks = (1 + count // side for count in counts)
 
     def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         dealt = rows.where(F.col("vec_id").isNotNull() & (F.array_size("embedding") > 0)).select(
@@ -55,12 +61,18 @@ def nearest_neighbours(
         return spread_out(dealt, "shard", "block")
 
     def search_tile(indexed: pa.Table, asking: pa.Table) -> pa.Table:
-        found, candidates = [], dict(_by_length(indexed))
-        for length, (ids, matrix) in _by_length(asking):
-            if length in candidates:
-                nearest = CollisionIndex(*candidates[length], search).nearest(ids, matrix, k)
-                for query, pairs in zip(ids.tolist(), nearest, strict=True):
-                    found.extend((query, *pair) for pair in pairs)
+        searches = [([[] for _ in ids], ids, rows) for ids, rows in _blocks(asking, block_vectors)]
+        for held, matrix in _blocks(indexed, block_vectors):
+            index = CollisionIndex(held, matrix, search)
+            for best, ids, rows in searches:
+                if rows.shape[1] == matrix.shape[1]:
+                    index.improve(best, ids, rows, k)
+        found = [
+            (query, *pair)
+            for best, ids, _ in searches
+            for query, pairs in zip(ids.tolist(), best, strict=True)
+            for pair in pairs
+        ]
         return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
 
     found = (
@@ -75,13 +87,15 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _by_length(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    """The ids and the matrix of the usable vectors of each length."""
+def _blocks(rows: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The usable vectors, as the ids and matrix of at most ``size`` of one length at a time."""
     vectors, ids = rows["vector"].combine_chunks(), rows["id"].to_numpy()
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths).tolist():
-        values = vectors.filter(lengths == length).flatten().to_numpy(zero_copy_only=False)
-        matrix = values.astype(np.float64).reshape(-1, length)
-        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-        if usable.any():
-            yield length, (ids[lengths == length][usable], matrix[usable])
+    by_id = np.argsort(ids, kind="stable")
+    lengths = vectors.value_lengths().to_numpy()[by_id]
+    for length, count in zip(*np.unique(lengths, return_counts=True), strict=True):
+        for some in np.array_split(by_id[lengths == length], math.ceil(count / size)):
+            values = vectors.take(some).flatten().to_numpy(zero_copy_only=False)
+            matrix = values.astype(np.float64).reshape(-1, length)
+            usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+            if usable.any():
+                yield ids[some][usable], matrix[usable]

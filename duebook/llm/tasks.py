@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice, pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ CHUNK_BYTES = 2**19
 OUTPUT_BATCH_ROWS = 1_024
 ARCHIVE_NAME = "duebook-tasks.zip"
 
+_SHIPPING = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per Spark context.
@@ -32,15 +35,16 @@ def ship_library(spark: SparkSession) -> None:
     """
     root = Path(__file__).parents[1]
     context = spark.sparkContext
-    if not root.is_dir() or any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_folder(spark, "library"))
-    folder.create(ARCHIVE_NAME, content.getvalue())
-    context.addPyFile(folder.path(ARCHIVE_NAME))
+    with _SHIPPING:
+        if not root.is_dir() or any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in root.rglob("*.py"):
+                archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+        folder = Folder(spark, new_folder(spark, "library"))
+        folder.create(ARCHIVE_NAME, content.getvalue())
+        context.addPyFile(folder.path(ARCHIVE_NAME))
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:

@@ -36,6 +36,7 @@ STORY_TEXT = f"Title {PROSE} Short. {PROSE}"
         f"<main><div>Weather: fine</div><article>{STORY}</article><div><p>{NOISE}</div></main>",
         f"<div id='main'><div>{STORY}</div>{LINKS}<div>Log in</div></div>",
         f"<form><div class='sidebar-layout'><article>{STORY}</article><p>{NOISE}</div></form>",
+        f"<div class='x1'>{STORY}</div><div class='x2'><b>Ann</b><p>{NOISE}</p></div>",
         f"<div>{STORY}</div><aside><article>{NOISE}</article></aside>",
     ],
 )

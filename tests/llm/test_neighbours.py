@@ -34,6 +34,16 @@ def test_recall_and_scores_on_the_sample(spark, large_sample_dir):
     assert recalled >= 0.95 * len(exact)
 
 
+def test_recall_when_tiles_hold_several_indexes(spark):
+    points = np.random.default_rng(1).standard_normal((1_000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    exact = np.argsort(-points @ points.T)[:, 1:6]
+    rows = vectors(spark, list(enumerate(points.tolist())))
+    found = tuples(nearest_neighbours(rows, rows, block_vectors=100))
+    assert len(found) == exact.size
+    assert np.mean([vec_id in exact[query] for query, _, vec_id, _ in found]) > 0.95
+
+
 def test_collisions_are_the_windows_that_hold_a_vector_and_spare_most_from_verification():
     points = np.random.default_rng(0).standard_normal((200, 64))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
