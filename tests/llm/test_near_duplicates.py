@@ -45,7 +45,9 @@ def test_crowds_chains_and_odd_rows_lose_no_link(spark, as_if_large, monkeypatch
     twins = [f"{boilerplate} {prose(random, 25)}" for _ in range(25)]
     texts += [*twins, *(edited(random, twin, 1) for twin in twins), long, edited(random, long, 99)]
     drifting = prose(random, 400).split()
-    texts += [" ".join(drifting[at : at + 150]) for at in range(0, 250, 4)]
+    texts += [" ".join(drifting[at : at + 150]) for at in range(0, 250, 10)]
+    clauses = [prose(random, 40) for _ in range(7)]
+    texts += [" ".join(random.sample(clauses, 4)) for _ in range(70)]
     texts += ["a b", "A\tB", "a b c", "é", "É", "a b c d e f g", "a b c d e f g h", "a b c d e"]
     random.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, base), (9001, base), (9002, twins[0])]
