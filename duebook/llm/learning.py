@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.tasks import release_memory
 from duebook.plans.sizing import collect_at_most
 from duebook.plans.workspace import materialize
 
@@ -68,6 +69,7 @@ class Sample:
         within = ((drawn.label == each) & (drawn.draw <= last) for each, last in last_draws)
         rows = drawn.where(reduce(or_, within, F.lit(False)))
         rows = rows.toArrow().sort_by("draw")
+        release_memory()
 
         found = rows["label"].to_numpy()
         values, which, counts = np.unique(found, return_inverse=True, return_counts=True)

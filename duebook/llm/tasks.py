@@ -54,6 +54,11 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. A reused worker would hold on to it through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -76,7 +81,9 @@ def annotate(
 
     def run(*columns: pa.Array) -> pa.Array:
         results = (function(*(column[part] for column in columns)) for part in chunks(columns[0]))
-        return pa.concat_arrays([record_batch(each, fields).to_struct_array() for each in results])
+        whole = pa.concat_arrays([record_batch(each, fields).to_struct_array() for each in results])
+        release_memory()
+        return whole
 
     # Spark would evaluate a deterministic function again for each filter on its result.
     computed = F.arrow_udf(run, struct).asNondeterministic()(F.col(text).cast("string"), *others)
@@ -111,6 +118,7 @@ def map_groups(
         results = (result for _, group in groups for result in function(group))
         while some := list(islice(results, OUTPUT_BATCH_ROWS)):
             yield record_batch(list(zip(*some, strict=True)), fields)
+        release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from duebook.llm.tasks import chunks, record_batch, ship_library
+from duebook.llm.tasks import chunks, record_batch, release_memory, ship_library
 from duebook.llm.words import offsets_of, utf8
 
 PIECE_FIELDS = pa.schema(
@@ -84,6 +84,7 @@ def tokenize_pieces(
             for part in chunks(batch["text"], WORDWISE_CHUNK_BYTES):
                 ids = encode(batch["text"][part].fill_null("").cast(pa.string()))
                 yield _cut(batch["doc_id"][part].to_pylist(), ids, vocabulary.end_id, max_tokens)
+                release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.toDF("doc_id", "text").mapInArrow(run, from_arrow_schema(PIECE_FIELDS))
