@@ -3,8 +3,9 @@
 A sentence offends with a chance that is logistic in its words and their beginnings. A document is
 toxic if any sentence offends, so its score is the noisy-or ``1 - prod(1 - chance)``. Fitting that
 score to the labels makes the model find out which sentences are to blame. Weights are sparse and
-never negative: harmless words around an insult don't excuse it. A weight costs more the less its
-feature stands out in the labels, so that rare words can't explain single documents away.
+never negative: harmless words around an insult don't excuse it. A feature that stands out in the
+labels beyond luck is presumed to offend, even where others already explain its documents. The rest
+pay for their weight, so that rare words can't explain single documents away.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MIN_LIFT = 3.0
 MAX_FEATURES = 2**15
 SPARSITY = 0.05
 RIDGE = 0.002
+PRIOR_WEIGHT = 8.0
 START_BIAS, PRIOR_BIAS = -6.0, -12.0
 
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
@@ -50,8 +52,8 @@ def fit_toxicity(
     Null labels and texts teach nothing. Without toxic examples, every text scores near 0.
     """
     sample = Sample.draw(documents, labels, "toxic", size)
-    features, surprise = _telling_features(sample)
-    bags = _Bags(sample, features, costs=SPARSITY / surprise**2)
+    features, surprise = _telling_features(_without_copies(sample))
+    bags = _Bags(sample, features, surprise)
     fitted = minimise(bags.loss, np.append(np.full(len(features), 0.1), START_BIAS), 1e-4)
     weights = fitted[:-1] ** 2
     return ToxicityModel(features[weights > 1e-3], weights[weights > 1e-3], float(fitted[-1]))
@@ -118,6 +120,20 @@ def _features_by_text(texts: pa.Array) -> np.ndarray:
     return np.concatenate([distinct(part.ravel()) for part in parts])
 
 
+def _without_copies(sample: Sample) -> Sample:
+    """The texts whose phrases are mostly new. Copies would make all their words look telling."""
+    phrases, owners = [], []
+    for part in chunks(sample.texts):
+        words = Words.normalised(sample.texts[part])
+        grams = words.grams(3)
+        phrases.append(grams[grams % 4 == 0])
+        owners.append(words.owners[grams % 4 == 0] + part.start)
+    holders, count = np.concatenate(owners), len(sample.texts)
+    first_holders = holders[np.unique(np.concatenate(phrases), return_index=True)[1]]
+    new = 2 * np.bincount(first_holders, minlength=count) >= np.bincount(holders, minlength=count)
+    return Sample(sample.texts.filter(new), sample.labels[new], sample.weights[new])
+
+
 def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic documents hold more often than others, and how surprising that is.
 
@@ -142,7 +158,7 @@ def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
 class _Bags:
     """The sample as bags of sentences. Those without a feature are all alike, and only counted."""
 
-    def __init__(self, sample: Sample, features: np.ndarray, costs: np.ndarray) -> None:
+    def __init__(self, sample: Sample, features: np.ndarray, surprise: np.ndarray) -> None:
         holders, found, owners, seen = [], [], [], 0
         for part in chunks(sample.texts):
             sentences = _Sentences(sample.texts[part])
@@ -155,7 +171,9 @@ class _Bags:
         marked, self._holders = np.unique(np.concatenate(holders), return_inverse=True)
         self._found, self._owners = np.concatenate(found).astype(np.int64), all_owners[marked]
         self._plain = np.bincount(np.delete(all_owners, marked), minlength=len(sample.texts))
-        self._toxic, self._weights, self._costs = sample.labels > 0, sample.weights, costs
+        self._toxic, self._weights = sample.labels > 0, sample.weights
+        self._priors = np.where(surprise > 1, PRIOR_WEIGHT, 0)
+        self._costs = np.where(surprise > 1, 0, SPARSITY / surprise**2)
 
     def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised log loss and its gradient, for the weights' square roots and the bias."""
@@ -167,11 +185,12 @@ class _Bags:
         totals = totals + self._plain * np.logaddexp(0, bias) + 1e-9
         scores = -np.expm1(-totals)
         value = self._weights @ np.where(self._toxic, -np.log(scores), totals)
-        value += self._costs @ weights + RIDGE * (weights @ weights + (bias - PRIOR_BIAS) ** 2)
+        excess = weights - self._priors
+        value += self._costs @ weights + RIDGE * (excess @ excess + (bias - PRIOR_BIAS) ** 2)
 
         by_total = self._weights * np.where(self._toxic, 1 - 1 / scores, 1)
         by_odds = by_total[self._owners] * np.exp(odds - hazards)
         by_weight = np.bincount(self._found, by_odds[self._holders], len(roots))
-        by_root = 2 * roots * (by_weight + self._costs + 2 * RIDGE * weights)
+        by_root = 2 * roots * (by_weight + self._costs + 2 * RIDGE * excess)
         by_bias = by_odds.sum() + by_total @ self._plain * sigmoid(bias)
         return value, np.append(by_root, by_bias + 2 * RIDGE * (bias - PRIOR_BIAS))

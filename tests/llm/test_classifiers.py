@@ -31,7 +31,7 @@ def with_labels(result, folder: str):
 def test_toxicity_on_held_out_labels(spark, large_sample_dir):
     rows = with_labels(queries.toxicity_scores(spark, large_sample_dir), large_sample_dir)
     caught = rows.groupby("toxic").predicted.mean()
-    assert caught[1] > 0.8
+    assert caught[1] > 0.88
     assert caught[0] < 0.01
 
 
