@@ -26,14 +26,14 @@ def instalment_backgrounds(loans: DataFrame, payments: DataFrame) -> DataFrame:
     outcome = is_missed().alias("missed")
     histories = payment_histories(payments, outcome, "due_date", reach=CLUSTER_SPAN)
     in_order = histories.window
+    totals = {"earlier_emis": F.lit(1), "earlier_missed": missed.cast("int")}
     return (
         histories.look_back(
             recent_missed=F.count_if(missed).over(in_order.rowsBetween(-CLUSTER_SPAN, -1)),
             follows_miss=F.lag(missed, default=False).over(in_order),
             repeats_month=F.lag("month_number").over(in_order).eqNullSafe(F.col("month_number")),
         )
-        .totals_before(earlier_emis=F.lit(1), earlier_missed=missed.cast("int"))
-        .balance_before("streak_before", streak_step(missed))
+        .balance_before("streak_before", streak_step(missed), **totals)
         .join(loans.select("loan_id", "loan_category", "interest_rate", "tenure_months"))
     )
 

@@ -9,7 +9,7 @@ Groups of ordinary size are a single slice and pay for none of this.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -145,34 +145,31 @@ class OrderedGroups:
         """Add the sum of each value over the group's earlier rows, 0 on its first."""
 
         def openings(cut_rows: DataFrame) -> DataFrame:
-            slices = cut_rows.groupBy(*self.slice_keys).agg(
-                *(F.sum(value).alias(name) for name, value in values.items())
-            )
-            return slices.withColumns({name: F.sum(name).over(self._earlier) for name in values})
+            slices = cut_rows.groupBy(*self.slice_keys).agg(*_sums(values))
+            return self._earlier_sums(slices, values)
 
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, -1)
-        within = {name: or_zero(F.sum(value).over(so_far)) for name, value in values.items()}
-        rows = self._with_openings(self.rows.withColumns(within), openings, values)
-        totals = {name: F.col(name) + or_zero(F.col("_opening")[name]) for name in values}
-        return replace(self, rows=rows.withColumns(totals).drop("_opening"))
+        rows = self._with_openings(self._sums_within(self.rows, values), openings, values)
+        return replace(self, rows=_add_openings(rows, values))
 
-    def balance_before(self, name: str, step: Column) -> OrderedGroups:
+    def balance_before(self, name: str, step: Column, **values: Column) -> OrderedGroups:
         """Add a balance that starts at 0, moves by ``step`` after each row and never falls below 0.
 
         Such a balance is the plain running sum minus the lowest value that the sum has had, so two
-        windows replace a row-by-row loop.
+        windows replace a row-by-row loop. Any ``values`` get their ``totals_before`` in the same
+        pass over the sliced groups.
         """
 
         def openings(cut_rows: DataFrame) -> DataFrame:
-            slices = self._slice_walks(cut_rows, step)
+            slices = self._earlier_sums(self._slice_walks(cut_rows, step, *_sums(values)), values)
             lowest = F.min(F.col("_start") + F.col("_low")).over(self._earlier)
             return slices.withColumn(name, F.col("_start") - F.least(lowest, F.lit(0)))
 
         walked = self.rows.withColumn("_sum", F.sum(step).over(self._up_to_row) - step)
         walked = walked.withColumn("_low", F.min("_sum").over(self._up_to_row))
-        rows = self._with_openings(walked, openings, [name])
+        rows = self._with_openings(self._sums_within(walked, values), openings, [name, *values])
         balance = F.col("_sum") + F.greatest(-F.col("_low"), F.col("_opening")[name])
-        return replace(self, rows=rows.withColumn(name, balance).drop("_sum", "_low", "_opening"))
+        rows = rows.withColumn(name, balance).drop("_sum", "_low")
+        return replace(self, rows=_add_openings(rows, values))
 
     def closing_balances(self, name: str, step: Column) -> DataFrame:
         """Per group: the leading order column of its last row, and the balance after that row."""
@@ -200,6 +197,14 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
+    def _sums_within(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: or_zero(F.sum(value).over(so_far)) for name, value in values.items()}
+        return rows.withColumns(sums)
+
+    def _earlier_sums(self, slices: DataFrame, names: Iterable[str]) -> DataFrame:
+        return slices.withColumns({name: F.sum(name).over(self._earlier) for name in names})
+
     def _slice_walks(self, rows: DataFrame, step: Column, *further: Column) -> DataFrame:
         """Per slice: the running sum at its start, and the net and lowest change within it."""
         return (
@@ -219,3 +224,12 @@ class OrderedGroups:
             *self.slice_keys, F.struct(*names).alias("_opening")
         )
         return rows.join(F.broadcast(per_slice), self.slice_keys, "left")
+
+
+def _sums(values: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(value).alias(name) for name, value in values.items()]
+
+
+def _add_openings(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    totals = {name: F.col(name) + or_zero(F.col("_opening")[name]) for name in names}
+    return rows.withColumns(totals).drop("_opening")

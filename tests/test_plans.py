@@ -67,6 +67,9 @@ def test_ordered_groups_equal_a_loop_over_each_group(spark, steps, slice_rows):
         .select("id", "recent", "total", "balance", "is_first", "is_last", "label")
     )
     assert sorted(tuples(result)) == sorted(expected)
+    at_once = groups.balance_before("balance", F.col("step"), total=F.col("step")).rows
+    both = sorted(tuples(at_once.select("id", "total", "balance")))
+    assert both == sorted((row[0], *row[2:4]) for row in expected)
     assert sorted(tuples(groups.closing_balances("balance", F.col("step")))) == closing
 
 
