@@ -23,16 +23,20 @@ UNREAD_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+STRUCTURE_TAGS = frozenset("blockquote dd dt li td th".split())
 SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 
 # Words by which a class, id or role names the article, or the furniture around it.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
+# The parts of an article that only names mark, such as "post-title" and "post-body", count as one.
+NAMED_ARTICLE = -1
 # A class such as "has-sidebar" or "tag-cookies" describes its element, and doesn't name it.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category|layout)[-_]\S+|\b\w+-layout")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -42,18 +46,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Block:
     """A run of text between block-level tags.
 
-    ``parent`` numbers the element around its own. It is ``under_title`` if it follows a top-level
-    heading inside the element that holds that heading.
+    ``parent`` numbers the element around its own, and ``article`` and ``furniture`` the innermost
+    such elements, or are 0 without one. A *title* is a top-level heading. A block is
+    ``under_title`` if it follows one inside the element that holds it, and ``structured`` if it is
+    part of a list, table or quotation.
     """
 
     text: str
     link_density: float
     parent: int
-    is_heading: bool
+    heading: str
     in_main: bool
-    in_article: bool
+    article: int
     under_title: bool
-    in_furniture: bool
+    furniture: int
+    structured: bool
+
+    @property
+    def is_title(self) -> bool:
+        """Whether the block is a top-level heading."""
+        return self.heading == "h1"
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -74,13 +86,14 @@ class _Element(NamedTuple):
     parent: int = 0
     unread: bool = False
     link: bool = False
-    heading: bool = False
+    heading: str = ""
     main: bool = False
-    article: bool = False
+    article: int = 0
     titled: bool = False
     form: bool = False
-    furniture: bool = False
+    furniture: int = 0
     article_header: bool = False
+    structured: bool = False
 
 
 class _BlockReader(HTMLParser):
@@ -123,9 +136,19 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             owner = self._owner
-            furniture = owner.furniture or owner.form or owner.article_header and not owner.heading
-            traits = (owner.heading, owner.main, owner.article, owner.titled, furniture)
-            self.blocks.append(Block(text, self._link_chars / len(text), owner.parent, *traits))
+            aside = owner.form or owner.article_header and not owner.heading
+            block = Block(
+                text,
+                link_density=self._link_chars / len(text),
+                parent=owner.parent,
+                heading=owner.heading,
+                in_main=owner.main,
+                article=owner.article,
+                under_title=owner.titled,
+                furniture=owner.container if aside else owner.furniture,
+                structured=owner.structured,
+            )
+            self.blocks.append(block)
         self._texts, self._link_chars, self._owner = [], 0, None
 
     def _close(self, tag: str) -> None:
@@ -139,27 +162,32 @@ class _BlockReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer, is_block, names = self._open[-1], tag in BLOCK_TAGS, set()
         if attributes and tag not in ("html", "body"):
-            named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            # A heading's id is an anchor made from its words.
+            naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+            named = " ".join(attributes.get(name) or "" for name in naming)
             words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", named))
             names = set(map(str.lower, words))
         marks = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS
-        article_header = outer.article and marks == {"header"}
+        article_header = bool(outer.article) and marks == {"header"}
         furniture = bool(marks) and not article_header
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         contains = is_block and tag not in ("html", "body")
         self._containers += contains
+        article = outer.article or (NAMED_ARTICLE if names & ARTICLE_NAMES else 0)
+        around = 0 if "main" in (tag, attributes.get("role")) else outer.furniture
         return _Element(
             tag,
             container=self._containers if contains else outer.container,
             parent=outer.container if is_block else outer.parent,
             unread=outer.unread or tag in UNREAD_TAGS or bool(hidden) or furniture and not is_block,
             link=outer.link or tag == "a" and "href" in attributes,
-            heading=outer.heading or tag in HEADING_TAGS,
+            heading=tag if tag in HEADING_TAGS else outer.heading,
             main=outer.main or "main" in (tag, *names),
-            article=outer.article or tag == "article" or bool(names & ARTICLE_NAMES),
+            article=self._containers if tag == "article" else article,
             titled=outer.titled,
             # Some sites wrap their whole page in one form.
             form=tag == "form" or outer.form and tag not in ("article", "main"),
-            furniture=outer.furniture or furniture,
+            furniture=self._containers if furniture else around,
             article_header=outer.article_header or article_header,
+            structured=tag in STRUCTURE_TAGS or outer.structured and tag != "div",
         )

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from enum import Enum, auto
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,13 +66,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of one page that the two passes find good."""
-    blocks = _marked_region(read_blocks(html))
+    blocks = _marked_region(_unwrapped(read_blocks(html)))
     inside = _article_blocks(blocks)
     # An advert within an article says nothing about the paragraphs beside it.
     judged = [
         (block, within, judge(block, within))
         for block, within in zip(blocks, inside, strict=True)
-        if not (within and block.in_furniture)
+        if not (within and block.furniture)
     ]
     before, after = _nearest_decided(judged), reversed(list(_nearest_decided(reversed(judged))))
     return " ".join(
@@ -93,9 +95,40 @@ def judge(block: Block, in_article: bool) -> Verdict:
     return Verdict.FAIR if in_article or stop_words >= FEW_STOP_WORDS else Verdict.BAD
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Clear the mark of misnamed or unclosed furniture that holds a title and the only prose."""
+    if any(judge(block, bool(block.article)) is Verdict.GOOD for block in blocks):
+        return blocks
+    titled = {block.furniture for block in blocks if block.is_title}
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.furniture] += _content_chars([replace(block, furniture=0)])
+    wrapper = max(sorted(titled), key=sizes.get, default=0)
+    if 0 in titled or sizes[wrapper] < max(LONG_CHARS, sizes[0]):
+        return blocks
+    return [replace(each, furniture=0) if each.furniture == wrapper else each for each in blocks]
+
+
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The blocks marked as the article, or none if the marks are only on a byline or teasers.
+
+    Beside or inside an article with a title and a body, untitled ones are teasers or comments.
+    """
+    marked = [block for block in blocks if block.article]
+    titled = {block.article for block in marked if block.is_title and not block.furniture}
+    story = [block for block in marked if block.article in titled]
+    if _content_chars([block for block in story if not block.heading]):
+        return story
+    size = _content_chars(marked)
+    if size < SHORT_CHARS and any(judge(block, False) is Verdict.GOOD for block in blocks):
+        return []
+    under_title = _content_chars([block for block in blocks if block.under_title])
+    return marked if size > MIN_TITLED_SHARE * under_title else []
+
+
 def _marked_region(blocks: list[Block]) -> list[Block]:
     """The page's article. Failing that, its main part, or a titled element with much of that."""
-    if _content_chars(article := [block for block in blocks if block.in_article]):
+    if article := _marked_article(blocks):
         return article
     if _content_chars(main := [block for block in blocks if block.in_main]):
         blocks = main
@@ -109,22 +142,37 @@ def _content_chars(blocks: list[Block]) -> int:
 
 def _is_clutter(block: Block, in_article: bool) -> bool:
     if in_article:
-        return block.in_furniture or block.link_density > MAX_ARTICLE_LINK_DENSITY
-    return block.in_furniture or block.link_density > MAX_LINK_DENSITY or "©" in block.text
+        return bool(block.furniture) or block.link_density > MAX_ARTICLE_LINK_DENSITY
+    return bool(block.furniture) or block.link_density > MAX_LINK_DENSITY or "©" in block.text
 
 
 def _article_blocks(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie in the article. Unmarked, it is the elements with good or else most text."""
-    if all(block.in_article for block in blocks):
+    """Which blocks lie in the article.
+
+    Unmarked, it is the elements with good or else most text, with their title and with the lists,
+    tables and quotations between their paragraphs.
+    """
+    if all(block.article for block in blocks):
         return [True] * len(blocks)
     parents = {block.parent for block in blocks if judge(block, False) is Verdict.GOOD}
-    if parents:
-        return [block.parent > 0 and block.parent in parents for block in blocks]
+    parents = parents - {0} if parents else {_fullest_parent(blocks)}
+    last = {block.parent: at for at, block in enumerate(blocks) if block.parent in parents}
+    ends = accumulate((last.get(block.parent, -1) for block in blocks), max)
+    inside = [
+        block.parent in parents or block.structured and at < end
+        for at, (block, end) in enumerate(zip(blocks, ends, strict=True))
+    ]
+    for at, (block, following) in enumerate(pairwise(blocks)):
+        if block.is_title and following.under_title and not following.is_title:
+            inside[at] |= inside[at + 1]
+    return inside
+
+
+def _fullest_parent(blocks: list[Block]) -> int:
     sizes = Counter()
     for block in blocks:
         sizes[block.parent] += _content_chars([block])
-    ((largest, _),) = sizes.most_common(1)
-    return [block.parent == largest for block in blocks]
+    return max(sizes, key=sizes.get)
 
 
 def _nearest_decided(judged: Iterable[tuple[Block, bool, Verdict]]) -> Iterator[bool]:
@@ -144,4 +192,4 @@ def _stays(block: Block, within: bool, verdict: Verdict, before: bool, after: bo
         return verdict is Verdict.GOOD
     if verdict is Verdict.FAIR or within:
         return before or after
-    return after and (before or block.is_heading)
+    return after and (before or bool(block.heading))

@@ -38,18 +38,40 @@ STORY_TEXT = f"Title {PROSE} Short. {PROSE}"
         f"<form><div class='sidebar-layout'><article>{STORY}</article><p>{NOISE}</div></form>",
         f"<div class='x1'>{STORY}</div><div class='x2'><b>Ann</b><p>{NOISE}</p></div>",
         f"<div>{STORY}</div><aside><article>{NOISE}</article></aside>",
+        f"<div class='sidebar-right'><div>{STORY}</div><div class='sidebar'>{NOISE}</div></div>",
+        f"<nav>{LINKS}<article>{STORY}</article><footer>{NOISE}</footer>",
+        f"<div class='menu-open'><main>{STORY}</main><p>{NOISE}</div>",
+        f"<article class='post comments-open'>{STORY}<div id=comments>{NOISE * 5}</div></article>",
+        f"<article>{STORY}<article>{NOISE}</article></article><article>{NOISE}</article>",
+        f"<div>{STORY}</div><section><article><h2>Next</h2>{NOISE[:120]}</article></section>",
+        f"<div class='post-date'>1 May</div>{LINKS}<div>{STORY}</div>",
+        f"<div><h1 class='entry-title'>Title</h1><div>{STORY[14:]}</div></div>",
+        f"<article><h1 id='social-history'>Title</h1>{STORY[14:]}</article>",
     ],
 )
 def test_only_the_story_stays(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("article", ["", "A short note."])
+def test_furniture_never_stands_in_for_a_short_or_missing_article(article):
+    header = f"<header><h1>Site</h1><p>{NOISE[:120]}</header>"
+    comments = f"<div id=comments><article>{NOISE}</article></div>"
+    assert main_text(f"{header}<main><article>{article}</article>{comments}</main>") == article
+
+
 def test_an_article_keeps_blocks_that_are_short_or_without_stop_words():
     assert main_text(f"<article><p>A.<p>{KEYWORDS}<div class=ad>B.</div>C.") == f"A. {KEYWORDS} C."
     unmarked = f"{LINKS}<div><p>{PROSE}</p><p>The end.</p></div>{LINKS}"
     assert main_text(unmarked) == f"{PROSE} The end."
 
 
+def test_an_unmarked_article_keeps_its_lists_tables_and_quotations():
+    between = "<ul><li>One<li>Two</ul><table><tr><td>3</table><blockquote><p>Four</blockquote>"
+    page = f"{LINKS}<div><p>{PROSE}{between}<div><p>Buy!</div>{LINKS}<p>{PROSE}</div><ul><li>Top"
+    assert main_text(page) == f"{PROSE} One Two 3 Four {PROSE}"
+
+
 def test_references_white_space_and_inline_markup():
     inner = "<p> caf&eacute;&nbsp;&#x26;\n<b>b</b>ar<br>&amp;lt; <a href=x>it</a></p>x"
     assert main_text(f"<article>{inner}</article>") == "café & bar &lt; it x"
