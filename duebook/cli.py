@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.jobs import load, loan_stats, merge, origination, posting, publish, reporting
+from duebook.jobs import export, load, loan_stats, merge, origination, posting, publish, reporting
 from duebook.models import defaults, misses
 from duebook.policy import BOOK_DATE
 from duebook.registry import AREAS, all_queries, area_queries
@@ -97,6 +97,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reporting.report_pack(spark, options.book, options.target)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Export the ten risk reports on a published database as CSV, each to a folder of its name."""
+    return export.headline_figures(export.export_reports(spark, options.database, options.target))
+
+
 def _load_and_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a raw extract and store the ten risk reports on it."""
     return reporting.load_and_report(spark, options.extract, options.target)
@@ -197,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     source = add("report", _report, target=TARGET).add_mutually_exclusive_group(required=True)
     source.add_argument("--book", help=BOOK)
     source.add_argument("--database", help="catalog database that holds the book")
+    add("export", _export, database="catalog database that holds the book", target=TARGET)
     add("load-and-report", _load_and_report, extract=EXTRACT, target=TARGET)
     originating = add("originate", _originate, data="folder of the bookings", target=TARGET)
     originating.add_argument("--as-of", type=date.fromisoformat, default=BOOK_DATE)

@@ -1,5 +1,5 @@
 """Batch jobs that write: each can be stopped at any point and simply run again.
 
-A job's output location is a ``TableStore``. ``queries`` runs the jobs into a new folder under the
-session's shared folder and returns what they report.
+Except for ``export``, a job's output location is a ``TableStore``. ``queries`` runs the jobs into a
+new folder under the session's shared folder and returns what they report.
 """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.jobs import (
     accounts,
+    export,
     load,
     loan_stats,
     merge,
@@ -129,6 +130,16 @@ def publish_database(
     return publish.publish_database(book, database or f"book_{uuid.uuid4().hex}", target, replace)
 
 
+def export_database_reports(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the book, export the ten risk reports on it as CSV, and list their figures."""
+    database = f"book_{uuid.uuid4().hex}"
+    publish_database(spark, data_dir, database=database)
+    exported = export.export_reports(spark, database, target or new_folder(spark, "export"))
+    return export.headline_figures(exported)
+
+
 def database_roundtrip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

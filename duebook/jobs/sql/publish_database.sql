@@ -1,11 +1,4 @@
-WITH fit_customers AS (FROM customers WHERE length(employment_type) <= 50 AND length(city) <= 50),
-fit_loans AS (
-    FROM loans SEMI JOIN fit_customers USING (customer_id)
-    WHERE length(loan_category) <= 50 AND length(loan_status) <= 20
-),
-fit_payments AS (
-    FROM emi_payments SEMI JOIN fit_loans USING (loan_id) WHERE length(payment_status) <= 20
-),
+$strict_tables,
 published AS (
     WITH customers AS (FROM fit_customers), loans AS (FROM fit_loans),
          emi_payments AS (FROM fit_payments)

@@ -53,14 +53,18 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a new file, which readers see either whole or not at all."""
-        draft = self._hadoop_path(self.path(f"{name}.{uuid.uuid4().hex}.draft"))
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._hadoop_path(self.path(draft)), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        target = self._hadoop_path(self.path(name))
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+        self.finish(draft, name)
+
+    def finish(self, draft: str, name: str) -> None:
+        """Give a file or folder that was just written its final name, which must be unused."""
+        source, target = (self._hadoop_path(self.path(each)) for each in (draft, name))
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
             raise FileExistsError(self.path(name))
 
     def _glob(self, pattern: str):

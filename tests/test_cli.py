@@ -65,6 +65,8 @@ def test_a_loaded_book_can_be_queried_merged_and_published(duebook, awkward_dir,
     paths = dict(map(str.split, duebook("paths", "--store", tmp_path / "reports").splitlines()))
     assert len(paths) == 10
     assert "risk_rank" in pq.read_table(paths["city_risk_rank"]).column_names
+    exported = duebook("export", "--database", "cli", "--target", tmp_path / "csv")
+    assert f"{tmp_path}/csv/city_risk_rank" in exported
 
 
 def test_stored_tables_can_be_shown(duebook, awkward_dir, tmp_path):
