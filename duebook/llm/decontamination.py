@@ -29,6 +29,8 @@ from duebook.plans.workspace import materialize, spool
 
 # Weights run from 1 to this, and are carried in the low byte of their shingle's hash.
 FULL_WEIGHT = 255
+# A run of this many words is rarely shared by chance.
+TELLING_WORDS = 13
 SEGMENT_WORDS = 128
 TASK_WORDS = 500_000
 # A benchmark table of more values than this is joined by a shuffle.
@@ -80,6 +82,17 @@ def drop_contaminated(
     return documents.join(found, row_key() == found["row"], "left_anti")
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = TELLING_WORDS) -> DataFrame:
+    """Each item whole, and each of its lines of ``min_words`` or more as a text of the same id.
+
+    A search for these also finds a question without its answers, or what line dedup leaves of an
+    item that many documents hold. A null text stays as one row, and other columns are left out.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: F.size(_words(line)) >= min_words)
+    texts = F.array_union(F.array("text"), lines)
+    return benchmark.select("item_id", F.explode_outer(texts).alias("text"))
+
+
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     items = _Benchmark(benchmark, rule)
     windows = _windows(_segments(documents, items), items)
@@ -261,7 +274,7 @@ def _within_radius(windows: DataFrame, items: _Benchmark) -> DataFrame:
     )
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 

@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.llm import decontamination, queries
-from duebook.llm.decontamination import MatchRule, drop_contaminated, find_contamination
+from duebook.llm.decontamination import (
+    MatchRule,
+    drop_contaminated,
+    find_contamination,
+    with_long_lines,
+)
+from duebook.llm.line_dedup import drop_repeated_lines
 from duebook.plans.sizing import small_frame
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, assert_scalable_plan, duck, tuples
@@ -90,6 +96,25 @@ def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     assert_same_rows(tuples(kept), tuples(documents(spark, rows[:-3])))
 
 
+def test_long_lines_are_added_to_their_items(spark):
+    random = Random(4)
+    long, short = (" ".join(prose(random, size).split()) for size in (13, 12))
+    items = [(1, f"{long}\n{short}\n{long}"), (2, long), (3, None), (None, "")]
+    assert_same_rows(tuples(with_long_lines(benchmark(spark, items))), [*items, (1, long)])
+    assert tuples(with_long_lines(benchmark(spark, []))) == []
+
+
+def test_the_rest_of_an_item_is_found_after_line_dedup(spark):
+    random = Random(5)
+    lines = [" ".join(prose(random, size).split()) for size in (14, 40, 6)]
+    item = "\n".join(lines)
+    planted = enumerate([item, item, item, lines[2]])
+    rows = [(at, f"{prose(random, 30)} {text} {prose(random, 30)}") for at, text in planted]
+    cut, items = drop_repeated_lines(documents(spark, rows)), benchmark(spark, [(1, item)])
+    assert drop_contaminated(cut, items).count() == 3
+    assert tuples(drop_contaminated(cut, with_long_lines(items)).select("doc_id")) == [(3,)]
+
+
 def test_either_table_may_be_empty(spark):
     some = [(1, "one two three four five six")]
     assert tuples(find_contamination(documents(spark, some), benchmark(spark, []))) == []
