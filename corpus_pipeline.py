@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import held_out, read_table
-from duebook.llm.decontamination import drop_contaminated
+from duebook.llm.decontamination import drop_contaminated, with_long_lines
 from duebook.llm.line_dedup import drop_repeated_lines
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.packing import assemble_sequences, pack_pieces
@@ -50,8 +50,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text holds a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the rows whose text holds a benchmark item, or a long line of one.
+
+    Line dedup has cut the inner lines out of much-copied items by now. Null and empty texts stay.
+    """
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
