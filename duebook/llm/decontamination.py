@@ -39,16 +39,23 @@ MAX_BROADCAST_VALUES = 4_000_000
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a window matches an item. ``blocks`` affects only the cost of the search."""
+    """When a window matches an item. ``blocks`` affects only the cost of the search.
+
+    With ``passage_words``, every run of so many words of an item, and every line of at least so
+    many, is searched for like an item. Shingles keep the weights that they have among whole items.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.5
     radius: int = 14
     blocks: int = 5
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1 or not 2 <= self.blocks <= 64:
             raise ValueError("The similarity must lie in (0, 1], and the blocks number 2 to 64")
+        if self.passage_words is not None and self.passage_words < self.shingle_words:
+            raise ValueError("A passage must be at least as long as a shingle")
 
 
 def find_contamination(
@@ -59,12 +66,16 @@ def find_contamination(
     The columns are ``doc_id``, ``item_id``, and the ``similarity``, ``hamming`` distance,
     ``start_word`` (from 0) and ``n_words`` of the most similar window; of equals, the first. Words
     are runs of letters and digits in lower case, and texts of any length are searched whole.
+    Where only passages of an item match, the row describes the most similar and then longest one.
 
     Null texts and texts of fewer words than a shingle match nothing, on either side. Repeated rows
     and ids count once, and a null id is reported as null. Other columns are ignored. If either
     table is empty, so is the result.
     """
-    preferred = F.struct(-F.col("similarity"), "start_word", "hamming", "n_words")
+    longest = F.when(F.col("passage"), -F.col("n_words"))
+    preferred = F.struct(
+        "passage", -F.col("similarity"), longest, "start_word", "hamming", "n_words"
+    )
     match = F.struct("similarity", "hamming", "start_word", "n_words")
     return (
         _matches(documents, benchmark, rule)
@@ -93,6 +104,21 @@ def with_long_lines(benchmark: DataFrame, min_words: int = TELLING_WORDS) -> Dat
     return benchmark.select("item_id", F.explode_outer(texts).alias("text"))
 
 
+def _searched_texts(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """The distinct ``words`` to look for under each id, and whether they are only a ``passage``."""
+    columns = "item_id", _words("text").alias("words")
+    texts = benchmark.select(*columns, F.lit(False).alias("passage"))
+    if size := rule.passage_words:
+        runs = (
+            texts.where(F.size("words") > size)
+            .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words") - size + 1)))
+            .select("item_id", F.slice("words", F.col("first"), size))
+        )
+        passages = with_long_lines(benchmark, size).select(*columns).union(runs)
+        texts = texts.union(passages.withColumn("passage", F.lit(True)))
+    return texts.groupBy("item_id", "words").agg(F.min("passage").alias("passage"))
+
+
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     items = _Benchmark(benchmark, rule)
     windows = _windows(_segments(documents, items), items)
@@ -150,12 +176,12 @@ class _Benchmark:
 
     def __init__(self, benchmark: DataFrame, rule: MatchRule) -> None:
         self.rule = rule
-        items = benchmark.select("item_id", _words("text").alias("words")).distinct()
+        items = _searched_texts(benchmark, rule)
         items = items.withColumns({"item": F.xxhash64("item_id", "words"), "size": F.size("words")})
         items = materialize(items.where(F.col("size") >= rule.shingle_words))
-        count, words, longest = (
-            value or 0 for value in items.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-        )
+        whole = ~F.col("passage")
+        totals = items.agg(F.count("*"), F.count_if(whole), F.sum("size"), F.max("size"))
+        count, wholes, words, longest = (value or 0 for value in totals.first())
         self.stride = max(SEGMENT_WORDS, longest)
         self.segment_words = self.stride + longest
         self.counters = _BitCounters(16 if self.segment_words < 2**14 else 32)
@@ -164,11 +190,12 @@ class _Benchmark:
         tasks = 1 + words // TASK_WORDS
         places = _word_rows(items.coalesce(tasks), rule)
         held = places.where(F.col("place") <= F.col("size") - rule.shingle_words)
-        rarity = F.log1p(count / F.count_distinct("item")) / F.log1p(F.lit(max(count, 1)))
-        weights = held.groupBy("shingle").agg(F.ceil(FULL_WEIGHT * rarity).alias("weight"))
+        rarity = F.log1p(wholes / F.count_distinct("item")) / F.log1p(F.lit(max(wholes, 1)))
+        weights = held.where(whole).groupBy("shingle")
+        weights = weights.agg(F.ceil(FULL_WEIGHT * rarity).alias("weight"))
         self.weights = _broadcast_if_small(materialize(weights.coalesce(tasks)), words)
 
-        sets = held.join(self.weights, "shingle").groupBy("item", "item_id", "size")
+        sets = held.join(self.weights, "shingle").groupBy("item", "item_id", "passage", "size")
         sets = sets.agg(F.collect_set(_weighted_shingle()).alias("wanted"))
         sets = materialize(sets.coalesce(tasks))
         self.shingle_sets = _broadcast_if_small(sets.drop("size"), words)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import held_out, read_table
-from duebook.llm.decontamination import find_contamination
+from duebook.llm.decontamination import TELLING_WORDS, MatchRule, find_contamination
 from duebook.llm.html_text import extract_main_text
 from duebook.llm.licenses import scan_licenses
 from duebook.llm.line_dedup import drop_repeated_lines
@@ -22,9 +22,10 @@ QUERY_EVERY = 50
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each benchmark item that a document holds, with its place there."""
+    """Each benchmark item that a document holds whole or in part, with its place there."""
     documents = read_table(spark, data_dir, "documents")
-    return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    rule = MatchRule(passage_words=TELLING_WORDS)
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark"), rule)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,30 @@ def test_edited_and_cut_items_at_any_place(spark, monkeypatch, rule, broadcast):
     assert 20 < len(expected) < len(planted)
 
 
+def test_partial_and_edited_passages_are_reported_under_their_item(spark, tmp_path):
+    random = Random(6)
+    words, lines = prose(random, 57).split(), [prose(random, size) for size in (30, 20, 30)]
+    short = prose(random, 26).split()
+    items = [(1, " ".join(words)), (2, "\n".join(lines)), (3, " ".join(short)), (4, None)]
+    # The cuts and changed words are made up for the test.
+    leaks = [(1, words[at : at + 13], 1.0, 13) for at in range(45)] + [
+        (1, words[:34], 1.0, 13),
+        (1, words, 1.0, 57),
+        (1, [*words[:30], "changed", *words[31:]], 48 / 58, 57),
+        (1, [words[0], "changed", *words[2:13]], 7 / 11, 13),
+        (2, lines[1].split(), 1.0, 20),
+        (3, [*short[:13], "changed", *short[14:19], "changed", *short[20:]], 1.0, 13),
+    ]
+    planted = [leak[1] for leak in leaks] + [words[20:28]]
+    texts = (f"{prose(random, 120)} {' '.join(each)} {prose(random, 90)}" for each in planted)
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    found = queries.benchmark_leaks(spark, str(tmp_path)).drop("hamming")
+    expected = [(at, item, share, 120, size) for at, (item, _, share, size) in enumerate(leaks)]
+    assert_same_rows(tuples(found), expected)
+
+
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     random = Random(3)
     item, long = prose(random, 20), prose(random, 100_000)
