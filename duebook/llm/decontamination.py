@@ -1,14 +1,16 @@
 """Finding benchmark items inside documents, with Spark's built-in functions alone.
 
 A *window* is a run of as many words as some item has, or fewer where the text ends. It matches the
-item if their SimHash fingerprints lie within a Hamming radius and their weighted shingle sets are
-similar enough. Exactly those windows are found:
+item if their weighted shingle sets are similar enough and, where the rule sets a Hamming radius,
+their SimHash fingerprints lie within it. Exactly those windows are found:
 
 1. One scan adds up the benchmark's shingles in each stretch of text. A window that holds too
    little weight to pass step 4 for any item needs no fingerprint.
 2. Running sums of the words' hash bits give each other window's fingerprint in constant time.
-3. Fingerprints are cut into blocks. Two within the radius differ by at most ``radius // blocks``
-   bits in some block, so an equi-join with an index of the items' blocks finds every such item.
+3. An item's *probes* are its rarest shingles, so many that the others weigh too little for a match.
+   An equi-join with the probes therefore finds every item that a window can match. With a radius,
+   the join is on blocks of the fingerprints instead: two within the radius differ by at most
+   ``radius // blocks`` bits in some block.
 4. The exact weighted Jaccard similarity decides. Shingles that many items share, such as a
    question's set phrases, weigh less than the others.
 """
@@ -41,13 +43,16 @@ MAX_BROADCAST_VALUES = 4_000_000
 class MatchRule:
     """When a window matches an item. ``blocks`` affects only the cost of the search.
 
+    Similar shingle sets don't bound the distance of fingerprints, so any ``radius`` can turn away
+    windows that reach ``min_similarity``. There is none by default.
+
     With ``passage_words``, every run of so many words of an item, and every line of at least so
     many, is searched for like an item. Shingles keep the weights that they have among whole items.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.5
-    radius: int = 14
+    radius: int | None = None
     blocks: int = 5
     passage_words: int | None = None
 
@@ -121,8 +126,8 @@ def _searched_texts(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     items = _Benchmark(benchmark, rule)
-    windows = _windows(_segments(documents, items), items)
-    candidates = _within_radius(windows, items).select(
+    search = _holding_a_probe if rule.radius is None else _within_radius
+    candidates = search(_segments(documents, items), items).select(
         "row",
         "item",
         "hamming",
@@ -172,7 +177,7 @@ class _BitCounters:
 
 
 class _Benchmark:
-    """The items' sizes, shingle weights, shingle sets and index of fingerprint blocks."""
+    """The items' sizes, shingle weights, shingle sets and index of probes or fingerprint blocks."""
 
     def __init__(self, benchmark: DataFrame, rule: MatchRule) -> None:
         self.rule = rule
@@ -207,13 +212,36 @@ class _Benchmark:
         fingerprints = places.groupBy("item", "size").agg(
             self.counters.fingerprint(sums, F.col("size")).alias("item_print")
         )
-        flips = _bit_flips(-(-64 // rule.blocks), rule.radius // rule.blocks)
-        index = (
-            fingerprints.select("*", _exploded_blocks(F.col("item_print"), rule))
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .select("item", "item_print", _index_key(F.col("value").bitwiseXOR(F.col("flip"))))
-        )
-        self.index = _broadcast_if_small(index, count * rule.blocks * len(flips))
+        if rule.radius is None:
+            probes = _probe_index(sets.join(fingerprints, ["item", "size"]), rule)
+            self.index = _broadcast_if_small(materialize(probes.coalesce(tasks)), 2 * words)
+        else:
+            self.index = _block_index(fingerprints, count, rule)
+
+
+def _probe_index(items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each weighted shingle that is a probe, as ``token``, with the ``holders`` that it probes."""
+    weight = F.col("token").bitwiseAND(FULL_WEIGHT)
+    lighter = Window.partitionBy("item").orderBy(weight, "token")
+    return (
+        items.withColumn("needed", F.floor(rule.min_similarity * _total_weight(F.col("wanted"))))
+        .select("item", "size", "needed", "item_print", F.explode("wanted").alias("token"))
+        .withColumn("so_far", F.sum(weight).over(lighter))
+        .where(F.col("so_far") >= F.col("needed"))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("item", "size", "needed", "item_print")).alias("holders"))
+    )
+
+
+def _block_index(fingerprints: DataFrame, count: int, rule: MatchRule) -> DataFrame:
+    """Each of ``count`` items under the ``key`` of every block that is close to one of its own."""
+    flips = _bit_flips(-(-64 // rule.blocks), rule.radius // rule.blocks)
+    index = (
+        fingerprints.select("*", _exploded_blocks(F.col("item_print"), rule))
+        .withColumn("flip", F.explode(F.lit(flips)))
+        .select("item", "item_print", _index_key(F.col("value").bitwiseXOR(F.col("flip"))))
+    )
+    return _broadcast_if_small(index, count * rule.blocks * len(flips))
 
 
 def _segments(documents: DataFrame, items: _Benchmark) -> DataFrame:
@@ -243,39 +271,45 @@ def _segments(documents: DataFrame, items: _Benchmark) -> DataFrame:
     return spread_out(segments.dropDuplicates(["row", "origin"]), "origin", "row")
 
 
-def _windows(segments: DataFrame, items: _Benchmark) -> DataFrame:
-    """The fingerprint of each window that holds the weight which an item of its size needs."""
+def _running_totals(segments: DataFrame, items: _Benchmark) -> DataFrame:
+    """Each word's weighted shingle, ``token``, and its segment's ``totals`` up to that word."""
     added = {"known": or_zero("weight"), **items.counters.of("word_hash")}
     so_far = Window.partitionBy("row", "origin").orderBy("place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     # With nulls ruled out, the generated loop over windows is short enough for the JVM to compile.
     totals = F.struct(*(or_zero(F.sum(added[name]).over(so_far)).alias(name) for name in added))
-    zeros = F.struct(*(F.lit(0).cast("long").alias(name) for name in added))
-    summed = (
+    return (
         _word_rows(segments, items.rule)
         .join(items.weights, "shingle", "left")
         .withColumns({"token": _weighted_shingle(), "totals": totals})
-        .groupBy("row", "origin")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token", "totals"))).alias("places"))
-        .select(
-            "row",
-            "origin",
-            F.col("places.token").alias("tokens"),
-            F.concat(F.array(zeros), "places.totals").alias("sums"),
-        )
     )
 
-    start, sums, length = F.col("start"), F.col("sums"), F.size("tokens")
-    last_start = F.least(F.lit(items.stride - 1), length - items.rule.shingle_words)
-    needed = F.map_from_arrays(
-        F.lit(list(items.needed)).cast("array<int>"),
-        F.lit(list(items.needed.values())).cast("array<long>"),
+
+def _summed(words: DataFrame, items: _Benchmark, *others: Column) -> DataFrame:
+    """Each segment's ``tokens``, running ``sums``, ``last_start`` and any other aggregates."""
+    places = F.sort_array(F.collect_list(F.struct("place", "token", "totals")))
+    last_start = F.least(F.lit(items.stride - 1), F.size("places") - items.rule.shingle_words)
+    sums = F.concat(F.array(_zero_totals(items)), "places.totals")
+    return (
+        words.groupBy("row", "origin")
+        .agg(places.alias("places"), *others)
+        .withColumns({"tokens": F.col("places.token"), "sums": sums, "last_start": last_start})
+        .drop("places")
     )
+
+
+def _zero_totals(items: _Benchmark) -> Column:
+    names = "known", *items.counters.names
+    return F.struct(*(F.lit(0).cast("long").alias(name) for name in names))
+
+
+def _windows(starts: DataFrame, items: _Benchmark) -> DataFrame:
+    """The fingerprint of each window of a ``start`` and ``size`` with the ``needed`` weight."""
+    start, sums, length = F.col("start"), F.col("sums"), F.size("tokens")
+    zeros = _zero_totals(items)
     inside = [F.col("after")[name] - F.col("before")[name] for name in items.counters.names]
     return (
-        summed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .select("*", F.explode(needed).alias("size", "needed"))
-        .withColumn("n_words", F.least("size", length - start))
+        starts.withColumn("n_words", F.least("size", length - start))
         .withColumn("n_shingles", F.col("n_words") - (items.rule.shingle_words - 1))
         .where(sums[start + F.col("n_shingles")]["known"] - sums[start]["known"] >= F.col("needed"))
         .withColumn("before", F.coalesce(sums[start], zeros))
@@ -284,9 +318,41 @@ def _windows(segments: DataFrame, items: _Benchmark) -> DataFrame:
     )
 
 
-def _within_radius(windows: DataFrame, items: _Benchmark) -> DataFrame:
+def _holding_a_probe(segments: DataFrame, items: _Benchmark) -> DataFrame:
+    """Each window with each item of its size whose probes it holds, met at the first of them."""
+    words = _running_totals(segments, items).join(items.index, "token", "left")
+    here = F.transform("holders", lambda holder: F.struct(holder.alias("holder"), "place"))
+    hits = F.sort_array(F.flatten(F.collect_list(here))).alias("hits")
+    hit, previous = F.col("hit"), F.get("hits", F.col("number") - 1)
+    first = F.greatest(
+        F.lit(0),
+        hit["place"] - hit["holder"]["size"] + items.rule.shingle_words,
+        F.when(previous["holder"]["item"] == hit["holder"]["item"], previous["place"] + 1),
+    )
+    last = F.least(hit["place"], "last_start")
+    starts = (
+        _summed(words, items, hits)
+        .select("*", F.posexplode("hits").alias("number", "hit"))
+        .where(first <= last)
+        .select("*", "hit.holder.*", F.explode(F.sequence(first, last)).alias("start"))
+    )
+    difference = F.col("window_print").bitwiseXOR(F.col("item_print"))
+    return _windows(starts, items).withColumn("hamming", F.bit_count(difference))
+
+
+def _within_radius(segments: DataFrame, items: _Benchmark) -> DataFrame:
     """Each window with each item of its size within the radius, met in their first close block."""
     rule = items.rule
+    needed = F.map_from_arrays(
+        F.lit(list(items.needed)).cast("array<int>"),
+        F.lit(list(items.needed.values())).cast("array<long>"),
+    )
+    starts = (
+        _summed(_running_totals(segments, items), items)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), "last_start")))
+        .select("*", F.explode(needed).alias("size", "needed"))
+    )
+    windows = _windows(starts, items)
     difference = F.col("window_print").bitwiseXOR(F.col("item_print"))
     close = (
         F.when(F.bit_count(bits) <= rule.radius // rule.blocks, number)

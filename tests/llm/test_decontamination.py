@@ -59,7 +59,8 @@ def brute_force(spark, rows: list[tuple], items: list[tuple], rule: MatchRule) -
                 similarity = shared and shared / weight(found | wanted)
                 if similarity >= rule.min_similarity:
                     hamming = int((fingerprint(window) != fingerprint(item)).sum())
-                    if hamming <= rule.radius and similarity > best.get((doc_id, item_id), [0])[0]:
+                    close = rule.radius is None or hamming <= rule.radius
+                    if close and similarity > best.get((doc_id, item_id), [0])[0]:
                         best[doc_id, item_id] = (similarity, hamming, start, len(window))
     return [(*pair, *match) for pair, match in best.items()]
 
@@ -88,6 +89,21 @@ def test_edited_and_cut_items_at_any_place(spark, monkeypatch, rule, broadcast):
     assert 20 < len(expected) < len(planted)
 
 
+@pytest.mark.parametrize("broadcast", [10**6, 0])
+def test_similar_windows_are_found_however_far_their_fingerprints(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_VALUES", broadcast)
+    random = Random(7)
+    items = [(at, f"which of these is true: {prose(random, 35)}") for at in range(10)]
+    cuts = (" ".join(text.split()[at : at + 29]) for _, text in items for at in range(12))
+    rows = list(enumerate(f"{prose(random, 110)} {cut} {prose(random, 20)}" for cut in cuts))
+
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = brute_force(spark, rows, items, MatchRule(radius=64))
+    assert_same_rows(tuples(found), expected)
+    assert len(expected) == len(rows)
+    assert max(row[3] for row in expected) > 19
+
+
 def test_partial_and_edited_passages_are_reported_under_their_item(spark, tmp_path):
     random = Random(6)
     words, lines = prose(random, 57).split(), [prose(random, size) for size in (30, 20, 30)]
