@@ -66,8 +66,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of one page that the two passes find good."""
-    blocks = _marked_region(_unwrapped(read_blocks(html)))
-    inside = _article_blocks(blocks)
+    page = _unwrapped(read_blocks(html))
+    marks = {block.article for block in _marked_article(page)}
+    blocks = _marked_region(page, marks)
+    inside = _article_blocks(blocks, marks)
     # An advert within an article says nothing about the paragraphs beside it.
     judged = [
         (block, within, judge(block, within))
@@ -126,10 +128,26 @@ def _marked_article(blocks: list[Block]) -> list[Block]:
     return marked if size > MIN_TITLED_SHARE * under_title else []
 
 
-def _marked_region(blocks: list[Block]) -> list[Block]:
+def _with_body(blocks: list[Block], marks: set[int]) -> list[Block]:
+    """The marked article, and the blocks around it too if it is small beside their good prose.
+
+    The marks may then hold only a title, byline or lead, so the two passes decide about the rest.
+    """
+    article = [block for block in blocks if block.article in marks]
+    body = _content_chars([block for block in article if not block.heading])
+    if all(block.in_main for block in article):
+        blocks = [block for block in blocks if block.in_main]
+    if body >= SHORT_CHARS:
+        blocks = [block for block in blocks if not block.article or block.article in marks]
+    outside = (block for block in blocks if block.article not in marks)
+    prose = sum(len(block.text) for block in outside if judge(block, False) is Verdict.GOOD)
+    return blocks if prose and body < max(LONG_CHARS, MIN_TITLED_SHARE * prose) else article
+
+
+def _marked_region(blocks: list[Block], marks: set[int]) -> list[Block]:
     """The page's article. Failing that, its main part, or a titled element with much of that."""
-    if article := _marked_article(blocks):
-        return article
+    if marks:
+        return _with_body(blocks, marks)
     if _content_chars(main := [block for block in blocks if block.in_main]):
         blocks = main
     titled = [block for block in blocks if block.under_title]
@@ -146,7 +164,7 @@ def _is_clutter(block: Block, in_article: bool) -> bool:
     return bool(block.furniture) or block.link_density > MAX_LINK_DENSITY or "©" in block.text
 
 
-def _article_blocks(blocks: list[Block]) -> list[bool]:
+def _article_blocks(blocks: list[Block], marks: set[int]) -> list[bool]:
     """Which blocks lie in the article.
 
     Unmarked, it is the elements with good or else most text, with their title and with the lists,
@@ -159,7 +177,7 @@ def _article_blocks(blocks: list[Block]) -> list[bool]:
     last = {block.parent: at for at, block in enumerate(blocks) if block.parent in parents}
     ends = accumulate((last.get(block.parent, -1) for block in blocks), max)
     inside = [
-        block.parent in parents or block.structured and at < end
+        block.article in marks or block.parent in parents or block.structured and at < end
         for at, (block, end) in enumerate(zip(blocks, ends, strict=True))
     ]
     for at, (block, following) in enumerate(pairwise(blocks)):

@@ -60,6 +60,19 @@ def test_furniture_never_stands_in_for_a_short_or_missing_article(article):
     assert main_text(f"{header}<main><article>{article}</article>{comments}</main>") == article
 
 
+@pytest.mark.parametrize("lead", ["By Ann", PROSE[:133], PROSE])
+@pytest.mark.parametrize("body", [f"<div>{PROSE}</div>" * 4, f"<div>{('<p>' + PROSE) * 4}</div>"])
+def test_prose_outside_an_article_of_only_a_title_and_lead_stays(lead, body):
+    page = f"{LINKS}<article><h1>T</h1><p>{lead}</p></article>{body}{LINKS}<footer>{NOISE}</footer>"
+    assert main_text(page) == " ".join(["T", lead, *[PROSE] * 4])
+
+
+@pytest.mark.parametrize("body", ["<div>", "<div class='post-body'>", "<article>"])
+def test_a_byline_is_not_taken_for_the_body(body):
+    page = f"<article><h1>T</h1><p>By Ann</p></article>{body}{PROSE}"
+    assert main_text(page) == f"T By Ann {PROSE}"
+
+
 def test_an_article_keeps_blocks_that_are_short_or_without_stop_words():
     assert main_text(f"<article><p>A.<p>{KEYWORDS}<div class=ad>B.</div>C.") == f"A. {KEYWORDS} C."
     unmarked = f"{LINKS}<div><p>{PROSE}</p><p>The end.</p></div>{LINKS}"
