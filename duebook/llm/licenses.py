@@ -40,6 +40,8 @@ def scan_licenses(
     Coverage is the share of the template's words that were matched, regardless of case and
     punctuation. Spans are in code points, in the order of the text, which is searched whole. Of
     overlapping matches the best aligned stays, then the better covered, then the earlier template.
+    A text that reaches ``min_coverage`` only of a template's ``terms`` is reported too, with its
+    coverage of the whole template.
 
     A null or empty text has none. Only ``text`` is read, so null ids and repeated rows are scanned
     like any others. Other columns pass through, but for one named ``licenses``, and no rows give
@@ -92,14 +94,15 @@ class _Match(NamedTuple):
 
 
 class _Pattern:
-    """A template's word hashes, the places of its required words, and its fingerprints."""
+    """The word hashes, places of required words and fingerprints of a template or its terms."""
 
-    def __init__(self, template: LicenseTemplate) -> None:
-        words = Words.normalised(pa.array([template.text]))
+    def __init__(self, template: LicenseTemplate, text: str) -> None:
+        words = Words.normalised(pa.array([text]))
         if len(words.starts) < GRAM_WORDS:
             raise ValueError(f"A template of {template.license} has under {GRAM_WORDS} words")
-        parts = Words.normalised(pa.array(re.split(r"[\[\]]", template.text)))
+        parts = Words.normalised(pa.array(re.split(r"[\[\]]", text)))
         self.license, self.words = template.license, words.hashes
+        self.whole_words = len(Words.normalised(pa.array([template.text])).starts)
         self.required = np.flatnonzero(parts.owners % 2)
         grams = words.grams(GRAM_WORDS)[: len(self.words) - GRAM_WORDS + 1]
         # A short notice keeps more of its trigrams, so that one changed word can't hide it.
@@ -125,7 +128,7 @@ class _Pattern:
             if self._suffice(pairs[:, 0].tolist(), min_coverage):
                 first, last = origin + int(pairs[0, 1]), origin + int(pairs[-1, 1])
                 explained.update(range(first, last + 1))
-                yield _Match(score, len(pairs) / len(self.words), self.license, first, last)
+                yield _Match(score, len(pairs) / self.whole_words, self.license, first, last)
 
     def _suffice(self, places: list[int], min_coverage: float) -> bool:
         enough = len(places) >= max(1, min_coverage * len(self.words))
@@ -136,7 +139,11 @@ class _Scanner:
     """The inverted index from fingerprints to their templates and their places there."""
 
     def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float) -> None:
-        self._patterns, self._min_coverage = list(map(_Pattern, templates)), min_coverage
+        self._patterns, self._min_coverage = [], min_coverage
+        for template in templates:
+            self._patterns.append(_Pattern(template, template.text))
+            if template.terms:
+                self._patterns.append(_Pattern(template, template.terms))
         postings = defaultdict(list)
         for number, pattern in enumerate(self._patterns):
             for fingerprint, place in pattern.fingerprints:

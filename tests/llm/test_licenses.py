@@ -56,11 +56,37 @@ def test_changed_cut_repeated_and_distant_texts(spark):
     changed = " * ".join([*mit[:20], prose(random, 9), *mit[20:50], *mit[56:]]).upper()
     texts = [changed, " ".join(mit[:30]), "Released under the Other License", f"{reserved}. " * 40]
     found = scan(spark, [*texts, f"{prose(random, 100_000)} {reserved}"])
-    assert found[0] == [("MIT", pytest.approx(0.93, abs=0.01), changed)]
+    assert found[0] == [("MIT", pytest.approx(157 / 163), changed)]
     assert found[1:3] == [[], []]
     assert [[match[2] for match in each] for each in found[3:]] == [[reserved] * 40, [reserved]]
 
 
+def test_span_and_coverage_count_the_disclaimer(spark):
+    terms = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+        or without fee is hereby granted, provided that the above copyright notice and this
+        permission notice appear in all copies"""
+    whole = f"""{terms}. The software is provided "as is" and the author disclaims all warranties
+        with regard to this software including all implied warranties of merchantability and
+        fitness. In no event shall the author be liable for any special, direct, indirect, or
+        consequential damages or any damages whatsoever resulting from loss of use, data or profits,
+        whether in an action of contract, negligence or other tortious action, arising out of or in
+        connection with the use or performance of this software"""
+    share = len(re.findall(r"\w+", terms)) / len(re.findall(r"\w+", whole))
+    assert scan(spark, [whole, terms]) == [[("ISC", 1, whole)], [("ISC", share, terms)]]
+
+
+def test_terms_without_their_disclaimer_are_found_as_part_of_the_licence(spark):
+    parts = (re.split(r"\.\s+(?:THE|THIS) SOFTWARE IS PROVIDED", text) for text in PLAIN)
+    texts = [terms for terms, *disclaimer in parts if disclaimer]
+    mit = texts[0].split()
+    # This damaged copy is made up for the test.
+    texts.append(" * ".join([*mit[:20], prose(Random(8), 9), *mit[20:50], *mit[56:]]).upper())
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    found = [match for (match,) in scan(spark, texts)]
+    assert [(name, span) for name, _, span in found] == list(zip(names, texts, strict=True))
+    assert all(0.25 < share < 0.55 for _, share, _ in found)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_have_no_licences(spark, rows):
     scanned = scan_licenses(documents(spark, rows)).select("doc_id", "licenses", "result")
