@@ -14,6 +14,7 @@ from duebook.operators.cashflow.balances import (
     arrears_on,
     balance_on,
     loss_given_default,
+    payoff_date,
     with_repayments,
 )
 from duebook.operators.cashflow.receivables import age_bucket
@@ -44,10 +45,12 @@ def month_end_close(
     opening = F.when(is_first, F.col("loan_amount").cast(MONEY_TOTAL)).otherwise(balance_on(before))
     first, last = month_start("disbursed_date"), month_start(F.lit(last_month))
     histories = with_repayments(loans.where(first <= last), payments)
+    end = F.least(last, payoff_date(), F.when(is_defaulted(), F.col("default_date")))
+    months_run = F.greatest(F.months_between(month_start(end), first).cast("int"), F.lit(0))
     snapshots = (
         spread_out(histories.join(defaults, "loan_id", "left"), "loan_id")
-        .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-        .where(is_first | ~_written_off_by(before))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), months_run)))
+        .withColumn("month", F.add_months(first, "age"))
         .select(
             "loan_id",
             "loan_category",
@@ -58,7 +61,6 @@ def month_end_close(
             arrears_on(day).alias("days_in_arrears"),
             _written_off_by(day).alias("is_written_off"),
         )
-        .where(F.col("opening_balance") > 0)
     )
     store = TableStore(loans.sparkSession, target)
     movements = store.write("month_end_movements", _movements(store.write(SNAPSHOTS, snapshots)))

@@ -16,42 +16,74 @@ from pyspark.sql import functions as F
 from duebook.functions.lending import is_active, is_defaulted
 from duebook.functions.numbers import MONEY_TOTAL, money_total, percent, wide
 from duebook.operators.cashflow.receivables import ARREARS_DAYS
+from duebook.plans.grouping import reduce_within
 from duebook.policy import BOOK_DATE, DAYS_PER_MONTH
 
 
 def with_repayments(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """The loans of positive principal and tenure, with the array ``repaid`` of months and days.
+    """The loans of positive principal and tenure, with what the ledger says of their months.
 
-    The ledger is reduced to one row per month first, so even a pooled account's array is short.
+    The arrays ``repaid_days`` and ``repaid_months`` are in the order of payment, and ``first_gap``
+    is the first month that is in neither. The ledger is reduced to one row per month first, so even
+    a pooled account's arrays are short.
     """
     month, tenure = F.col("month_number"), F.col("tenure_months")
-    months = (
-        payments.where((month >= 1) & F.isnotnull("paid_date"))
-        .groupBy("loan_id", "month_number")
-        .agg(F.min("paid_date").alias("day"))
+    lent = loans.where((F.col("loan_amount") > 0) & (tenure > 0))
+    terms = lent.select(F.col("loan_id").alias("lent_id"), tenure)
+    is_scheduled = (F.col("loan_id") == F.col("lent_id")) & (F.col("month") <= tenure)
+    paid = payments.where((month >= 1) & F.isnotnull("paid_date"))
+    paid = paid.select("loan_id", month.alias("month"), F.col("paid_date").alias("day"))
+    histories = (
+        reduce_within(paid, "loan_id", _first_payments)
+        .join(terms, is_scheduled, "left_semi")
+        .groupBy("loan_id")
+        .agg(F.collect_list(F.struct("day", "month")).alias("paid"))
     )
-    repayment = F.when(month <= tenure, F.struct(month.alias("month"), "day"))
+    # Loans that share an id share a history too, but each has its own tenure.
+    in_tenure = F.filter("paid", lambda each: each["month"] <= tenure)
+    months = F.col("repaid.month")
+    gaps = F.array_except(F.sequence(F.lit(1), F.size("repaid") + 1), months)
     return (
-        loans.where((F.col("loan_amount") > 0) & (tenure > 0))
-        .join(months, "loan_id", "left")
-        .groupBy(*loans.columns)
-        .agg(F.sort_array(F.collect_list(repayment)).alias("repaid"))
+        lent.distinct()
+        .join(histories, "loan_id", "left")
+        .withColumn("repaid", F.sort_array(F.coalesce(in_tenure, F.array())))
+        .select(
+            *loans.columns,
+            F.array_compact("repaid.day").alias("repaid_days"),
+            months.alias("repaid_months"),
+            F.array_min(gaps).alias("first_gap"),
+        )
     )
 
 
 def balance_on(day: Column) -> Column:
     """The principal of the months that aren't repaid by the day, to the nearest cent."""
     tenure = F.col("tenure_months").cast("long")
-    doubled = wide("loan_amount") * (tenure - F.size(_repaid_by(day))) * 200 + tenure
-    cents = ((doubled - doubled % (2 * tenure)) / (2 * tenure)).cast("decimal(30,0)")
+    factor = (tenure - _repaid_by(day)) * 200
+    doubled = F.try_add(F.try_multiply("loan_amount", factor), tenure)
+    widened = wide("loan_amount") * factor + tenure
+    # Decimals are many times slower than 64-bit integers, so they take over only on overflow.
+    cents = F.coalesce(
+        F.call_function("div", doubled, 2 * tenure),
+        ((widened - widened % (2 * tenure)) / (2 * tenure)).cast("decimal(30,0)"),
+    )
     return (cents * Decimal("0.01")).cast(MONEY_TOTAL)
 
 
 def arrears_on(day: Column) -> Column:
     """The days since the oldest month that isn't repaid fell due, or 0 if none has."""
-    unbroken = F.size(F.filter(_repaid_by(day), lambda each, at: each["month"] == at + 1))
-    overdue = F.datediff(day, "disbursed_date") - (unbroken + 1) * DAYS_PER_MONTH
-    return F.when((unbroken < F.col("tenure_months")) & (overdue > 0), overdue).otherwise(0)
+    repaid_later = F.slice("repaid_months", _repaid_by(day) + 1, F.size("repaid_months"))
+    oldest = F.least(F.array_min(repaid_later), "first_gap")
+    overdue = F.datediff(day, "disbursed_date") - oldest * DAYS_PER_MONTH
+    return F.when((oldest <= F.col("tenure_months")) & (overdue > 0), overdue).otherwise(0)
+
+
+def payoff_date() -> Column:
+    """The first day on which ``balance_on`` is zero, or null if it never is."""
+    tenure = F.col("tenure_months")
+    # So many months together are worth under half a cent.
+    negligible = F.call_function("div", F.floor((tenure - 1) / 200), F.col("loan_amount"))
+    return F.get("repaid_days", (tenure - negligible - 1).cast("int"))
 
 
 def portfolio_at_risk(
@@ -119,5 +151,15 @@ def loss_given_default(
     )
 
 
+def _first_payments(paid: DataFrame) -> DataFrame:
+    return paid.groupBy("loan_id", "month").agg(F.min("day").alias("day"))
+
+
 def _repaid_by(day: Column) -> Column:
-    return F.filter("repaid", lambda each: each["day"] <= day)
+    """How many months are repaid by the day: those that sort before the day after it.
+
+    Spark compiles this, unlike a filter with a lambda, and sorts fastest what can't be null.
+    """
+    after = F.coalesce(F.date_add(day, 1), F.expr("DATE '0001-01-01'"))
+    in_order = F.sort_array(F.concat("repaid_days", F.array(after)))
+    return F.array_position(in_order, after).cast("int") - 1

@@ -6,14 +6,16 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import DataFolder
 from duebook.jobs import accounts, posting, standardise
 from duebook.operators.cashflow import balances
+from duebook.plans.workspace import materialize
 from duebook.sources.store import TableStore
 from duebook.sources.tables import LOAN_DEFAULTS, PAYMENT_EVENTS, RECOVERIES, SERVICE_CITIES
 from tests.builders import DISBURSED, book, customer, event, frame, history, ledger, loan, payment
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def day(days: int) -> date:
@@ -71,6 +73,46 @@ def test_snapshots_end_with_repayment_or_write_off_and_are_stored_once(spark, tm
     assert TableStore(spark, str(tmp_path)).read(accounts.SNAPSHOTS).count() == 3
 
 
+def test_a_days_standing_is_found_without_interpreted_lambdas(spark):
+    made = book(spark, [], [loan(1)], ledger(history(loan(1), "L70 O L30 M O")))
+    histories = materialize(balances.with_repayments(made.loans, made.payments))
+    dated = histories.withColumn("age", F.explode(F.lit([59, 60, 99, 100, 120, 150])))
+    on = F.date_add("disbursed_date", "age")
+    standing = dated.select("age", balances.balance_on(on), balances.arrears_on(on))
+    assert "lambdafunction" not in physical_plan(standing)
+    assert sorted(tuples(standing)) == [
+        (59, 360_000, 29),
+        (60, 350_000, 30),
+        (99, 350_000, 69),
+        (100, 340_000, 10),
+        (120, 330_000, 0),
+        (150, 320_000, 30),
+    ]
+
+
+def test_snapshots_of_extreme_amounts_and_dates_before_disbursement(spark, tmp_path):
+    huge, tiny = loan(1, loan_amount=2**62, tenure_months=2), loan(2, loan_amount=1)
+    tiny["tenure_months"], prepaid = 201, loan(3, tenure_months=1)
+    paid = ledger(
+        history(huge, "O O"),
+        (payment(tiny, month, paid_date=day(40)) for month in range(1, 201)),
+        [payment(prepaid, 1, paid_date=day(-90))],
+    )
+    made = book(spark, [], [huge, tiny, prepaid, loan(4, status="Defaulted")], paid)
+    defaults = rows_of(spark, LOAN_DEFAULTS, (1, day(0)), (4, day(-90)))
+    accounts.month_end_close(made.loans, made.payments, defaults, str(tmp_path), day(200))
+    stored = TableStore(spark, str(tmp_path)).read(accounts.SNAPSHOTS)
+    assert sorted(tuples(stored.select("loan_id", "calendar_month", "balance"))) == [
+        (1, "2024-01", 2**61),
+        (1, "2024-02", 2**61),
+        (1, "2024-03", 0),
+        (2, "2024-01", 1),
+        (2, "2024-02", 0),
+        (3, "2024-01", 0),
+        (4, "2024-01", 360_000),
+    ]
+
+
 def test_posting_replaces_or_adds_rows_and_can_be_repeated(spark, tmp_path):
     made = book(spark, [], [loan(1, tenure_months=2)], ledger([payment(loan(1), 1, "M")] * 2))
     feed = [event(1, 3), event(2, 1, paid=False), event(3, 0, month=2), event(4, 0, loan_id=9)]

@@ -11,12 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from duebook.plans import workspace
+from duebook.plans.grouping import reduce_within
 from duebook.plans.joins import lookup, salted_join
 from duebook.plans.numbering import allot_numbers, with_tiles
 from duebook.plans.ordered_groups import OrderedGroups
 from duebook.plans.sizing import (
     MAX_PIECES,
     PIECE_ROWS_SETTING,
+    TASK_ROWS_SETTING,
     collect_at_most,
     piece_rows,
     small_frame,
@@ -136,6 +138,19 @@ def test_lookup_refuses_joins_that_would_repeat_parents(spark, as_if_large):
         lookup(spark.range(3), spark.range(3), ["id"], "full", row_id="id")
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_reducing_within_keys_equals_a_plain_grouping(spark, as_if_large, hot_key):
+    def totals(rows):
+        return rows.groupBy("key", "month").agg(F.sum("id").alias("id"))
+
+    key = F.when(F.col("id") < 2_000, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(4_000).withColumns({"key": key, "month": F.col("id") % 3})
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        reduced = reduce_within(rows, "key", totals)
+    assert Counter(tuples(reduced)) == Counter(tuples(totals(rows)))
+    assert max(Counter(tuples(reduced.select(F.spark_partition_id()))).values()) <= 100
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, steps):
     top = top_rows(small_frame(spark, steps, STEPS), ["account"], [F.desc("id")], 3, "place")
     assert "row_number(), 3, Partial" in physical_plan(top)
