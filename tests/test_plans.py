@@ -124,6 +124,18 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, as_if_large, hot_key):
     assert max(per_task.values()) < 4_000 / 4
 
 
+@pytest.mark.parametrize("hot_rows", [0, 2_000])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_takes_more_tasks_for_more_rows(spark, as_if_large, how, hot_rows):
+    key = F.when(F.col("id") < hot_rows, 0).otherwise(F.col("id"))
+    rows, parents = spark.range(8_000).withColumn("key", key), spark.range(4_000).toDF("key")
+    with session_settings(spark, {TASK_ROWS_SETTING: "200"}):
+        joined = lookup(rows, parents, ["key"], how, row_id="id")
+    placed = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in placed) == sorted(tuples(rows.join(parents, "key", how)))
+    assert max(Counter(row[2] for row in placed).values()) < 2 * 200
+
+
 def test_the_pieces_of_a_multiplying_join_stay_in_separate_tasks(spark):
     left = spark.range(400, numPartitions=1).withColumn("key", F.floor(F.col("id") / 1_000))
     right, loads = left.toDF("other", "key"), small_frame(spark, [(0, 64)], "key long, pieces int")

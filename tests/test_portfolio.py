@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from duebook.operators.portfolio import borrowers, breakdowns, cohorts
+from duebook.operators.portfolio import borrowers, breakdowns, cohorts, queries
 from duebook.operators.validation import monitoring
+from duebook.plans.sizing import TASK_ROWS_SETTING
+from duebook.registry import sql_statement
+from duebook.session import session_settings
 from tests.builders import DISBURSED, book, history, ledger, loan
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
 def test_a_vintage_curve_stops_where_its_cohort_has_aged_to(spark):
@@ -55,6 +58,12 @@ def test_history_ends_the_day_before_disbursement(spark):
     assert sorted(tuples(known)) == [(1, 0, 0, 0, None), (2, 1, 2, 1, 60), (3, 1, 2, 1, 60)]
 
 
+def test_history_is_the_same_in_many_small_tasks(spark, awkward_dir, as_if_large):
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        known = queries.borrower_history_at_disbursement(spark, awkward_dir)
+    assert_matches_sql(known, awkward_dir, sql_statement("borrower_history_at_disbursement"))
+
+
 def test_tied_scores_count_half_in_the_auc(portfolio):
     measured = tuples(monitoring.score_discrimination(portfolio.loans, portfolio.customers))
     expected = [("scorecard", 3, 3, 7 / 9, 2 / 3), ("credit_score", 3, 3, 4.5 / 9, 1 / 3)]
